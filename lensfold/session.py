@@ -43,3 +43,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read the Parquet table ``name`` stored in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def stable(df):
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    Used before multi-pass work (fits, iterative solvers): later passes read
+    the checkpointed files instead of recomputing the input, and a lost
+    executor costs only the files it held in flight.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
