@@ -77,7 +77,13 @@ class PooledLinearNetwork:
         return cells.reshape(n, g * g * c)
 
     def predict(self, batch: np.ndarray) -> np.ndarray:
-        return np.maximum(self.pool(batch) @ self.weights.T + self.bias, 0.0).astype(np.float32)
+        """Outputs for a batch.  Each row is summed in a fixed order, so a
+        row's result never depends on the batch it was predicted in."""
+        x = self.pool(batch)
+        out = np.empty((x.shape[0], self.output_width))
+        for i in range(x.shape[0]):
+            out[i] = (self.weights * x[i]).sum(axis=1)
+        return np.maximum(out + self.bias, 0.0).astype(np.float32)
 
 
 class OnnxNetwork:
