@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from lensfold.operators.pca import (
     explained_variance,
     pca_fit,
     pca_project,
+    randomized_pca,
     reconstruction_error,
+    subspace_iteration,
 )
 from lensfold.plans.reduce import attach_features, reduce_features_table, reduce_wide
 from lensfold.session import job_folder, stable
@@ -184,3 +188,25 @@ def score_with_saved_pca(spark: SparkSession, folder: str, k: int = 200) -> Data
     clean = clean_features(spark, folder).select("path", "label", "features")
     return pca_project(clean, saved, "features", "scores", min(k, saved.k)).select("path", "label", "scores")
 
+
+
+def approx_pca(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Leading ``k`` components by randomized subspace iteration, for inputs
+    too large for an exact fit: ``(component, ratio, loadings)``."""
+    fit = randomized_pca(_clean(spark, folder), "features", k)
+    ratios = fit.ratios()
+    axes = fit.axes_frame(spark)
+    shares = spark.createDataFrame(
+        [(i + 1, float(r)) for i, r in enumerate(ratios)], "component int, ratio double"
+    )
+    return axes.join(shares, "component").select("component", "ratio", "loadings")
+
+
+def iterative_top_components(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Leading ``k`` axes by repeated passes until the eigenvalues settle:
+    ``(component, eigenvalue, passes, loadings)``."""
+    eig, axes, passes = subspace_iteration(_clean(spark, folder), "features", k)
+    fit = PCAFit(np.zeros(axes.shape[0]), eig, axes, 0, float(eig.sum()) or 1.0)
+    return fit.axes_frame(spark).select(
+        "component", "eigenvalue", F.lit(passes).cast("int").alias("passes"), "loadings"
+    )

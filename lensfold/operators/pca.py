@@ -5,10 +5,8 @@ The fit is a distributed covariance followed by a small eigenproblem:
 1. One aggregation pass (``Summarizer``) gives the row count, the column
    means and the width checks.
 2. A second pass centres each partition's rows and forms their Gram matrix
-   with one BLAS call per Arrow batch.  Each partial matrix leaves its task
-   as square tiles; the tiles are summed by a grouped aggregation keyed by
-   tile, so the reduction is spread over many tasks and no task ever holds
-   more than the partial tiles of one position.
+   with one BLAS call per Arrow batch; the partial matrices are added as
+   tiles in a two-round grouped reduction (``lensfold.operators.linalg``).
 3. The ``d x d`` covariance (``d`` is the feature width, independent of the
    number of rows) is decomposed with LAPACK on the driver.
 
@@ -32,9 +30,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from pyspark.sql.window import Window
 
 from lensfold.functions.vectors import as_doubles, to_vector
-
-TILE = 256
-
+from lensfold.operators.linalg import gram, gram_times
 
 @dataclass
 class PCAFit:
@@ -158,52 +154,8 @@ def _column_statistics(df: DataFrame, column: str):
 
 def covariance(df: DataFrame, column: str = "features"):
     """Sample covariance of an array column: ``(rows, mean, d x d matrix)``."""
-    spark = df.sparkSession
     n, mean = _column_statistics(df, column)
-    d = mean.shape[0]
-    tiles = (d + TILE - 1) // TILE
-    bc = spark.sparkContext.broadcast(mean)
-
-    def partial_gram(batches):
-        mu = bc.value
-        gram, seen = None, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float64) - mu
-            gram = x.T @ x if gram is None else gram + x.T @ x
-            seen += len(x)
-        if not seen:
-            return
-        ids, blobs = [], []
-        for a in range(tiles):
-            for b in range(a, tiles):
-                ids.append(a * tiles + b)
-                blobs.append(np.ascontiguousarray(gram[a * TILE : (a + 1) * TILE, b * TILE : (b + 1) * TILE]).tobytes())
-        yield pd.DataFrame({"tile": np.asarray(ids, dtype=np.int32), "g": blobs})
-
-    def add_tiles(pdf):
-        acc = None
-        for g in pdf["g"]:
-            part = np.frombuffer(g, dtype=np.float64)
-            acc = part.copy() if acc is None else acc + part
-        return pd.DataFrame({"tile": [int(pdf["tile"].iloc[0])], "g": [acc.tobytes()]})
-
-    summed = (
-        df.select(F.col(column).alias("x"))
-        .mapInPandas(partial_gram, "tile int, g binary")
-        .groupBy("tile")
-        .applyInPandas(add_tiles, "tile int, g binary")
-        .toPandas()
-    )
-    gram = np.zeros((d, d))
-    for tile, g in zip(summed["tile"], summed["g"]):
-        a, b = divmod(int(tile), tiles)
-        ra, rb = slice(a * TILE, min(d, (a + 1) * TILE)), slice(b * TILE, min(d, (b + 1) * TILE))
-        block = np.frombuffer(g, dtype=np.float64).reshape(ra.stop - ra.start, rb.stop - rb.start)
-        gram[ra, rb] = block
-        gram[rb, ra] = block.T
-    return n, mean, gram / (n - 1)
+    return n, mean, gram(df, column, mean) / (n - 1)
 
 
 def sign_axes(axes: np.ndarray) -> np.ndarray:
@@ -306,3 +258,80 @@ def cumulative_variance(fit: PCAFit, spark: SparkSession, at=None) -> DataFrame:
         out = out.where(F.col("component").isin(list(at) if not isinstance(at, int) else [at]))
     return out
 
+
+
+def _ritz(q: np.ndarray, cq: np.ndarray):
+    """Rayleigh-Ritz: eigenpairs of the covariance restricted to span(q)."""
+    t = q.T @ cq
+    t = (t + t.T) / 2
+    w, u = np.linalg.eigh(t)
+    order = np.argsort(w)[::-1]
+    return w[order], q @ u[:, order]
+
+
+def randomized_pca(
+    df: DataFrame, column: str = "features", k: int = 20, oversample: int = 20, power: int = 4, seed: int = 11
+) -> PCAFit:
+    """Approximate leading ``k`` axes by randomized subspace iteration
+    (Halko, Martinsson and Tropp, 2011).
+
+    Each of the ``power + 2`` passes multiplies the centred data by a thin
+    ``d x (k + oversample)`` basis on the executors; the covariance itself
+    is never formed.  The total variance is exact (the sum of column
+    variances), so shares are comparable with an exact fit.
+    """
+    n, mean = _column_statistics(df, column)
+    total = _total_variance(df, column, n)
+    d = mean.shape[0]
+    width = min(d, k + oversample)
+    rng = np.random.default_rng(seed)
+    q, _ = np.linalg.qr(rng.standard_normal((d, width)))
+    for _ in range(power):
+        q, _ = np.linalg.qr(gram_times(df, column, mean, q) / (n - 1))
+    w, v = _ritz(q, gram_times(df, column, mean, q) / (n - 1))
+    w = np.maximum(w, 0.0)
+    eig = np.zeros(d)
+    eig[:k] = w[:k]
+    return PCAFit(mean, eig, sign_axes(v[:, :k]), n, total)
+
+
+def _total_variance(df: DataFrame, column: str, n: int) -> float:
+    v = df.select(to_vector(as_doubles(column)).alias("v")).agg(Summarizer.variance(F.col("v"))).head()[0]
+    return float(np.sum(v.toArray()))
+
+
+def subspace_iteration(
+    df: DataFrame,
+    column: str = "features",
+    k: int = 8,
+    block: int | None = None,
+    tol: float = 1e-10,
+    max_passes: int = 500,
+    seed: int = 5,
+):
+    """Leading ``k`` eigenpairs by repeated passes until they settle.
+
+    Each pass multiplies the centred data by the current ``d x block`` basis
+    on the executors, then orthonormalizes and takes Ritz values on the
+    driver (a ``block x block`` problem).  Stops when no leading eigenvalue
+    moves by more than ``tol`` relative between passes, or after
+    ``max_passes``.  Returns ``(eigenvalues, axes, passes)``.
+    """
+    n, mean = _column_statistics(df, column)
+    d = mean.shape[0]
+    block = min(d, block or 3 * k)
+    rng = np.random.default_rng(seed)
+    q, _ = np.linalg.qr(rng.standard_normal((d, block)))
+    prev = None
+    passes = 0
+    while passes < max_passes:
+        cq = gram_times(df, column, mean, q) / (n - 1)
+        passes += 1
+        w, v = _ritz(q, cq)
+        lead = np.maximum(w[:k], 0.0)
+        if prev is not None and np.all(np.abs(lead - prev) <= tol * np.maximum(np.abs(prev), np.finfo(float).tiny)):
+            break
+        prev = lead
+        q, _ = np.linalg.qr(cq)
+    live = lead > lead[0] * d * np.finfo(float).eps if lead[0] > 0 else np.zeros(k, dtype=bool)
+    return lead[live], sign_axes(v[:, :k][:, live]), passes

@@ -103,3 +103,27 @@ def test_assembled_vectors(spark, sf):
     from tests.compare import assert_same
 
     assert_same(jobs.assembled_vectors(spark, sf), duckdb_frame(sf, jobs.ASSEMBLED_VECTORS_SQL), key=["path"], rel=0, abs_=0)
+
+
+def test_approx_pca(spark, sf, exact):
+    got = jobs.approx_pca(spark, sf).orderBy("component").toPandas()
+    assert list(got["component"]) == list(range(1, 21))
+    w = exact["w"]
+    np.testing.assert_allclose(got["ratio"].to_numpy(), w[:20] / exact["total"], atol=1e-3)
+    for c in range(20):
+        a = np.asarray(got["loadings"].iloc[c])
+        assert abs(np.linalg.norm(a) - 1) < 1e-6
+        gap = min(abs(w[c] - w[c - 1]) / w[c] if c else 1, abs(w[c] - w[c + 1]) / w[c])
+        if gap >= 0.05:
+            assert abs(a @ exact["v"][:, c]) >= 0.99
+
+
+def test_iterative_top_components(spark, sf, exact):
+    got = jobs.iterative_top_components(spark, sf).orderBy("component").toPandas()
+    w, v = exact["w"], exact["v"]
+    assert len(got) == 8 and got["passes"].nunique() == 1 and got["passes"].iloc[0] <= 500
+    np.testing.assert_allclose(got["eigenvalue"].to_numpy(), w[:8], rtol=1e-6)
+    for c in range(8):
+        gap = min(abs(w[c] - w[c - 1]) / w[c] if c else 1, abs(w[c] - w[c + 1]) / w[c])
+        if gap >= 0.01:
+            np.testing.assert_allclose(np.asarray(got["loadings"].iloc[c]), v[:, c], atol=1e-4)
