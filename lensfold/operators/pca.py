@@ -62,11 +62,9 @@ class PCAFit:
 
     def variance_frame(self, spark: SparkSession) -> DataFrame:
         """``(component, ratio)`` rows, component numbered from 1."""
-        pdf = pd.DataFrame(
-            {"component": np.arange(1, self.k + 1, dtype=np.int32), "ratio": self.ratios().astype(np.float64)}
-        )
+        rows = [(i + 1, float(r)) for i, r in enumerate(self.ratios())]
         schema = StructType([StructField("component", IntegerType(), False), StructField("ratio", DoubleType(), False)])
-        return spark.createDataFrame(pdf, schema)
+        return spark.createDataFrame(rows, schema)
 
     def axes_frame(self, spark: SparkSession) -> DataFrame:
         """``(component, eigenvalue, loadings)`` rows, one per kept axis.
@@ -108,9 +106,9 @@ class PCAFit:
         meta = json.dumps({"rows": self.rows, "total_variance": self.total_variance})
         axes = self.axes_frame(spark).withColumn("meta", F.lit(meta))
         eig = spark.createDataFrame(
-            pd.DataFrame({"component": [0], "eigenvalue": [0.0], "loadings": [self.mean.astype(np.float64)]}),
+            [(0, 0.0, [float(v) for v in self.mean])],
             "component int, eigenvalue double, loadings array<double>",
-        ).withColumn("meta", F.lit(json.dumps({"all_eigenvalues": self.eigenvalues.tolist()})))
+        ).withColumn("meta", F.lit(json.dumps({"all_eigenvalues": [float(v) for v in self.eigenvalues]})))
         axes.unionByName(eig).write.mode(mode).parquet(path)
 
     @staticmethod

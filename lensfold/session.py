@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -41,8 +42,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str):
-    """Read the Parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored in ``folder``: the file or
+    folder ``<name>.parquet``, or a folder of parts ``<name>/``."""
+    base = f"{folder.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(f"{base}.parquet")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.read.parquet(base)
 
 
 def stable(df):

@@ -127,3 +127,26 @@ def test_iterative_top_components(spark, sf, exact):
         gap = min(abs(w[c] - w[c - 1]) / w[c] if c else 1, abs(w[c] - w[c + 1]) / w[c])
         if gap >= 0.01:
             np.testing.assert_allclose(np.asarray(got["loadings"].iloc[c]), v[:, c], atol=1e-4)
+
+
+def test_score_with_saved_pca(spark, sf):
+    import datetime as dt
+
+    cut = dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+    rows = duckdb_frame(
+        sf,
+        "SELECT path, features, extracted_at FROM image_features WHERE features IS NOT NULL AND len(features) = 1280 "
+        "AND len(list_filter(features, lambda x: x IS NULL OR NOT isfinite(x))) = 0 "
+        "AND extracted_at < TIMESTAMPTZ '2025-08-01 00:00:00+00'",
+    )
+    rows = rows.sort_values("extracted_at").drop_duplicates("path", keep="last")
+    x = np.stack([np.asarray(v, dtype=np.float64) for v in rows["features"]])
+    w, v = np.linalg.eigh(np.cov(x, rowvar=False))
+    w, v = w[::-1], sign_axes(v[:, ::-1])
+    live = int((w > w[0] * 1e-10).sum())
+    got = jobs.score_with_saved_pca(spark, sf).toPandas()
+    clean = duckdb_frame(sf, CLEAN_FEATURES_SQL).set_index("path")
+    assert len(got) == len(clean) and cut
+    for p, s in zip(got["path"], got["scores"]):
+        f = np.asarray(clean.loc[p, "features"], dtype=np.float64)
+        np.testing.assert_allclose(np.asarray(s)[: min(live, 200)], (f @ v[:, :200])[: min(live, 200)], rtol=1e-6, atol=1e-9 * np.linalg.norm(f))
