@@ -23,9 +23,10 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 from pyspark.sql.window import Window
 
-from lensfold.functions.vectors import as_doubles, to_vector
+from lensfold.functions.vectors import to_vector
 
 PAIR_SCHEMA = "path string, neighbour string, similarity double"
 
@@ -40,15 +41,24 @@ def _pairs_frame(paths, neighbours, sims) -> pd.DataFrame:
     )
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def _unit(col: pd.Series) -> pd.Series:
+    out = []
+    for v in col:
+        x = np.asarray(v, dtype=np.float64)
+        n = np.sqrt(x @ x)
+        out.append(x / n if n > 0 else None)
+    return pd.Series(out, dtype=object)
+
+
 def unit_vectors(df: DataFrame, column: str = "features", path: str = "path") -> DataFrame:
-    """``(path, u)``: rows scaled to unit length; all-zero rows are dropped."""
-    x = as_doubles(column)
-    norm = F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v))
-    return (
-        df.select(F.col(path).alias("path"), x.alias("x"), norm.alias("n"))
-        .where(F.col("n") > 0)
-        .select("path", F.transform("x", lambda v: v / F.col("n")).alias("u"))
-    )
+    """``(path, u)``: rows scaled to unit length; all-zero rows are dropped.
+
+    The norm is computed once per row in a vectorized UDF; written as a
+    higher-order function, the optimizer would inline the norm into the
+    per-element lambda and recompute it for every element.
+    """
+    return df.select(F.col(path).alias("path"), _unit(F.col(column)).alias("u")).where(F.col("u").isNotNull())
 
 
 def _best(sims: np.ndarray, names: np.ndarray, k: int):

@@ -62,3 +62,26 @@ def stable(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on every executor of a cluster.
+
+    The library's vectorized UDFs are plain module functions, so executors
+    import them by name; this zips the installed package once and hands it
+    to ``addPyFile``, which Spark distributes to each node.
+    """
+    import os
+    import zipfile
+
+    import lensfold
+
+    pkg = os.path.dirname(os.path.abspath(lensfold.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="lensfold-lib-"), "lensfold.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
