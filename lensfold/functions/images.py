@@ -203,17 +203,25 @@ def cubic_weights(in_size: int, out_size: int) -> np.ndarray:
 
 
 def _round8(v: np.ndarray) -> np.ndarray:
-    return np.clip(np.floor(v + 0.5), 0, 255)
+    """Round half up and clip to 0-255, in place."""
+    v += 0.5
+    np.floor(v, out=v)
+    return np.clip(v, 0, 255, out=v)
 
 
 def resize_rgb(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Stretch an ``(h, w, 3)`` uint8 image to ``(height, width, 3)`` uint8."""
-    h, w, _ = pixels.shape
+    """Stretch an ``(h, w, 3)`` uint8 image to ``(height, width, 3)`` uint8.
+
+    Each pass is one matrix product with a precomputed weight matrix.
+    """
+    h, w, c = pixels.shape
     out = pixels.astype(np.float64)
     if w != width:
-        out = _round8(np.einsum("ow,hwc->hoc", cubic_weights(w, width), out))
+        cols = out.transpose(1, 0, 2).reshape(w, -1)
+        out = _round8(cubic_weights(w, width) @ cols).reshape(width, h, c).transpose(1, 0, 2)
     if h != height:
-        out = _round8(np.einsum("oh,hwc->owc", cubic_weights(h, height), out))
+        rows = np.ascontiguousarray(out).reshape(h, -1)
+        out = _round8(cubic_weights(h, height) @ rows).reshape(height, out.shape[1], c)
     return out.astype(np.uint8)
 
 

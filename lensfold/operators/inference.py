@@ -70,10 +70,12 @@ class PooledLinearNetwork:
         x = np.asarray(batch, dtype=np.float64)
         if self.layout == "NCHW":
             n, c, h, w = x.shape
-            cells = x.reshape(n, c, g, h // g, g, w // g).mean(axis=(3, 5))  # n, c, gy, gx
+            rows = x.reshape(n, c, g, h // g, w).sum(axis=3)
+            cells = rows.reshape(n, c, g, g, w // g).sum(axis=4) / ((h // g) * (w // g))
             return cells.reshape(n, c * g * g)
         n, h, w, c = x.shape
-        cells = x.reshape(n, g, h // g, g, w // g, c).mean(axis=(2, 4))  # n, gy, gx, c
+        rows = x.reshape(n, g, h // g, w, c).sum(axis=2)
+        cells = rows.reshape(n, g, g, w // g, c).sum(axis=3) / ((h // g) * (w // g))
         return cells.reshape(n, g * g * c)
 
     def predict(self, batch: np.ndarray) -> np.ndarray:

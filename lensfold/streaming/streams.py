@@ -155,10 +155,21 @@ def current_table(spark: SparkSession, updates: str) -> DataFrame:
 # -- featurizing arrivals ----------------------------------------------------------------
 
 
-def featurize_stream(files: DataFrame, model, sink: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+def featurize_stream(
+    files: DataFrame, model, sink: str, checkpoint: str, once: bool = False, partitions: int | None = None
+) -> StreamingQuery:
     """Featurize arriving image files exactly once, late ones included; files
-    that do not decode are logged with their problem."""
-    images = files.where(image_file("path", "length")).select("path", label_from_path("path").alias("label"), "content")
+    that do not decode are logged with their problem.
+
+    Each micro-batch is spread round-robin over ``partitions`` tasks (by
+    default twice the cluster's cores), since a batch may be one large file.
+    """
+    partitions = partitions or 2 * files.sparkSession.sparkContext.defaultParallelism
+    images = (
+        files.where(image_file("path", "length"))
+        .select("path", label_from_path("path").alias("label"), "content")
+        .repartition(partitions)
+    )
     embedded = embed_images(images, model, "content", "_e").select(
         "path", "label", F.col("_e.features").alias("features"), F.col("_e.error").alias("error")
     )
