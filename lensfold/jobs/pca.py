@@ -27,7 +27,7 @@ from lensfold.operators.pca import (
     reconstruction_error,
     subspace_iteration,
 )
-from lensfold.plans.reduce import attach_features, reduce_features_table, reduce_wide
+from lensfold.plans.reduce import attach_features, export_reduced_csv as export_csv, read_wide_csv, reduce_features_table, reduce_wide
 from lensfold.session import job_folder, stable
 from lensfold.sources.storage import read_parquet
 
@@ -210,3 +210,12 @@ def iterative_top_components(spark: SparkSession, folder: str, k: int = 8) -> Da
     return fit.axes_frame(spark).select(
         "component", "eigenvalue", F.lit(passes).cast("int").alias("passes"), "loadings"
     )
+
+
+def export_reduced_csv(spark: SparkSession, folder: str, keep: int = 200) -> DataFrame:
+    """Publish route B's scores as CSV (path, label, then ``pc0`` ... one
+    column per component) and read the published file back."""
+    reduced = reduce_features(spark, folder, keep=keep)
+    target = job_folder(spark, "scores-csv")
+    export_csv(reduced, f"pca{keep}", target)
+    return read_wide_csv(spark, target)

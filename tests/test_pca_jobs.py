@@ -150,3 +150,13 @@ def test_score_with_saved_pca(spark, sf):
     for p, s in zip(got["path"], got["scores"]):
         f = np.asarray(clean.loc[p, "features"], dtype=np.float64)
         np.testing.assert_allclose(np.asarray(s)[: min(live, 200)], (f @ v[:, :200])[: min(live, 200)], rtol=1e-6, atol=1e-9 * np.linalg.norm(f))
+
+
+def test_export_reduced_csv(spark, sf, exact):
+    got = jobs.export_reduced_csv(spark, sf).toPandas().set_index("path")
+    assert list(got.columns[:2]) == ["label", "pc0"] and got.shape[1] == 1 + 200
+    live = min(200, exact["live"])
+    for i, p in enumerate(exact["paths"]):
+        ref = exact["x"][i] @ exact["v"][:, :200]
+        row = got.loc[p, [f"pc{j}" for j in range(live)]].to_numpy(dtype=float)
+        np.testing.assert_allclose(row, ref[:live], rtol=1e-6, atol=1e-9 * np.linalg.norm(exact["x"][i]))
