@@ -76,7 +76,7 @@ def widen_array(
     """
     keep = [c for c in df.columns if c != column] if keep is None else list(keep)
     arr = as_doubles(column)
-    return df.select(*keep, *[arr[i].alias(f"{prefix}{i}") for i in range(width)])
+    return df.select(*keep, *[F.try_element_at(arr, F.lit(i + 1)).alias(f"{prefix}{i}") for i in range(width)])
 
 
 def assemble_features(

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from lensfold.functions.paths import label_from_path
 from lensfold.operators.tables import preview_rows, rebalance
-from lensfold.session import read_table
+from lensfold.session import read_table, stable
 from lensfold.sources.files import content_hash, image_files, inventory
 
 # Trial-run share of the project: 330 images out of 22,819.
@@ -157,12 +157,13 @@ SELECT path, label FROM r WHERE rn <= ceil(m * (330.0 / 22819.0))
 def duplicate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Image files whose bytes equal another image file's, by SHA-256.
 
-    Bytes are hashed once next to the scan and dropped, so only hashes and
-    paths are shuffled.  Counting per hash is partially aggregated, and the
-    join back lets adaptive execution split a hot hash.
+    Bytes are read and hashed once, next to the scan, into a small
+    checkpointed table of hashes and paths that both the count and the join
+    reuse.  Counting per hash is partially aggregated, and the join back
+    lets adaptive execution split a hot hash.
     """
-    files = _images(spark, folder).select(
-        content_hash("content").alias("content_sha256"), "path", "label"
+    files = stable(
+        _images(spark, folder).select(content_hash("content").alias("content_sha256"), "path", "label")
     )
     copies = files.groupBy("content_sha256").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return files.join(copies, "content_sha256").select("content_sha256", "path", "label", "copies")
