@@ -56,10 +56,19 @@ def vector_element(array, index: int) -> Column:
 
 def is_finite_vector(array, width: int | None = None) -> Column:
     """Non-null array, of ``width`` elements when given, with no null, NaN or
-    infinite element."""
+    infinite element.
+
+    Built from code-generated array functions rather than a per-element
+    lambda: NaN orders above every number, so the maximum is NaN or +inf
+    exactly when some element is, the minimum catches -inf, and dropping
+    nulls must not shorten the array.  An empty array counts as finite.
+    """
     a = _col(array)
-    ok = a.isNotNull() & F.forall(
-        a, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    hi, lo = F.array_max(a), F.array_min(a)
+    ok = (
+        a.isNotNull()
+        & (F.array_size(F.array_compact(a)) == F.array_size(a))
+        & (hi.isNull() | (~F.isnan(hi) & (hi < F.lit(float("inf"))) & (lo > F.lit(float("-inf")))))
     )
     if width is not None:
         ok = ok & (F.array_size(a) == F.lit(width))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
-from lensfold.functions.vectors import as_doubles, to_vector
+from lensfold.functions.vectors import as_doubles, is_finite_vector, to_vector
 from lensfold.operators.linalg import gram, gram_times
 
 @dataclass
@@ -130,7 +130,7 @@ def _column_statistics(df: DataFrame, column: str):
     """
     checks = df.select(
         F.array_size(column).alias("w"),
-        F.exists(column, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))).alias("bad"),
+        (F.col(column).isNotNull() & ~is_finite_vector(column)).alias("bad"),
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("w").alias("nonnull"),
