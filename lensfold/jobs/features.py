@@ -8,10 +8,12 @@ finite values) and, per path, only the latest extraction.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lensfold.functions.paths import label_from_path
 from lensfold.functions.vectors import (
@@ -277,8 +279,13 @@ FROM e GROUP BY position
 """
 
 
-def _squared_distance(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+@F.pandas_udf(DoubleType())
+def _distance(x: pd.Series, c: pd.Series) -> pd.Series:
+    """Euclidean distance between two array columns, one vectorized pass."""
+    a = np.stack(x.to_numpy()).astype(np.float64)
+    b = np.stack(c.to_numpy()).astype(np.float64)
+    d = a - b
+    return pd.Series(np.sqrt(np.einsum("ij,ij->i", d, d)))
 
 
 def outlier_images(spark: SparkSession, folder: str, sigmas: float = 3.0) -> DataFrame:
@@ -294,7 +301,7 @@ def outlier_images(spark: SparkSession, folder: str, sigmas: float = 3.0) -> Dat
         .where(F.col("n") >= 2)
     )
     dist = clean.join(centroids, "label").select(
-        "path", "label", F.sqrt(_squared_distance(F.col("x"), F.col("centroid"))).alias("distance")
+        "path", "label", _distance(F.col("x"), F.col("centroid")).alias("distance")
     )
     limits = dist.groupBy("label").agg(
         (F.avg("distance") + F.lit(sigmas) * F.stddev_samp("distance")).alias("threshold")

@@ -29,6 +29,9 @@ from pyspark.sql.window import Window
 from lensfold.functions.vectors import to_vector
 
 PAIR_SCHEMA = "path string, neighbour string, similarity double"
+# Most k-means centres the approximate index uses; the centre table is
+# broadcast, so this bounds its size (here 10 MB at width 1,280).
+MAX_CLUSTERS = 1024
 
 
 def _pairs_frame(paths, neighbours, sims) -> pd.DataFrame:
@@ -174,7 +177,7 @@ def approx_nearest_neighbours(
     in bounded blocks.  Reported similarities are exact dot products.
     """
     n = units.count()
-    clusters = clusters or max(1, int(round(math.sqrt(n) / 2)))
+    clusters = min(MAX_CLUSTERS, clusters or max(1, int(round(math.sqrt(n) / 2))))
     vec = units.select("path", "u", to_vector("u").alias("v"))
     model = KMeans(k=clusters, seed=seed, featuresCol="v", maxIter=30).fit(vec)
     centers = np.stack(model.clusterCenters())
