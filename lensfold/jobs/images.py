@@ -106,5 +106,5 @@ def featurize_folder(spark: SparkSession, folder: str, target: str | None = None
     work = job_folder(spark, "featurize-folder")
     embedded = featurize_files(_images(spark, folder), net)
     return store_features(
-        embedded, target or f"{work}/features", f"{work}/quarantine", f"{work}/staging"
+        embedded, target or f"{work}/features", f"{work}/quarantine", f"{work}/staging", mode="overwrite"
     ).select("path", "label", "features")

@@ -13,6 +13,8 @@ from lensfold.session import job_folder, stable
 
 # Smallest number of clean rows a class needs to be learned.
 MIN_CLASS_ROWS = 20
+# Most clusters chosen by default (one per stored class, up to this many).
+MAX_DEFAULT_CLUSTERS = 1024
 SCORES = 200
 
 
@@ -29,7 +31,8 @@ def kmeans_clusters(spark: SparkSession, folder: str, k: int | None = None) -> D
     stored classes."""
     scored = scored_features(spark, folder)
     if k is None:
-        k = max(2, scored.where(F.col("label").isNotNull()).select("label").distinct().count())
+        classes = scored.where(F.col("label").isNotNull()).select("label").distinct().count()
+        k = min(MAX_DEFAULT_CLUSTERS, max(2, classes))
     return cluster(scored, "scores", k).select("path", "label", "cluster", "distance")
 
 
@@ -51,7 +54,7 @@ def train_classifier(spark: SparkSession, folder: str, target: str | None = None
     """
     scored = scored_features(spark, folder)
     classes = stable(_classes(scored))
-    train = scored.join(F.broadcast(classes), "label", "left_semi").where(~held_out())
+    train = scored.join(classes, "label", "left_semi").where(~held_out())
     if train.limit(1).count() == 0:
         return None, scored, classes
     target = target or job_folder(spark, "label-classifier")
@@ -62,7 +65,7 @@ def train_classifier(spark: SparkSession, folder: str, target: str | None = None
 def label_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
     """Per learnable class: held-out rows, correct predictions, accuracy."""
     target, scored, classes = train_classifier(spark, folder)
-    test = scored.join(F.broadcast(classes), "label", "left_semi").where(held_out())
+    test = scored.join(classes, "label", "left_semi").where(held_out())
     if target is None:
         pred = test.withColumn("predicted", F.lit(None).cast("string"))
     else:

@@ -72,13 +72,27 @@ def sum_partials(df: DataFrame, partial, shape, symmetric: bool = False, fan_in:
     return out
 
 
+def compact_for_partials(df: DataFrame, rows: int, width: int, min_rows_per_width: int = 4) -> DataFrame:
+    """Merge small partitions (without a shuffle) so each one holds at least
+    ``min_rows_per_width * width`` rows.
+
+    A task's partial matrix is ``width x width`` whatever its row count, so a
+    partition with fewer rows than that costs more to send than it saves.
+    """
+    parts = df.rdd.getNumPartitions()
+    wanted = max(1, rows // (min_rows_per_width * width))
+    return df.coalesce(wanted) if wanted < parts else df
+
+
 def centred_rows(pdf: pd.DataFrame, column: str, mean: np.ndarray) -> np.ndarray:
     return np.stack(pdf[column].to_numpy()).astype(np.float64) - mean
 
 
-def gram(df: DataFrame, column: str, mean: np.ndarray) -> np.ndarray:
+def gram(df: DataFrame, column: str, mean: np.ndarray, rows: int | None = None) -> np.ndarray:
     """``sum (x - mean)(x - mean)^T`` over the rows of an array column."""
     d = mean.shape[0]
+    if rows is not None:
+        df = compact_for_partials(df, rows, d)
 
     def partial(batches):
         acc = None
@@ -91,9 +105,11 @@ def gram(df: DataFrame, column: str, mean: np.ndarray) -> np.ndarray:
     return sum_partials(df.select(column), partial, (d, d), symmetric=True)
 
 
-def gram_times(df: DataFrame, column: str, mean: np.ndarray, q: np.ndarray) -> np.ndarray:
+def gram_times(df: DataFrame, column: str, mean: np.ndarray, q: np.ndarray, rows: int | None = None) -> np.ndarray:
     """``X_c^T (X_c Q)`` without forming the covariance: one pass, ``d x l``."""
     d, l = q.shape
+    if rows is not None:
+        df = compact_for_partials(df, rows, l)
     bc = df.sparkSession.sparkContext.broadcast((mean, q))
 
     def partial(batches):

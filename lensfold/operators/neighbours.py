@@ -192,6 +192,7 @@ def approx_nearest_neighbours(
         return pd.Series(list(np.argsort(d, axis=1)[:, :probes].astype(np.int32)))
 
     filed = units.select("path", "u", F.explode(nearest_clusters("u")).alias("grp"))
+    # One row per cluster, so at most MAX_CLUSTERS rows are broadcast.
     sizes = filed.groupBy("grp").agg(F.count(F.lit(1)).alias("m"))
     sized = filed.join(F.broadcast(sizes), "grp").select(
         "path",

@@ -153,7 +153,7 @@ def _column_statistics(df: DataFrame, column: str):
 def covariance(df: DataFrame, column: str = "features"):
     """Sample covariance of an array column: ``(rows, mean, d x d matrix)``."""
     n, mean = _column_statistics(df, column)
-    return n, mean, gram(df, column, mean) / (n - 1)
+    return n, mean, gram(df, column, mean, n) / (n - 1)
 
 
 def sign_axes(axes: np.ndarray) -> np.ndarray:
@@ -285,8 +285,8 @@ def randomized_pca(
     rng = np.random.default_rng(seed)
     q, _ = np.linalg.qr(rng.standard_normal((d, width)))
     for _ in range(power):
-        q, _ = np.linalg.qr(gram_times(df, column, mean, q) / (n - 1))
-    w, v = _ritz(q, gram_times(df, column, mean, q) / (n - 1))
+        q, _ = np.linalg.qr(gram_times(df, column, mean, q, n) / (n - 1))
+    w, v = _ritz(q, gram_times(df, column, mean, q, n) / (n - 1))
     w = np.maximum(w, 0.0)
     eig = np.zeros(d)
     eig[:k] = w[:k]
@@ -323,7 +323,7 @@ def subspace_iteration(
     prev = None
     passes = 0
     while passes < max_passes:
-        cq = gram_times(df, column, mean, q) / (n - 1)
+        cq = gram_times(df, column, mean, q, n) / (n - 1)
         passes += 1
         w, v = _ritz(q, cq)
         lead = np.maximum(w[:k], 0.0)

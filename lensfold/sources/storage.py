@@ -26,7 +26,8 @@ def write_parquet(
 
 
 @contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str):
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block, then restore it."""
     old = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -44,7 +45,7 @@ def write_parquet_legacy(df: DataFrame, path: str, mode: str = "errorifexists")
     Spark only honours the layout as a session setting, not as a writer
     option, so the setting is switched on for this write and restored after.
     """
-    with _session_setting(df.sparkSession, LEGACY_FORMAT_KEY, "true"):
+    with session_setting(df.sparkSession, LEGACY_FORMAT_KEY, "true"):
         write_parquet(df, path, mode)
 
 

@@ -28,6 +28,7 @@ from lensfold.operators.inference import embed_images
 from lensfold.operators.pca import PCAFit
 from lensfold.sources.archives import extract_members
 from lensfold.sources.files import content_hash
+from lensfold.sources.storage import session_setting
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,11 +47,20 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def run(writer, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Start a stream on everything available now (or one batch) and wait."""
+def run(writer, checkpoint: str, once: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream on everything available now (or one batch) and wait.
+
+    Streams do not use adaptive execution, so the shuffle partition count
+    in force when a stream first starts becomes its number of state
+    partitions, kept in the checkpoint for good.  It is set here from the
+    cluster's cores (twice the default parallelism) unless given.
+    """
+    spark = SparkSession.getActiveSession()
+    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    query = writer.start()
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+        query = writer.start()
     query.awaitTermination()
     return query
 
