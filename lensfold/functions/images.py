@@ -60,8 +60,12 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
         if kind == 0:
             cur = line
         elif kind == 1:
+            # Each byte adds the reconstructed byte one pixel to its left: a
+            # running sum per byte position within the pixel, modulo 256.
+            full = (stride // bpp) * bpp
             cur = line.copy()
-            for x in range(bpp, stride):
+            cur[:full] = np.cumsum(line[:full].reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
+            for x in range(full, stride):
                 cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
         elif kind == 2:
             cur = (line + prev) & 0xFF
