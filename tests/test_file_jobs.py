@@ -45,3 +45,31 @@ def test_approx_distinct_contents(spark, sf):
         assert g["files"] == row["files"]
         assert g["approx_distinct"] <= g["files"]
         assert abs(g["approx_distinct"] - row["d"]) <= max(2, 0.05 * row["d"])
+
+
+def test_stratified_sample_with_a_hot_class(spark, scratch_dir):
+    """A made-up listing where one class holds a third of 60,000 files, so the
+    hash-range cut is exercised, checked against a brute-force ranking."""
+    import datetime as dt
+    import hashlib
+    import math
+
+    now = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(60000):
+        cls = "Hot" if i % 3 == 0 else f"C{i % 37}"
+        rows.append((f"file:/land/Test/{cls}/img_{i}.jpg", now, 1, b"x"))
+    rows.append(("no-slash.jpg", now, 1, b"x"))
+    df = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+    folder = f"{scratch_dir}/listing"
+    df.write.parquet(f"{folder}/image_files.parquet")
+    got = {r["path"] for r in jobs.stratified_sample(spark, folder).collect()}
+    by_class = {}
+    for p, *_ in rows:
+        parts = p.split("/")
+        by_class.setdefault(parts[-2] if len(parts) > 1 else None, []).append(p)
+    want = set()
+    for members in by_class.values():
+        k = math.ceil(len(members) * jobs.TRIAL_FRACTION)
+        want |= set(sorted(members, key=lambda p: hashlib.sha256(p.encode()).hexdigest())[:k])
+    assert got == want
