@@ -2,10 +2,11 @@
 
 Covariances and covariance-times-matrix products are sums over rows.  Each
 task computes its partition's partial matrix with NumPy; the partial leaves
-the task as square tiles, and the tiles are added in two grouped rounds
+the task as square tiles, and the tiles are added in grouped rounds
 (first per tile and salt, then per tile), the DataFrame form of a tree
-reduction.  A reducer therefore receives at most ``fan_in`` partial tiles,
-however many partitions the input has, and only the final matrix, whose
+reduction; the first round is skipped when there are few partials.  A
+reducer therefore receives at most ``fan_in`` partial tiles, however many
+partitions the input has, and only the final matrix, whose
 size depends on the feature width and not on the row count, reaches the
 driver.
 """
@@ -52,14 +53,12 @@ def sum_partials(df: DataFrame, partial, shape, symmetric: bool = False, fan_in:
                 blobs.append(np.ascontiguousarray(mat[a * TILE : (a + 1) * TILE, b * TILE : (b + 1) * TILE]).tobytes())
         yield pd.DataFrame({"tile": np.asarray(ids, dtype=np.int32), "salt": np.full(len(ids), salt, dtype=np.int32), "g": blobs})
 
-    tiles = (
-        df.mapInPandas(emit, TILE_SCHEMA)
-        .groupBy("tile", "salt")
-        .applyInPandas(_add, TILE_SCHEMA)
-        .groupBy("tile")
-        .applyInPandas(_add, TILE_SCHEMA)
-        .toPandas()
-    )
+    partials = df.mapInPandas(emit, TILE_SCHEMA)
+    if df.rdd.getNumPartitions() > fan_in:
+        # Many partials: add them per (tile, salt) first, so that the final
+        # round per tile receives at most ``fan_in`` of them.
+        partials = partials.groupBy("tile", "salt").applyInPandas(_add, TILE_SCHEMA)
+    tiles = partials.groupBy("tile").applyInPandas(_add, TILE_SCHEMA).toPandas()
     out = np.zeros((rows, cols))
     for tile, g in zip(tiles["tile"], tiles["g"]):
         a, b = divmod(int(tile), ct)
