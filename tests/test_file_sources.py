@@ -55,3 +55,54 @@ def test_list_files(spark, scratch_dir):
         listed.explain()
     read_schema = [line for line in buf.getvalue().splitlines() if "ReadSchema" in line]
     assert read_schema and all("content" not in line.split("ReadSchema")[1] for line in read_schema)
+
+
+def _png(pixels):
+    import struct
+    import zlib
+
+    h, w, _ = pixels.shape
+
+    def chunk(k, b):
+        return struct.pack(">I", len(b)) + k + b + struct.pack(">I", zlib.crc32(k + b) & 0xFFFFFFFF)
+
+    raw = b"".join(b"\x00" + pixels[y].tobytes() for y in range(h))
+    return (
+        b"\x89PNG\r\n\x1a\n"
+        + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
+        + chunk(b"IDAT", zlib.compress(raw))
+        + chunk(b"IEND", b"")
+    )
+
+
+def test_featurize_real_folder(spark, sf, scratch_dir):
+    import numpy as np
+
+    from lensfold.functions.images import normalize, resize_rgb
+    from lensfold.operators.inference import load_network
+    from lensfold.plans.featurize import featurize_folder
+
+    # Made-up photos: PNG bytes under .jpg names, plus text saved as an image.
+    root = os.path.join(scratch_dir, "Test")
+    rng = np.random.default_rng(1)
+    images = {}
+    for i, cls in enumerate(["Red Pear", "Kiwi Gold", "Red Pear"]):
+        px = rng.integers(0, 256, (5 + i, 7, 3)).astype(np.uint8)
+        rel = f"{cls}/img_{i}.jpg"
+        os.makedirs(os.path.join(root, cls), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(_png(px))
+        images[rel] = px
+    with open(os.path.join(root, "Kiwi Gold", "broken.jpg"), "wb") as fh:
+        fh.write(b"not an image")
+    net = load_network(spark, f"{sf}/models.parquet", 2)
+    out = os.path.join(scratch_dir, "out")
+    table = featurize_folder(spark, root, net, f"{out}/features", f"{out}/quarantine", f"{out}/staging", partitions=2)
+    got = {r["path"].split("/Test/")[1]: r for r in table.collect()}
+    assert set(got) == set(images)
+    for rel, px in images.items():
+        want = net.predict(normalize(resize_rgb(px, 32, 32))[None])[0]
+        np.testing.assert_allclose(got[rel]["features"], want, rtol=1e-6)
+        assert got[rel]["label"] == rel.split("/")[0]
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [r["path"].split("/Test/")[1] for r in bad] == ["Kiwi Gold/broken.jpg"] and bad[0]["reason"]
