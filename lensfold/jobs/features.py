@@ -282,6 +282,8 @@ FROM e GROUP BY position
 @F.pandas_udf(DoubleType())
 def _distance(x: pd.Series, c: pd.Series) -> pd.Series:
     """Euclidean distance between two array columns, one vectorized pass."""
+    if len(x) == 0:
+        return pd.Series([], dtype=np.float64)
     a = np.stack(x.to_numpy()).astype(np.float64)
     b = np.stack(c.to_numpy()).astype(np.float64)
     d = a - b

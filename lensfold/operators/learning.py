@@ -35,6 +35,8 @@ def kmeans_clusters(df: DataFrame, column: str, k: int, seed: int = 3, max_iter:
     @F.pandas_udf("double")
     def distance(x: pd.Series, c: pd.Series) -> pd.Series:
         centres = bc.value
+        if len(x) == 0:
+            return pd.Series([], dtype=np.float64)
         pts = np.stack(x.to_numpy())
         diff = pts - centres[c.to_numpy()]
         return pd.Series(np.sqrt((diff * diff).sum(axis=1)))

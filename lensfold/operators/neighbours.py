@@ -187,6 +187,8 @@ def approx_nearest_neighbours(
     @F.pandas_udf("array<int>")
     def nearest_clusters(u: pd.Series) -> pd.Series:
         c = bc.value
+        if len(u) == 0:
+            return pd.Series([], dtype=object)
         x = np.stack(u.to_numpy())
         d = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)[None, :]
         return pd.Series(list(np.argsort(d, axis=1)[:, :probes].astype(np.int32)))

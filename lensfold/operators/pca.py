@@ -227,6 +227,8 @@ def reconstruction_error(df: DataFrame, fit: PCAFit, column: str = "features", k
     @F.pandas_udf("error double, norm double")
     def residual(col: pd.Series) -> pd.DataFrame:
         mean, axes = bc.value
+        if len(col) == 0:
+            return pd.DataFrame({"error": pd.Series([], dtype=np.float64), "norm": pd.Series([], dtype=np.float64)})
         c = np.stack(col.to_numpy()).astype(np.float64) - mean
         r = c - (c @ axes) @ axes.T
         return pd.DataFrame({"error": np.einsum("ij,ij->i", r, r), "norm": np.einsum("ij,ij->i", c, c)})
