@@ -290,6 +290,10 @@ def _distance(x: pd.Series, c: pd.Series) -> pd.Series:
     return pd.Series(np.sqrt(np.einsum("ij,ij->i", d, d)))
 
 
+# Relative margin under which a distance counts as equal to its threshold.
+TIE_TOLERANCE = 1e-12
+
+
 def outlier_images(spark: SparkSession, folder: str, sigmas: float = 3.0) -> DataFrame:
     """Images farther from their class centroid than the class's mean
     distance plus ``sigmas`` sample standard deviations."""
@@ -308,11 +312,10 @@ def outlier_images(spark: SparkSession, folder: str, sigmas: float = 3.0) -> Dat
     limits = dist.groupBy("label").agg(
         (F.avg("distance") + F.lit(sigmas) * F.stddev_samp("distance")).alias("threshold")
     )
-    return (
-        dist.join(limits, "label")
-        .where(F.col("distance") > F.col("threshold"))
-        .select("path", "label", "distance", "threshold")
-    )
+    # Distances within a relative 1e-12 of the threshold are rounding noise
+    # (a class of two rows puts both exactly on it) and do not count.
+    beyond = F.col("distance") - F.col("threshold") > F.lit(TIE_TOLERANCE) * F.abs(F.col("threshold"))
+    return dist.join(limits, "label").where(beyond).select("path", "label", "distance", "threshold")
 
 
 OUTLIER_IMAGES_SQL = f"""
@@ -324,7 +327,8 @@ m AS (SELECT label, pos, avg(v) AS mu FROM e GROUP BY label, pos),
 d AS (SELECT e.path, e.label, sqrt(sum((e.v - m.mu) * (e.v - m.mu))) AS distance
       FROM e JOIN m ON e.label = m.label AND e.pos = m.pos GROUP BY e.path, e.label),
 t AS (SELECT label, avg(distance) + 3 * stddev_samp(distance) AS threshold FROM d GROUP BY label)
-SELECT path, label, distance, threshold FROM d JOIN t USING (label) WHERE distance > threshold
+SELECT path, label, distance, threshold FROM d JOIN t USING (label)
+WHERE distance - threshold > 1e-12 * abs(threshold)
 """
 
 

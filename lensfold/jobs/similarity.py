@@ -40,7 +40,7 @@ NEAREST_NEIGHBOURS_SQL = f"""
 WITH c AS ({_UNITS_SQL}),
 p AS (SELECT a.path, b.path AS neighbour, list_cosine_similarity(a.x, b.x) AS similarity
       FROM c a JOIN c b ON a.path <> b.path),
-r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY similarity DESC, neighbour) AS rank FROM p)
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(similarity, 12) DESC, neighbour) AS rank FROM p)
 SELECT path, rank::INTEGER AS rank, neighbour, similarity FROM r WHERE rank <= 5
 """
 

@@ -29,6 +29,8 @@ from pyspark.sql.window import Window
 from lensfold.functions.vectors import to_vector
 
 PAIR_SCHEMA = "path string, neighbour string, similarity double"
+# Decimals to which similarities are compared when ranking neighbours.
+TIE_DECIMALS = 12
 # Most k-means centres the approximate index uses; the centre table is
 # broadcast, so this bounds its size (here 10 MB at width 1,280).
 MAX_CLUSTERS = 1024
@@ -72,9 +74,9 @@ def _best(sims: np.ndarray, names: np.ndarray, k: int):
             cand = np.arange(len(row))
         else:
             kth = np.partition(row, len(row) - k)[len(row) - k]
-            cand = np.nonzero(row >= kth)[0]
+            cand = np.nonzero(row >= kth - 10.0 ** -TIE_DECIMALS)[0]
         cand = cand[np.isfinite(row[cand])]
-        order = np.lexsort((names[cand], -row[cand]))
+        order = np.lexsort((names[cand], -np.round(row[cand], TIE_DECIMALS)))
         out.append(cand[order][:k])
     return out
 
@@ -125,7 +127,10 @@ def _block_pairs(rows: DataFrame, k: int | None, threshold: float | None) -> Dat
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.col("similarity").desc(), F.col("neighbour")))
+    # Similarities equal to 12 decimals are ties, broken by neighbour path,
+    # so rounding noise in the last bits never reorders tied neighbours.
+    tied = F.round(F.col("similarity"), TIE_DECIMALS)
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(tied.desc(), F.col("neighbour")))
     return (
         pairs.withColumn("rank", rank)
         .where(F.col("rank") <= k)
