@@ -106,3 +106,49 @@ def test_featurize_real_folder(spark, sf, scratch_dir):
         assert got[rel]["label"] == rel.split("/")[0]
     bad = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r["path"].split("/Test/")[1] for r in bad] == ["Kiwi Gold/broken.jpg"] and bad[0]["reason"]
+
+
+def test_read_images_with_the_jvm_decoder(spark, scratch_dir):
+    import numpy as np
+
+    from lensfold.sources.images import read_images
+
+    # Made-up pixels in three colour types, plus text saved as an image.
+    root = os.path.join(scratch_dir, "Test")
+    folder = os.path.join(root, "Red Pear+x")
+    os.makedirs(folder)
+    rgb = np.array([[[10, 20, 30], [40, 50, 60]]], np.uint8)
+    gray = np.array([[7, 9]], np.uint8)
+    rgba = np.array([[[1, 2, 3, 4], [5, 6, 7, 8]]], np.uint8)
+    for name, px, ctype in [("rgb.jpg", rgb, 2), ("gray.jpg", gray[:, :, None], 0), ("rgba.jpg", rgba, 6)]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(_png_typed(px, ctype))
+    with open(os.path.join(folder, "bad.jpg"), "wb") as fh:
+        fh.write(b"nope")
+    got = {r["path"]: r for r in read_images(spark, root).collect()}
+    scanned = {r["path"] for r in scan_binary_files(spark, root).collect()}
+    assert set(got) == scanned
+    by_name = {p.rsplit("/", 1)[1]: r for p, r in got.items()}
+    assert bytes(by_name["rgb.jpg"]["data"]) == rgb.tobytes()
+    assert bytes(by_name["gray.jpg"]["data"]) == bytes([7, 7, 7, 9, 9, 9])
+    assert bytes(by_name["rgba.jpg"]["data"]) == bytes([1, 2, 3, 5, 6, 7])
+    assert by_name["rgb.jpg"]["label"] == "Red Pear+x"
+    assert by_name["bad.jpg"]["data"] is None and by_name["bad.jpg"]["error"]
+
+
+def _png_typed(pixels, ctype):
+    import struct
+    import zlib
+
+    h, w = pixels.shape[:2]
+
+    def chunk(k, b):
+        return struct.pack(">I", len(b)) + k + b + struct.pack(">I", zlib.crc32(k + b) & 0xFFFFFFFF)
+
+    raw = b"".join(b"\x00" + pixels[y].tobytes() for y in range(h))
+    return (
+        b"\x89PNG\r\n\x1a\n"
+        + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, ctype, 0, 0, 0))
+        + chunk(b"IDAT", zlib.compress(raw))
+        + chunk(b"IEND", b"")
+    )
