@@ -104,3 +104,21 @@ def test_score_stream(spark, sf, parts, landing, scratch_dir):
     live = int((fit.eigenvalues[:200] > 0).sum())
     for p, t, s in zip(got["path"], got["extracted_at"], got["scores"]):
         np.testing.assert_allclose(np.asarray(s)[:live], ref[(p, str(t))][:live], rtol=1e-6, atol=1e-9 * np.abs(ref[(p, str(t))]).max())
+
+
+def test_arrivals_hourly_across_batches(spark, sf, scratch_dir):
+    """Rows arrive in table order, one part per micro-batch, so late rows come
+    after the watermark has moved; none may be dropped."""
+    import pandas as pd
+
+    files = spark.read.parquet(f"{sf}/image_files.parquet").toPandas()
+    root = f"{scratch_dir}/arrivals"
+    os.makedirs(f"{root}/image_files")
+    for i, part in enumerate(np.array_split(np.arange(len(files)), 4)):
+        spark.createDataFrame(files.iloc[part]).coalesce(1).write.parquet(f"{root}/tmp{i}")
+        name = next(f for f in os.listdir(f"{root}/tmp{i}") if f.endswith(".parquet"))
+        shutil.copy(f"{root}/tmp{i}/{name}", f"{root}/image_files/part-{i}.parquet")
+    times = pd.to_datetime(files["modificationTime"])
+    assert (times.diff().dt.total_seconds() < 0).any()  # the table holds late rows
+    got = jobs.stream_arrivals_hourly(spark, root, max_files=1)
+    assert_same(got, duckdb_frame(sf, jobs.STREAM_ARRIVALS_HOURLY_SQL), key=["label", "hour_start"])
