@@ -10,8 +10,9 @@ and hashing paths spreads hot classes evenly.
 
 The approximate search restricts the pairs to rows sharing a k-means
 cluster (an inverted-file index): each row joins its ``probes`` nearest
-clusters, and large clusters are again cut into bounded blocks.  The number
-of clusters is a parameter, so the cluster table is small by construction.
+clusters, oversized clusters are split again by a second k-means, and what
+remains is cut into bounded blocks.  The numbers of centres and sub-centres
+are bounded, so the tables broadcast for the index have a fixed size limit.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from pyspark.sql.types import ArrayType, DoubleType
 from pyspark.sql.window import Window
 
 from lensfold.functions.vectors import to_vector
+from lensfold.session import stable
 
 PAIR_SCHEMA = "path string, neighbour string, similarity double"
+# Sub-cluster keys of a split cluster g are (g + 1) * SUB_KEY + sub-centre.
+SUB_KEY = 1 << 20
 # Decimals to which similarities are compared when ranking neighbours.
 TIE_DECIMALS = 12
 # Most k-means centres the approximate index uses; the centre table is
@@ -167,41 +171,74 @@ def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) ->
     ).dropDuplicates(["path_a", "path_b"])
 
 
+def _nearest_centres_udf(bc, probes: int):
+    @F.pandas_udf("array<int>")
+    def nearest(u: pd.Series) -> pd.Series:
+        c = bc.value
+        if len(u) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(u.to_numpy())
+        d = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)[None, :]
+        return pd.Series(list(np.argsort(d, axis=1)[:, : min(probes, c.shape[0])].astype(np.int32)))
+
+    return nearest
+
+
+def _kmeans_centres(rows: DataFrame, k: int, seed: int) -> np.ndarray:
+    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=30).fit(rows.select(to_vector("u").alias("v")))
+    return np.stack(model.clusterCenters())
+
+
 def approx_nearest_neighbours(
     units: DataFrame,
     k: int = 5,
     clusters: int | None = None,
     probes: int = 3,
     block_rows: int = 2048,
+    max_cluster_rows: int | None = None,
+    sub_probes: int = 2,
     seed: int = 7,
 ) -> DataFrame:
     """Approximate ``k`` most similar rows through a k-means inverted file.
 
     Each row is filed under its ``probes`` nearest of ``clusters`` centroids
     (trained with k-means||); rows are compared only within shared clusters,
-    in bounded blocks.  Reported similarities are exact dot products.
+    in bounded blocks.  A cluster holding more than ``max_cluster_rows``
+    rows (by default 8 blocks) is split once more by its own k-means, each
+    of its rows filed under its ``sub_probes`` nearest sub-centres, so a hot
+    cluster does not make the comparisons inside it quadratic in its size.
+    The total number of sub-centres is bounded like the centres, so both
+    broadcast tables have a fixed size limit.  Reported similarities are
+    exact dot products.
     """
+    spark = units.sparkSession
     n = units.count()
     clusters = min(MAX_CLUSTERS, clusters or max(1, int(round(math.sqrt(n) / 2))))
-    vec = units.select("path", "u", to_vector("u").alias("v"))
-    model = KMeans(k=clusters, seed=seed, featuresCol="v", maxIter=30).fit(vec)
-    centers = np.stack(model.clusterCenters())
-    bc = units.sparkSession.sparkContext.broadcast(centers)
-    probes = min(probes, clusters)
-
-    @F.pandas_udf("array<int>")
-    def nearest_clusters(u: pd.Series) -> pd.Series:
-        c = bc.value
-        if len(u) == 0:
-            return pd.Series([], dtype=object)
-        x = np.stack(u.to_numpy())
-        d = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)[None, :]
-        return pd.Series(list(np.argsort(d, axis=1)[:, :probes].astype(np.int32)))
-
-    filed = units.select("path", "u", F.explode(nearest_clusters("u")).alias("grp"))
-    # One row per cluster, so at most MAX_CLUSTERS rows are broadcast.
-    sizes = filed.groupBy("grp").agg(F.count(F.lit(1)).alias("m"))
-    sized = filed.join(F.broadcast(sizes), "grp").select(
+    max_cluster_rows = max_cluster_rows or 8 * block_rows
+    bc = spark.sparkContext.broadcast(_kmeans_centres(units, clusters, seed))
+    filed = units.select("path", "u", F.explode(_nearest_centres_udf(bc, probes)("u")).alias("grp"))
+    filed = filed.withColumn("grp", F.col("grp").cast("long"))
+    # One row per cluster: at most MAX_CLUSTERS rows come to the driver.
+    sizes = {r["grp"]: r["m"] for r in filed.groupBy("grp").agg(F.count(F.lit(1)).alias("m")).collect()}
+    hot = {g: m for g, m in sizes.items() if m > max_cluster_rows}
+    if hot:
+        filed = stable(filed)
+        budget = MAX_CLUSTERS
+        parts = []
+        for g, m in sorted(hot.items(), key=lambda kv: -kv[1]):
+            sub_k = max(2, min(budget, -(-2 * m // max_cluster_rows)))
+            budget = max(2, budget - sub_k)
+            members = filed.where(F.col("grp") == g)
+            sub_bc = spark.sparkContext.broadcast(_kmeans_centres(members, sub_k, seed + 1))
+            sub = members.select("path", "u", F.explode(_nearest_centres_udf(sub_bc, sub_probes)("u")).alias("s"))
+            parts.append(sub.select("path", "u", (F.lit((g + 1) * SUB_KEY) + F.col("s").cast("long")).alias("grp")))
+        cold = filed.where(~F.col("grp").isin(list(hot)))
+        for part in parts:
+            cold = cold.unionByName(part)
+        filed = cold
+    # Sizes again (one row per cluster or sub-cluster, a bounded number).
+    counts = filed.groupBy("grp").agg(F.count(F.lit(1)).alias("m"))
+    sized = filed.join(F.broadcast(counts), "grp").select(
         "path",
         "u",
         "grp",

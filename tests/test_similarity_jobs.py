@@ -56,3 +56,18 @@ def test_near_duplicates(spark, sf):
         rel=1e-9,
         abs_=1e-9,
     )
+
+
+def test_approx_recall_with_split_clusters(spark, sf, exact):
+    from lensfold.jobs.features import clean_features
+
+    units = nn.unit_vectors(clean_features(spark, sf))
+    got = nn.approx_nearest_neighbours(units, 5, clusters=2, max_cluster_rows=20).toPandas()
+    truth = exact.groupby("path")["neighbour"].apply(set)
+    found = got.groupby("path")["neighbour"].apply(set)
+    recall = np.mean([len(truth[p] & found.get(p, set())) / len(truth[p]) for p in truth.index])
+    assert recall >= 0.9
+    sims = {(a, b): s for a, b, s in zip(exact["path"], exact["neighbour"], exact["similarity"])}
+    for a, b, s in zip(got["path"], got["neighbour"], got["similarity"]):
+        if (a, b) in sims:
+            assert abs(sims[(a, b)] - s) < 1e-9
