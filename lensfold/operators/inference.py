@@ -79,9 +79,27 @@ class PooledLinearNetwork:
         return cells.reshape(n, g * g * c)
 
     def predict(self, batch: np.ndarray) -> np.ndarray:
-        """Outputs for a batch.  Each row is summed in a fixed order, so a
-        row's result never depends on the batch it was predicted in."""
-        x = self.pool(batch)
+        """Outputs for a batch of scaled tensors.  Each row is summed in a
+        fixed order, so a row's result never depends on its batch."""
+        return self._linear(self.pool(batch))
+
+    def predict_pixels(self, batch: np.ndarray) -> np.ndarray:
+        """Outputs for a batch of unscaled ``NHWC`` uint8 images.
+
+        A cell mean of ``v / scale + offset`` is ``mean(v) / scale +
+        offset``, so the cells are summed as integers (exactly) and scaled
+        once, instead of scaling every pixel first.
+        """
+        n, h, w, c = batch.shape
+        g = self.grid
+        rows = batch.reshape(n, g, h // g, w, c).sum(axis=2, dtype=np.int64)
+        cells = rows.reshape(n, g, g, w // g, c).sum(axis=3)
+        means = cells / float((h // g) * (w // g)) / self.scale + self.offset
+        if self.layout == "NCHW":
+            return self._linear(means.transpose(0, 3, 1, 2).reshape(n, c * g * g))
+        return self._linear(means.reshape(n, g * g * c))
+
+    def _linear(self, x: np.ndarray) -> np.ndarray:
         out = np.empty((x.shape[0], self.output_width))
         for i in range(x.shape[0]):
             out[i] = (self.weights * x[i]).sum(axis=1)
@@ -200,11 +218,14 @@ def embed_images(
             feats = [None] * len(series)
             errors = [None] * len(series)
             tensors, where = [], []
+            # Models that take raw pixels skip the per-pixel scaling step.
+            raw = hasattr(net, "predict_pixels") and layout == "NHWC" and (scale, offset) == (net.scale, net.offset)
 
             def flush():
                 if not tensors:
                     return
-                y = net.predict(np.stack(tensors)).reshape(len(tensors), -1)
+                batch = np.stack(tensors)
+                y = (net.predict_pixels(batch) if raw else net.predict(batch)).reshape(len(tensors), -1)
                 for j, i in enumerate(where):
                     feats[i] = y[j].astype(np.float32)
                 tensors.clear()
@@ -216,8 +237,12 @@ def embed_images(
                 except DecodeError as exc:
                     errors[i] = str(exc)
                     continue
-                t = normalize(resize_rgb(px, height, width), scale, offset)
-                tensors.append(t.transpose(2, 0, 1) if layout == "NCHW" else t)
+                resized = resize_rgb(px, height, width)
+                if raw:
+                    tensors.append(resized)
+                else:
+                    t = normalize(resized, scale, offset)
+                    tensors.append(t.transpose(2, 0, 1) if layout == "NCHW" else t)
                 where.append(i)
                 if len(tensors) >= batch_size:
                     flush()

@@ -136,3 +136,16 @@ def test_decoder_edge_cases():
         decode_image(b"plain text saved with an image name")
     gray16 = _png([bytes([0x12, 0x34, 0xAB, 0xCD])], 2, 1, ctype=0, depth=16)
     assert decode_png(gray16).tolist() == [[[0x12] * 3, [0xAB] * 3]]
+
+
+def test_pixel_path_equals_scaled_path(spark, sf, sample_images):
+    from lensfold.functions.images import normalize
+    from lensfold.operators.inference import load_network
+
+    for model_id, size in [(1, 224), (2, 32), (3, 8)]:
+        net = load_network(spark, f"{sf}/models.parquet", model_id)
+        batch = np.stack([resize_rgb(px, size, size) for _, px in sample_images[:9]])
+        scaled = np.stack([normalize(b, net.scale, net.offset) for b in batch])
+        if net.layout == "NCHW":
+            scaled = scaled.transpose(0, 3, 1, 2)
+        np.testing.assert_allclose(net.predict_pixels(batch), net.predict(scaled), rtol=1e-5, atol=1e-6)
