@@ -189,7 +189,7 @@ def _kmeans_centres(rows: DataFrame, k: int, seed: int) -> np.ndarray:
     return np.stack(model.clusterCenters())
 
 
-def approx_nearest_neighbours(
+def _approx_core(
     units: DataFrame,
     k: int = 5,
     clusters: int | None = None,
@@ -247,3 +247,62 @@ def approx_nearest_neighbours(
     blocked = sized.withColumn("blk", F.pmod(F.xxhash64("path"), F.col("nblk")).cast("int"))
     pairs = _block_pairs(blocked, k, None).dropDuplicates(["path", "neighbour"])
     return _top(pairs, k)
+
+
+def _smallest_paths(keyed: DataFrame, count: int, salts: int = 64) -> DataFrame:
+    """``(vk, path)``: the ``count`` smallest paths of every copy group.
+
+    Two rounds of ranking: first within (group, salt) slices, then among the
+    survivors, so a group holding a large share of the rows is never sorted
+    in one task.
+    """
+    salted = keyed.select("vk", "path", F.pmod(F.xxhash64("path"), F.lit(salts)).alias("salt"))
+    first = Window.partitionBy("vk", "salt").orderBy("path")
+    few = salted.withColumn("r", F.row_number().over(first)).where(F.col("r") <= count).drop("r", "salt")
+    second = Window.partitionBy("vk").orderBy("path")
+    return few.withColumn("r", F.row_number().over(second)).where(F.col("r") <= count).drop("r")
+
+
+def approx_nearest_neighbours(
+    units: DataFrame,
+    k: int = 5,
+    clusters: int | None = None,
+    probes: int = 3,
+    block_rows: int = 2048,
+    max_cluster_rows: int | None = None,
+    sub_probes: int = 2,
+    seed: int = 7,
+) -> DataFrame:
+    """Approximate ``k`` most similar rows through a k-means inverted file.
+
+    Identical vectors are collapsed first: the index is searched with one
+    representative per distinct vector, so a group of copies, however
+    large, costs one row.  Each row's answer is then assembled from its own
+    copies (similarity 1) and the copies of the representatives found, ties
+    broken by path; only the ``k + 1`` smallest paths of each copy group are
+    ever needed.  See :func:`_approx_core` for the index itself.
+    """
+    # 96-bit key of the vector's exact values: two independent hashes.
+    keyed = stable(units.withColumn("vk", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b"))))
+    reps = keyed.groupBy("vk").agg(F.min("path").alias("path"), F.first("u").alias("u"))
+    found = _approx_core(
+        stable(reps.select("path", "u")), k, clusters, probes, block_rows, max_cluster_rows, sub_probes, seed
+    )
+    rep_key = reps.select(F.col("path").alias("rep"), "vk")
+    smallest = _smallest_paths(keyed, k + 1)
+    # Representative neighbours, keyed by the query's and the neighbour's copy groups.
+    linked = (
+        found.select(F.col("path").alias("rep"), F.col("neighbour").alias("nrep"), "similarity")
+        .join(rep_key, "rep")
+        .join(rep_key.select(F.col("rep").alias("nrep"), F.col("vk").alias("nvk")), "nrep")
+        .select("vk", "nvk", "similarity")
+    )
+    others = linked.join(smallest.select(F.col("vk").alias("nvk"), F.col("path").alias("neighbour")), "nvk").select(
+        "vk", "neighbour", "similarity"
+    )
+    copies = smallest.select("vk", F.col("path").alias("neighbour"), F.lit(1.0).alias("similarity"))
+    # Copies have similarity 1; any other neighbour has its representative's
+    # exact cosine, since the vectors are identical.
+    rows = keyed.select("path", "vk")
+    candidates = rows.join(others.unionByName(copies), "vk").where(F.col("path") != F.col("neighbour"))
+    return _top(candidates.select("path", "neighbour", "similarity"), k)

@@ -71,3 +71,27 @@ def test_approx_recall_with_split_clusters(spark, sf, exact):
     for a, b, s in zip(got["path"], got["neighbour"], got["similarity"]):
         if (a, b) in sims:
             assert abs(sims[(a, b)] - s) < 1e-9
+
+
+def test_approx_with_a_large_copy_group(spark):
+    """Made-up unit vectors: 300 copies of one vector plus 60 distinct ones.
+    Each copy's neighbours are the five smallest other copies."""
+    rng = np.random.default_rng(5)
+    base = rng.random(16)
+    rows = [(f"c{i:04d}", [float(v) for v in base]) for i in range(300)]
+    rows += [(f"d{i:03d}", [float(v) for v in rng.random(16)]) for i in range(60)]
+    df = spark.createDataFrame(rows, "path string, features array<double>")
+    got = nn.approx_nearest_neighbours(nn.unit_vectors(df), 5, clusters=4).toPandas()
+    assert (got.groupby("path").size() == 5).all() and got["path"].nunique() == 360
+    c7 = got[got["path"] == "c0007"].sort_values("rank")
+    assert list(c7["neighbour"]) == ["c0000", "c0001", "c0002", "c0003", "c0004"]
+    assert np.allclose(c7["similarity"], 1.0)
+    x = np.stack([np.asarray(f) / np.linalg.norm(f) for _, f in rows])
+    names = [p for p, _ in rows]
+    sims = x @ x.T
+    truth = {}
+    for i, p in enumerate(names):
+        order = sorted((j for j in range(len(names)) if j != i), key=lambda j: (-round(sims[i, j], 12), names[j]))
+        truth[p] = {names[j] for j in order[:5]}
+    found = got.groupby("path")["neighbour"].apply(set)
+    assert np.mean([len(truth[p] & found[p]) / 5 for p in names]) >= 0.9
