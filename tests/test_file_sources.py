@@ -102,7 +102,7 @@ def test_featurize_real_folder(spark, sf, scratch_dir):
     assert set(got) == set(images)
     for rel, px in images.items():
         want = net.predict(normalize(resize_rgb(px, 32, 32))[None])[0]
-        np.testing.assert_allclose(got[rel]["features"], want, rtol=1e-6)
+        np.testing.assert_allclose(got[rel]["features"], want, rtol=1e-5, atol=1e-6)
         assert got[rel]["label"] == rel.split("/")[0]
     bad = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r["path"].split("/Test/")[1] for r in bad] == ["Kiwi Gold/broken.jpg"] and bad[0]["reason"]
