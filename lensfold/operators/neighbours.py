@@ -282,12 +282,14 @@ def approx_nearest_neighbours(
     broken by path; only the ``k + 1`` smallest paths of each copy group are
     ever needed.  See :func:`_approx_core` for the index itself.
     """
+    options = (k, clusters, probes, block_rows, max_cluster_rows, sub_probes, seed)
     # 96-bit key of the vector's exact values: two independent hashes.
-    keyed = stable(units.withColumn("vk", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b"))))
-    reps = keyed.groupBy("vk").agg(F.min("path").alias("path"), F.first("u").alias("u"))
-    found = _approx_core(
-        stable(reps.select("path", "u")), k, clusters, probes, block_rows, max_cluster_rows, sub_probes, seed
-    )
+    keyed = units.withColumn("vk", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b")))
+    reps = stable(keyed.groupBy("vk").agg(F.min("path").alias("path"), F.first("u").alias("u")))
+    if reps.count() == units.count():
+        # No copies: the representatives are the rows themselves.
+        return _approx_core(units, *options)
+    found = _approx_core(reps.select("path", "u"), *options)
     rep_key = reps.select(F.col("path").alias("rep"), "vk")
     smallest = _smallest_paths(keyed, k + 1)
     # Representative neighbours, keyed by the query's and the neighbour's copy groups.
