@@ -156,8 +156,9 @@ def _hash_blocks(units: DataFrame, block_rows: int) -> DataFrame:
 
 def nearest_neighbours(units: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """Exact ``k`` most similar other rows per row: ``(path, rank, neighbour,
-    similarity)``, ties broken by neighbour path."""
-    return _top(_block_pairs(_hash_blocks(units, block_rows), k, None), k)
+    similarity)``, ties broken by neighbour path.  Identical vectors are
+    searched once (:func:`_collapsed`)."""
+    return _collapsed(units, k, lambda rows: _top(_block_pairs(_hash_blocks(rows, block_rows), k, None), k))
 
 
 def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) -> DataFrame:
@@ -263,36 +264,25 @@ def _smallest_paths(keyed: DataFrame, count: int, salts: int = 64) -> DataFrame:
     return few.withColumn("r", F.row_number().over(second)).where(F.col("r") <= count).drop("r")
 
 
-def approx_nearest_neighbours(
-    units: DataFrame,
-    k: int = 5,
-    clusters: int | None = None,
-    probes: int = 3,
-    block_rows: int = 2048,
-    max_cluster_rows: int | None = None,
-    sub_probes: int = 2,
-    seed: int = 7,
-) -> DataFrame:
-    """Approximate ``k`` most similar rows through a k-means inverted file.
+def _collapsed(units: DataFrame, k: int, search) -> DataFrame:
+    """Run ``search(rows)`` on one representative per distinct vector and
+    expand the answer to every row.
 
-    Identical vectors are collapsed first: the index is searched with one
-    representative per distinct vector, so a group of copies, however
-    large, costs one row.  Each row's answer is then assembled from its own
-    copies (similarity 1) and the copies of the representatives found, ties
-    broken by path; only the ``k + 1`` smallest paths of each copy group are
-    ever needed.  See :func:`_approx_core` for the index itself.
+    A row's answer is assembled from its own copies (similarity 1) and the
+    copies of the representatives found, ties broken by path; only the
+    ``k + 1`` smallest paths of each copy group are ever needed.  When the
+    search is exact, so is the result: a group left out has its smallest
+    path ranked after ``k`` candidates already present.
     """
-    options = (k, clusters, probes, block_rows, max_cluster_rows, sub_probes, seed)
     # 96-bit key of the vector's exact values: two independent hashes.
     keyed = units.withColumn("vk", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b")))
     reps = stable(keyed.groupBy("vk").agg(F.min("path").alias("path"), F.first("u").alias("u")))
     if reps.count() == units.count():
         # No copies: the representatives are the rows themselves.
-        return _approx_core(units, *options)
-    found = _approx_core(reps.select("path", "u"), *options)
+        return search(units)
+    found = search(reps.select("path", "u"))
     rep_key = reps.select(F.col("path").alias("rep"), "vk")
     smallest = _smallest_paths(keyed, k + 1)
-    # Representative neighbours, keyed by the query's and the neighbour's copy groups.
     linked = (
         found.select(F.col("path").alias("rep"), F.col("neighbour").alias("nrep"), "similarity")
         .join(rep_key, "rep")
@@ -308,3 +298,23 @@ def approx_nearest_neighbours(
     rows = keyed.select("path", "vk")
     candidates = rows.join(others.unionByName(copies), "vk").where(F.col("path") != F.col("neighbour"))
     return _top(candidates.select("path", "neighbour", "similarity"), k)
+
+
+def approx_nearest_neighbours(
+    units: DataFrame,
+    k: int = 5,
+    clusters: int | None = None,
+    probes: int = 3,
+    block_rows: int = 2048,
+    max_cluster_rows: int | None = None,
+    sub_probes: int = 2,
+    seed: int = 7,
+) -> DataFrame:
+    """Approximate ``k`` most similar rows through a k-means inverted file.
+
+    Identical vectors are collapsed first (:func:`_collapsed`), so a group
+    of copies, however large, is one row in the index.  See
+    :func:`_approx_core` for the index itself.
+    """
+    options = (k, clusters, probes, block_rows, max_cluster_rows, sub_probes, seed)
+    return _collapsed(units, k, lambda rows: _approx_core(rows, *options))
