@@ -15,18 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensfold.session import job_folder
-from lensfold.llm.tables import saved
+from lensfold.llm.tables import ASCII_SPACES, saved
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def sha256(body: Column) -> Column:
-    return F.sha2(body, 256)
+    # Never null, so joins need no filter that would compute it a second time.
+    return F.coalesce(F.sha2(body, 256), F.lit(""))
 
 
 def without_spaces(text: Column) -> Column:
     """``text`` without ASCII white space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
+    body = F.coalesce(text, F.lit(""))
+    for space in ASCII_SPACES:
+        body = F.replace(body, F.lit(space), F.lit(""))
+    return body
 
 
 def _preference() -> Column:

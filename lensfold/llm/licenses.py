@@ -35,7 +35,12 @@ def canonical(text: Column) -> Column:
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(plain, " +", " "))
+    return F.trim(plain)
+
+
+def _digest(text: Column) -> Column:
+    # Never null, so the join needs no filter that would compute it a second time.
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit("")).alias("license_digest")
 
 
 def match_licenses(texts: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
@@ -46,10 +51,9 @@ def match_licenses(texts: DataFrame, known: DataFrame, text_col: str = "text") -
     null and empty ones included, match nothing.  Repeated rows are all returned; a
     column ``license_id`` of ``texts`` is replaced.
     """
-    digest = F.unhex(F.sha2(canonical(F.col("text")), 256)).alias("license_digest")
-    digests = known.where(canonical(F.col("text")) != "").select("license_id", digest).distinct()
+    digests = known.where(canonical(F.col("text")) != "").select("license_id", _digest(F.col("text"))).distinct()
     rest = [c for c in texts.columns if c != "license_id"]
-    marked = texts.select(F.struct(*rest).alias("row"), F.unhex(F.sha2(canonical(F.col(text_col)), 256)).alias("license_digest"))
+    marked = texts.select(F.struct(*rest).alias("row"), _digest(F.col(text_col)))
     joined = marked.join(broadcast_if_small(digests, MAX_BROADCAST_LICENSES), "license_digest")
     return joined.select(*[F.col("row")[c].alias(c) for c in rest], "license_id")
 

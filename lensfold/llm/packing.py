@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,15 +26,15 @@ from lensfold.session import stable
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-#: Words whose ids a task remembers before it starts afresh (about 100 MB).
-MAX_KNOWN_WORDS = 400_000
+#: Words whose ids a Python worker remembers before it starts afresh (about 200 MB).
+MAX_KNOWN_WORDS = 800_000
 
 
-class WordEncoder:
+class Encoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that never join characters across white space, a text's ids
-    are those of its words in order, so each distinct word is tokenised once.
+    With a tokenizer that treats white space as a border, a text's ids are those of
+    its words in order, so each distinct word is tokenised only once.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -41,19 +42,57 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.by_word = self._ids("a b") == self._ids("a") + self._ids("b")
+        self.ignores_case = self._ids("A") == self._ids("a")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
-        words = text.encode().split()  # at ASCII white space only
-        new = list(set(words).difference(self.known))
-        if new:
+        if not self.by_word:
+            return self._ids(text)
+        octets = text.encode()
+        if self.ignores_case and b"<|" not in octets:  # names of special tokens keep their case
+            octets = octets.lower()
+        words = octets.split()  # at ASCII white space only
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = {word for word, found in zip(words, ids) if found is None}
             if len(self.known) > MAX_KNOWN_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            for word, found in zip(new, encoded):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+                new = set(words)
+            self._learn(new)
+            ids = [self.known[word] if found is None else found for word, found in zip(words, ids)]
+        return b"".join(ids)
+
+    def _learn(self, new: set[bytes]) -> None:
+        # Punctuation after a plain word is a token run of its own.
+        parts = {word: (stem, word[len(stem) :]) for word in new if (stem := word.rstrip(b".,;:!?")) != word and stem.decode().isalnum()}
+        missing = [word for word in new.difference(parts).union(*parts.values()) if word not in self.known]
+        plain, others = [], []
+        for word in missing:
+            (plain if word.decode().isalpha() else others).append(word)
+        joint = self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids
+        ends = (np.flatnonzero(self.ends_word[np.array(joint, int)]) + 1).tolist()
+        if len(ends) == len(plain):  # one word each, so they can be told apart in the joint result
+            ids, at = np.array(joint, "<u4").tobytes(), [0, *(end * 4 for end in ends)]
+            self.known.update((word, ids[i:j]) for word, i, j in zip(plain, at, at[1:]))
+        else:
+            others = missing
+        for word, found in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, mark) in parts.items():
+            self.known[word] = self.known[stem] + self.known[mark]
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its known words from task to task."""
+    return Encoder(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -65,11 +104,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encode = encoder(tokenizer_file).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
-                ids = encoder.encode(text) + end
+                ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
