@@ -50,6 +50,9 @@ def watch_documents(
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Otherwise each of the many small state stores reserves megabytes of disk.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = session.read.parquet(path).schema
     # A pattern that matches only this name lets Spark stream a single file as well as a folder.
     arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
