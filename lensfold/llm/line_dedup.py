@@ -33,7 +33,9 @@ def drop_repeated_lines(
     hashed = saved(keyed.select("id", "text_hash", "place", F.unhex(F.md5("key")).alias("key_hash")), "line-hashes")
 
     holders = hashed.groupBy("key_hash", "id").agg(F.lit(1).alias("one"))
-    repeated = holders.groupBy("key_hash").agg(F.count("*").alias("n_docs"), F.min("id").alias("keeper")).where(F.col("n_docs") >= min_docs)
+    repeated = holders.groupBy("key_hash").agg(F.count("*").alias("n_docs"), F.min("id").alias("keeper"))
+    # Saved, so that the join below has shuffles of its own and Spark can split those of a very common line.
+    repeated = saved(repeated.where(F.col("n_docs") >= min_docs), "repeated-lines")
     losing = hashed.join(repeated, "key_hash").where(~F.col("id").eqNullSafe(F.col("keeper")))
     losing = saved(losing.groupBy("id", "text_hash").agg(F.collect_set("place").alias("dropped")), "dropped-lines")
 
