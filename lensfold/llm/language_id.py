@@ -102,9 +102,10 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     for own, row in zip(seen, rows):
         own[row["buckets"]] += row["counts"]
     share = seen / seen.sum(axis=1, keepdims=True)
-    code = codewords(len(rows))
     if len(rows) < 2:
-        return LanguageModel([row["lang"] for row in rows], code, np.zeros((BUCKETS, 0), np.float32), code.astype(float))
+        nothing = np.zeros((len(rows), 0))
+        return LanguageModel([row["lang"] for row in rows], nothing, np.zeros((BUCKETS, 0)), nothing)
+    code = codewords(len(rows))
     inside, outside = (code > 0).astype(float), (code < 0).astype(float)
     weights = np.log(share.T @ (inside / inside.sum(axis=0))) - np.log(share.T @ (outside / outside.sum(axis=0)))
     margin = np.maximum(share @ weights * code, 1e-9)  # what a text of each language gets on average

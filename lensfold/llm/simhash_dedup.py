@@ -115,7 +115,7 @@ def near_fingerprints(distinct: DataFrame, radius: int = 2, bucket_size: int = B
     spark = distinct.sparkSession
     links = None
     level = [(0, 0)]  # the number of each table and the bits that it compares
-    rows = distinct.select("fingerprint", F.lit(0).alias("table"))
+    rows = stable(distinct.select("fingerprint", F.lit(0).alias("table")))
     while True:
         finer = []
         for parent, fixed in level:
