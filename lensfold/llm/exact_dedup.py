@@ -104,10 +104,11 @@ def exact_duplicates(
     docs = spark.read.parquet(path).select(F.col("doc_id").cast("long"), "text")
     if docs.isEmpty():
         return spark.createDataFrame([], "doc_id long, keep_id long, group_size long, kept boolean, digest string")
-    groups = watch_documents(spark, path, work, digest)
+    # Saved, so that the join has shuffles of its own and Spark can split those of a large group.
+    groups = saved(watch_documents(spark, path, work, digest).drop("location"), "digest-state")
     body = without_spaces(F.col("text"))
     members = saved(
-        docs.select("doc_id", digest(body).alias("digest")).join(groups.drop("location"), "digest"), "digest-groups"
+        docs.select("doc_id", digest(body).alias("digest")).join(groups, "digest"), "digest-groups"
     )
     # Full bytes of every hit.  Grouping combines copies before the shuffle, however many there are.
     hits = members.where("group_size > 1").select(F.col("doc_id").alias("hit"))
