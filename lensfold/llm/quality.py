@@ -154,5 +154,6 @@ def rate_quality(docs: DataFrame, trusted_ids: DataFrame, low: float = 0.001, hi
     overall = rated.where("trusted").agg(bounds).first()["bounds"] or [0.0, float("inf")]
     limits = F.coalesce("bounds", F.array(*map(F.lit, overall)))
     kept = F.col("perplexity").between(limits[0], limits[1])
+    by_language = broadcast_if_small(by_language, MAX_BROADCAST_IDS)
     joined = rated.join(by_language, F.col("lang") == F.col("language"), "left")
     return joined.select("doc_id", "lang", "trusted", "perplexity", F.coalesce(kept, F.lit(False)).alias("kept"))
