@@ -121,6 +121,8 @@ def decode_png(data: bytes) -> np.ndarray:
     width, height, depth, ctype, _comp, _filt, interlace = header
     if width == 0 or height == 0 or ctype not in PNG_CHANNELS:
         raise DecodeError("invalid PNG header")
+    if depth not in ((8, 16) if colour in (2, 4, 6) else (1, 2, 4, 8, 16)):
+        raise DecodeError("invalid PNG bit depth")
     if interlace:
         raise DecodeError("interlaced PNG is not supported")
     channels = PNG_CHANNELS[ctype]
@@ -165,7 +167,10 @@ def decode_image(data: bytes) -> np.ndarray:
         raise DecodeError("empty content")
     data = bytes(data)
     if data.startswith(PNG_SIGNATURE) and _PIL is None:
-        return decode_png(data)
+        try:
+            return decode_png(data)
+        except (ArithmeticError, LookupError, ValueError, struct.error) as exc:
+            raise DecodeError(f"malformed PNG: {exc}") from None
     if _PIL is not None and (data.startswith(PNG_SIGNATURE) or data.startswith(JPEG_SIGNATURE)):
         import io
 

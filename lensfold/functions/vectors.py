@@ -81,11 +81,15 @@ def widen_array(
     """One double column per element (``col0`` ...), keeping ``keep`` columns.
 
     The width is a parameter, not read from a row, so every row is spread the
-    same way; a shorter array gives nulls, a longer one is an error upstream.
+    same way; a shorter array gives nulls, and a longer one stops the job.
     """
     keep = [c for c in df.columns if c != column] if keep is None else list(keep)
     arr = as_doubles(column)
-    return df.select(*keep, *[F.try_element_at(arr, F.lit(i + 1)).alias(f"{prefix}{i}") for i in range(width)])
+    columns = [F.try_element_at(arr, F.lit(i + 1)) for i in range(width)]
+    # One column checks the length, which keeps the plan of the others small.
+    too_long = F.raise_error(F.lit(f"{column} holds more than {width} values")).cast("double")
+    columns[:1] = [F.when(F.size(column) > width, too_long).otherwise(first) for first in columns[:1]]
+    return df.select(*keep, *[c.alias(f"{prefix}{i}") for i, c in enumerate(columns)])
 
 
 def assemble_features(

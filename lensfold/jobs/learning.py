@@ -13,8 +13,6 @@ from lensfold.session import job_folder, stable
 
 # Smallest number of clean rows a class needs to be learned.
 MIN_CLASS_ROWS = 20
-# Most clusters chosen by default (one per stored class, up to this many).
-MAX_DEFAULT_CLUSTERS = 1024
 SCORES = 200
 
 
@@ -32,7 +30,7 @@ def kmeans_clusters(spark: SparkSession, folder: str, k: int | None = None) -> D
     scored = scored_features(spark, folder)
     if k is None:
         classes = scored.where(F.col("label").isNotNull()).select("label").distinct().count()
-        k = min(MAX_DEFAULT_CLUSTERS, max(2, classes))
+        k = max(2, classes)
     return cluster(scored, "scores", k).select("path", "label", "cluster", "distance")
 
 

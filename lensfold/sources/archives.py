@@ -33,7 +33,7 @@ MEMBER_BATCH = 64
 def _open(content):
     try:
         return zipfile.ZipFile(io.BytesIO(bytes(content))), None
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError) as exc:
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, NotImplementedError, OSError, ValueError, EOFError) as exc:
         return None, f"not a readable ZIP archive: {exc}"
 
 

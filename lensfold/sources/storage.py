@@ -63,7 +63,9 @@ def read_parquet_indexed(path: str, index_col: str = "path"):
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write a flat table as delimited text with a header and no index."""
-    df.write.mode(mode).option("header", str(header).lower()).csv(path)
+    writer = df.write.mode(mode).option("header", str(header).lower())
+    # Spark's writer trims strings unless told otherwise.
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def read_csv(
