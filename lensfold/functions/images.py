@@ -121,7 +121,7 @@ def decode_png(data: bytes) -> np.ndarray:
     width, height, depth, ctype, _comp, _filt, interlace = header
     if width == 0 or height == 0 or ctype not in PNG_CHANNELS:
         raise DecodeError("invalid PNG header")
-    if depth not in ((8, 16) if colour in (2, 4, 6) else (1, 2, 4, 8, 16)):
+    if depth not in ((8, 16) if ctype in (2, 4, 6) else (1, 2, 4, 8, 16)):
         raise DecodeError("invalid PNG bit depth")
     if interlace:
         raise DecodeError("interlaced PNG is not supported")
