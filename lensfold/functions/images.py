@@ -1,11 +1,10 @@
 """Pixel functions: decoding, bicubic resizing and scaling of images.
 
 These are the per-image helpers that Arrow-batched pandas UDFs run on the
-executors.  Pillow is used for decoding when it is installed; without it,
-PNG files (every colour type, 1- to 16-bit, not interlaced) are decoded with
-``zlib`` and NumPy, and other formats are reported as undecodable with a
-reason.  Decoded images are always 8-bit RGB: gray is repeated to three
-channels and alpha is dropped.
+executors.  PNG files are decoded with ``zlib`` and NumPy, JPEG contents with
+Pillow (folders of JPEG files need no Pillow, see ``lensfold.sources.images``).
+Decoded images are always 8-bit RGB: gray is repeated to three channels and
+alpha is dropped.
 
 Resizing is separable cubic convolution (Keys, 1981) with ``a = -0.5`` and
 half-pixel centres: the kernel is widened by the shrink factor when
@@ -16,6 +15,8 @@ first, and each pass is rounded and clipped to 0-255.
 from __future__ import annotations
 
 import functools
+import io
+import re
 import struct
 import zlib
 
@@ -42,53 +43,64 @@ except ImportError:
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 JPEG_SIGNATURE = b"\xff\xd8\xff"
 
-# Channels per pixel for each PNG colour type.
+# Channels per pixel and allowed bit depths for each PNG colour type.
 PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+PNG_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# The seven passes of an interlaced PNG: first column and row, column and row step.
+PNG_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+# A JPEG marker other than a stuffed byte or a restart marker inside image data.
+JPEG_MARKER = re.compile(rb"\xff+([^\x00\xff\xd0-\xd7])")
 
 
 class DecodeError(ValueError):
     """Raised when bytes are not a complete image."""
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    kinds, data = rows[:, 0], rows[:, 1:].astype(np.int32)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        line, kind = data[y], kinds[y]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            # Each byte adds the reconstructed byte one pixel to its left: a
-            # running sum per byte position within the pixel, modulo 256.
-            full = (stride // bpp) * bpp
-            cur = line.copy()
-            cur[:full] = np.cumsum(line[:full].reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
-            for x in range(full, stride):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 3:
-            cur = line.copy()
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (cur[x] + ((left + prev[x]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line.copy()
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                c = prev[x - bpp] if x >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        else:
-            raise DecodeError(f"unknown PNG filter type {kind}")
-        out[y] = cur
-        prev = cur
-    return out
+class MissingDecoder(RuntimeError):
+    """Raised when no decoder for a sound image is installed."""
+
+
+def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo the row filters of one PNG image: ``rows`` start with their filter
+    type, ``bpp`` is the number of bytes per pixel.
+
+    A pixel needs its left, upper and upper left neighbours, so all pixels on a
+    diagonal from lower left to upper right are restored together.
+    """
+    kinds, data = rows[:, 0], rows[:, 1:]
+    if kinds.max() > 4:
+        raise DecodeError(f"unknown PNG filter type {kinds.max()}")
+    if not kinds.any():
+        return data
+    height, width = data.shape[0], data.shape[1] // bpp
+    coded = data.reshape(height, width, bpp).astype(np.int16)
+    done = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = done[y + 1, x], done[y, x + 1], done[y, x]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where(
+            (to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner)
+        )
+        predicted = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
+        done[y + 1, x + 1] = (coded[y, x] + predicted) & 0xFF
+    return done[1:, 1:].reshape(data.shape).astype(np.uint8)
+
+
+def _samples(raw: bytes, start: int, height: int, width: int, channels: int, depth: int):
+    """The samples of one stored image and where the next one starts."""
+    stride = (width * channels * depth + 7) // 8
+    end = start + height * (stride + 1)
+    if len(raw) < end:
+        raise DecodeError("truncated PNG data")
+    stored = np.frombuffer(raw[start:end], dtype=np.uint8).reshape(height, stride + 1)
+    rows = _unfilter(stored, max(1, channels * depth // 8))
+    if depth >= 8:
+        # Of 16-bit samples, the high byte counts.
+        return rows[:, :: depth // 8].reshape(height, width, channels), end
+    bits = np.unpackbits(rows, axis=1)[:, : width * depth].reshape(height, width, depth)
+    return (bits @ (1 << np.arange(depth - 1, -1, -1)))[:, :, None].astype(np.uint8), end
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -119,12 +131,10 @@ def decode_png(data: bytes) -> np.ndarray:
     if not ended:
         raise DecodeError("truncated PNG: no end chunk")
     width, height, depth, ctype, _comp, _filt, interlace = header
-    if width == 0 or height == 0 or ctype not in PNG_CHANNELS:
+    if width == 0 or height == 0 or ctype not in PNG_DEPTHS or interlace > 1:
         raise DecodeError("invalid PNG header")
-    if depth not in ((8, 16) if ctype in (2, 4, 6) else (1, 2, 4, 8, 16)):
+    if depth not in PNG_DEPTHS[ctype]:
         raise DecodeError("invalid PNG bit depth")
-    if interlace:
-        raise DecodeError("interlaced PNG is not supported")
     channels = PNG_CHANNELS[ctype]
     stream = zlib.decompressobj()
     try:
@@ -133,56 +143,74 @@ def decode_png(data: bytes) -> np.ndarray:
         raise DecodeError(f"corrupt PNG data: {exc}") from None
     if not stream.eof:
         raise DecodeError("truncated PNG data")
-    bits = channels * depth
-    stride = (width * bits + 7) // 8
-    if len(raw) < height * (stride + 1):
-        raise DecodeError("truncated PNG data")
-    rows = _unfilter(np.frombuffer(raw[: height * (stride + 1)], dtype=np.uint8), height, stride, max(1, bits // 8))
-    if depth == 16:
-        samples = (rows[:, 0::2]).reshape(height, width, channels)
-    elif depth == 8:
-        samples = rows.reshape(height, width, channels)
+    if interlace:
+        # A huge size in the header must not reserve memory that the data does not fill.
+        if len(raw) * 8 < width * height * channels * depth:
+            raise DecodeError("truncated PNG data")
+        samples, start = np.empty((height, width, channels), dtype=np.uint8), 0
+        for x, y, step_x, step_y in PNG_PASSES:
+            part = samples[y::step_y, x::step_x]
+            if part.size:
+                part[:], start = _samples(raw, start, part.shape[0], part.shape[1], channels, depth)
     else:
-        unpacked = np.unpackbits(rows.astype(np.uint8), axis=1)[:, : width * depth]
-        vals = unpacked.reshape(height, width, depth) @ (1 << np.arange(depth - 1, -1, -1))
-        samples = vals.reshape(height, width, 1)
-        if ctype == 0:
-            samples = samples * (255 // ((1 << depth) - 1))
+        samples, _ = _samples(raw, 0, height, width, channels, depth)
     if ctype == 3:
         if palette is None:
             raise DecodeError("palette PNG without palette")
-        idx = samples[:, :, 0]
-        if idx.max() >= len(palette):
+        if samples.max() >= len(palette):
             raise DecodeError("palette index out of range")
-        return palette[idx]
-    samples = samples.astype(np.uint8)
-    if channels in (1, 2):
+        return palette[samples[:, :, 0]]
+    if depth < 8:
+        samples = samples * np.uint8(255 // ((1 << depth) - 1))
+    if channels <= 2:
         return np.repeat(samples[:, :, :1], 3, axis=2)
     return np.ascontiguousarray(samples[:, :, :3])
 
 
+def jpeg_problem(data: bytes) -> str | None:
+    """Null when a JPEG holds image data and its end marker, else what is missing.
+
+    Decoders fill a file that was cut off with gray and report no error, so
+    the markers are followed from segment to segment.
+    """
+    pos, has_image = 2, False
+    while marker := JPEG_MARKER.search(data, pos):
+        kind, pos = marker[1][0], marker.end()
+        if kind == 0xD9:
+            return None if has_image else "JPEG without image data"
+        has_image |= kind == 0xDA
+        pos += int.from_bytes(data[pos : pos + 2], "big")
+    return "truncated JPEG: no end marker"
+
+
 def decode_image(data: bytes) -> np.ndarray:
-    """Decode PNG or JPEG bytes to ``(height, width, 3)`` uint8 RGB."""
+    """Decode PNG or JPEG bytes to ``(height, width, 3)`` uint8 RGB.
+
+    A complete JPEG without Pillow raises :class:`MissingDecoder`, which stops
+    the job: the file is sound, so it must not be reported as a bad one.
+    """
     if data is None or len(data) == 0:
         raise DecodeError("empty content")
     data = bytes(data)
-    if data.startswith(PNG_SIGNATURE) and _PIL is None:
+    if data.startswith(PNG_SIGNATURE):
         try:
             return decode_png(data)
         except (ArithmeticError, LookupError, ValueError, struct.error) as exc:
-            raise DecodeError(f"malformed PNG: {exc}") from None
-    if _PIL is not None and (data.startswith(PNG_SIGNATURE) or data.startswith(JPEG_SIGNATURE)):
-        import io
-
-        try:
-            with _PIL.open(io.BytesIO(data)) as im:
-                im.load()
-                return np.asarray(im.convert("RGB"), dtype=np.uint8)
-        except Exception as exc:
-            raise DecodeError(f"undecodable image: {exc}") from None
-    if data.startswith(JPEG_SIGNATURE):
-        raise DecodeError("JPEG decoding needs Pillow, which is not installed")
-    raise DecodeError("not a PNG or JPEG image")
+            raise exc if isinstance(exc, DecodeError) else DecodeError(f"malformed PNG: {exc}") from None
+    if not data.startswith(JPEG_SIGNATURE):
+        raise DecodeError("not a PNG or JPEG image")
+    if problem := jpeg_problem(data):
+        raise DecodeError(problem)
+    if _PIL is None:
+        raise MissingDecoder(
+            "JPEG contents of a table need Pillow on the executors; "
+            "for a folder of files use lensfold.plans.featurize.featurize_photos"
+        )
+    try:
+        with _PIL.open(io.BytesIO(data)) as im:
+            return np.asarray(im.convert("RGB"), dtype=np.uint8)
+    except Exception as exc:
+        raise DecodeError(f"undecodable image: {exc}") from None
 
 
 def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
@@ -196,19 +224,12 @@ def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
 
 @functools.lru_cache(maxsize=256)
 def cubic_weights(in_size: int, out_size: int) -> np.ndarray:
-    """``(out_size, in_size)`` matrix of one separable bicubic pass."""
-    scale = in_size / out_size
-    filterscale = max(scale, 1.0)
-    support = 2.0 * filterscale
-    weights = np.zeros((out_size, in_size))
-    for o in range(out_size):
-        center = (o + 0.5) * scale
-        lo = max(int(center - support + 0.5), 0)
-        hi = min(int(center + support + 0.5), in_size)
-        taps = _cubic((np.arange(lo, hi) - center + 0.5) / filterscale)
-        total = taps.sum()
-        weights[o, lo:hi] = taps / total if total != 0 else taps
-    return weights
+    """``(out_size, in_size)`` matrix of one separable bicubic pass: the kernel
+    at the distance of every input pixel's centre from every output pixel's."""
+    step = in_size / out_size
+    distance = (np.arange(in_size) + 0.5) - (np.arange(out_size)[:, None] + 0.5) * step
+    weights = _cubic(distance / max(step, 1.0))
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _round8(v: np.ndarray) -> np.ndarray:
@@ -298,6 +319,16 @@ def decode_status(content) -> Column:
     return _status_udf(content if isinstance(content, Column) else F.col(content))
 
 
+@F.pandas_udf(StringType())
+def _jpeg_status_udf(content: pd.Series) -> pd.Series:
+    return pd.Series([jpeg_problem(bytes(b)) for b in content], dtype=object)
+
+
+def jpeg_status(content) -> Column:
+    """Null for a complete JPEG, else what it lacks; nothing is decoded."""
+    return _jpeg_status_udf(content if isinstance(content, Column) else F.col(content))
+
+
 IMAGE_STATS_TYPE = StructType(
     [
         StructField("height", IntegerType()),

@@ -35,6 +35,14 @@ def parent_folder(path="path") -> Column:
     return F.when(F.instr(p, "/") > 0, F.regexp_extract(p, r"^(.*)/[^/]*$", 1))
 
 
+def place_below(root: str, path="path") -> Column:
+    """The part of a path below the folder ``root``, whichever way the scheme
+    of either is written (``file:/a``, ``file:///a`` or ``/a``)."""
+    folder = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    p = _col(path)
+    return F.substr(p, F.instr(p, folder) + F.lit(len(folder)))
+
+
 def is_hidden_name(name) -> Column:
     """Names starting with ``_`` or ``.``, which file scans skip."""
     n = _col(name)

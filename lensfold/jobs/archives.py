@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lensfold.jobs.files import LANDING_ROOT
 from lensfold.operators.inference import spread_for_inference
 from lensfold.session import job_folder, read_table
-from lensfold.sources.archives import archive_directory, archive_inventory as inventory, extract_members, unsafe_members
+from lensfold.sources.archives import archive_directory, archive_inventory as inventory, extract_members, unpack_into, unsafe_members
 from lensfold.sources.storage import write_parquet
 
-
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "image_archives")
 
@@ -47,6 +47,22 @@ def extract_archives(spark: SparkSession, folder: str) -> DataFrame:
     return unpack(zip_uploads(_archives(spark, folder)), work, dest=f"{work}/unpacked")
 
 
+def unpack_into_folder(spark: SparkSession, folder: str, root: str = LANDING_ROOT) -> DataFrame:
+    """The landing folder once all ZIP uploads are unpacked into it.
+
+    Archives that do not open and members with an empty, ``.`` or ``..`` name
+    segment are quarantined.
+    """
+    work = job_folder(spark, "unpack-into-folder")
+    archives = zip_uploads(_archives(spark, folder))
+    members = unpack(archives, f"{work}/unpack")
+    rejected = F.arrays_overlap(F.split("member", "/"), F.array(F.lit(""), F.lit("."), F.lit("..")))
+    write_parquet(
+        members.where(rejected).select("archive", "member", F.lit("unsafe member name").alias("reason")), f"{work}/rejected"
+    )
+    return unpack_into(read_table(spark, folder, "image_files"), archives, members.where(~rejected), root)
+
+
 def unsafe_archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """Member names that would escape the unpack folder or collide."""
     directory = archive_directory(_archives(spark, folder))

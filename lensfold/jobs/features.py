@@ -62,9 +62,20 @@ def dedupe_features(spark: SparkSession, folder: str) -> DataFrame:
 DEDUPE_FEATURES_SQL = CLEAN_FEATURES_SQL
 
 
-def validate_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Extractions unfit for fitting, with the first reason and copy count."""
-    return quarantine_features(features_table(spark, folder))
+def validate_features(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Extractions unfit for fitting, with the first reason and copy count.
+
+    They are stored as ``quarantine`` and the sound extractions, one copy each,
+    as ``valid``, both below ``target``.
+    """
+    target = target or job_folder(spark, "validated-features")
+    stored = features_table(spark, folder)
+    write_parquet(quarantine_features(stored), f"{target}/quarantine")
+    quarantine = read_parquet(spark, f"{target}/quarantine")
+    unfit = quarantine.where("reason != 'duplicate'")
+    sound = stored.join(unfit, ["path", "extracted_at"], "left_anti")
+    write_parquet(sound.dropDuplicates(["path", "extracted_at"]), f"{target}/valid")
+    return quarantine
 
 
 VALIDATE_FEATURES_SQL = """

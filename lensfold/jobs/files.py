@@ -15,8 +15,12 @@ from pyspark.sql.window import Window
 from lensfold.functions.images import decode_status
 from lensfold.functions.paths import file_name, is_hidden_name, parent_folder
 from lensfold.operators.tables import preview_rows, rebalance
-from lensfold.session import read_table, stable
+from lensfold.session import job_folder, read_table, stable
 from lensfold.sources.files import content_hash, image_files, inventory
+from lensfold.sources.storage import read_parquet, write_parquet
+
+# Where the photos live, as their listing spells it.
+LANDING_ROOT = "file:/mnt/landing/produce/Test"
 
 # Trial-run share of the project: 330 images out of 22,819.
 TRIAL_FRACTION = 330 / 22819
@@ -210,13 +214,15 @@ def approx_distinct_contents(spark: SparkSession, folder: str, rsd: float = 0.01
     )
 
 
-def validate_image_files(spark: SparkSession, folder: str, root: str = "file:/mnt/landing/produce/Test") -> DataFrame:
+def validate_image_files(spark: SparkSession, folder: str, root: str = LANDING_ROOT, target: str | None = None) -> DataFrame:
     """Files that cannot serve as labelled images, with the first failed check.
 
     Checks in order: ``empty``, ``hidden``, ``extension``, ``no_class``
     (directly in ``root``), ``undecodable``.  Only files passing the cheap
-    checks are decoded.
+    checks are decoded.  The failures are stored as ``quarantine`` and the paths
+    of the other files as ``valid``, both below ``target``.
     """
+    target = target or job_folder(spark, "validated-files")
     files = read_table(spark, folder, "image_files").select("path", "length", "content")
     name = file_name("path")
     cheap = (
@@ -229,9 +235,10 @@ def validate_image_files(spark: SparkSession, folder: str, root: str = "file:/mn
     decoded = checked.where(F.col("reason").isNull()).select(
         "path", F.when(decode_status(F.col("content")).isNotNull(), F.lit("undecodable")).alias("reason")
     )
-    return (
-        checked.where(F.col("reason").isNotNull())
-        .select("path", "reason")
-        .unionByName(decoded.where(F.col("reason").isNotNull()))
-    )
+    report = checked.where(F.col("reason").isNotNull()).select("path", "reason").unionByName(decoded)
+    write_parquet(report, f"{target}/checked")
+    report = read_parquet(spark, f"{target}/checked")
+    write_parquet(report.where(F.col("reason").isNull()).select("path"), f"{target}/valid")
+    write_parquet(report.where(F.col("reason").isNotNull()), f"{target}/quarantine")
+    return read_parquet(spark, f"{target}/quarantine")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensfold.functions.images import decode, decode_resized, image_stats, normalize_pixels as scale_pixels
-from lensfold.operators.inference import embed_images as embed, load_network, spread_for_inference
+from lensfold.operators.inference import embed_images as embed, load_layers, load_network, spread_for_inference
 from lensfold.plans.featurize import featurize_files, store_features
 from lensfold.session import job_folder, read_table
 from lensfold.sources.files import image_files
@@ -99,6 +99,14 @@ def embed_images(spark: SparkSession, folder: str, model_id: int = COMPACT_MODEL
     return e.where(F.col("e.error").isNull()).select("path", F.col("e.features").alias("embedding"))
 
 
+def embed_inner_layer(spark: SparkSession, folder: str, layer: str | None = None) -> DataFrame:
+    """Transfer learning: the output of an inner layer, by default the one below
+    the classifier, for every decodable image file."""
+    net = load_layers(spark, models_path(folder), COMPACT_MODEL, f"{folder.rstrip('/')}/network_layers.parquet", layer)
+    embedded = featurize_files(_images(spark, folder), net)
+    return embedded.where(F.col("error").isNull()).select("path", "label", "features")
+
+
 def featurize_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The landing folder to a stored ``(path, label, features)`` table from
     the backbone network; undecodable files are quarantined with a reason."""

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensfold.functions.vectors import assemble_features, to_array, widen_array
+from lensfold.functions.vectors import assemble_features, to_array, vector_element, vector_size, widen_array
 from lensfold.jobs.features import CLEAN_FEATURES_SQL, clean_features, features_table
 from lensfold.operators.features import latest_per_key, valid_features
 from lensfold.operators.pca import (
@@ -26,10 +26,12 @@ from lensfold.operators.pca import (
     randomized_pca,
     reconstruction_error,
     subspace_iteration,
+    variance_kept_by_group,
 )
 from lensfold.plans.reduce import attach_features, export_reduced_csv as export_csv, read_wide_csv, reduce_features_table, reduce_wide
-from lensfold.session import job_folder, stable
-from lensfold.sources.storage import read_parquet
+from lensfold.session import job_folder, read_table, stable
+from lensfold.sources.files import content_hash
+from lensfold.sources.storage import read_parquet, write_parquet
 
 WIDTH = 1280
 # Cut-off of the first extraction runs that the saved axes are fitted on.
@@ -106,6 +108,48 @@ def reduce_features(spark: SparkSession, folder: str, keep: int = 200, target: s
     )
 
 
+def check_reduced_table(spark: SparkSession, folder: str, keep: int = 200) -> DataFrame:
+    """The stored reduced table, read back: the widths of its vectors in every
+    row and the last feature value."""
+    target = job_folder(spark, "checked-features")
+    reduce_features_table(_clean(spark, folder), target, keep=keep)
+    vector = to_array("vector_features")
+    return read_parquet(spark, target).select(
+        "path",
+        vector_size("features").alias("features_width"),
+        vector_size(vector).alias("vector_width"),
+        vector_size(to_array(f"pca{keep}")).alias("pca_width"),
+        vector_element(vector, -1).alias("last_value"),
+    )
+
+
+def leak_free_training_set(spark: SparkSession, folder: str, keep: int = 200) -> DataFrame:
+    """Scores of labelled photos, split into ``train`` and ``test``.
+
+    The split follows the photo's content, so copies never meet across it, and
+    the axes are fitted on the training rows alone.
+    """
+    digest = content_hash("content")
+    split = F.when(F.substring(digest, 1, 1).isin("0", "1", "2"), "test").otherwise("train")
+    photos = read_table(spark, folder, "image_files").select("path", split.alias("split"))
+    labelled = clean_features(spark, folder).where(F.col("label").isNotNull())
+    rows = stable(labelled.join(photos, "path").select("path", "label", "split", "features"))
+    fit = pca_fit(rows.where("split = 'train'"))
+    return pca_project(rows, fit, "features", "scores", fit.live_axes(keep)).select("path", "label", "split", "scores")
+
+
+def saved_pca_drift(spark: SparkSession, folder: str, keep: int = 200) -> DataFrame:
+    """Per extraction run, the share of variance that the saved axes keep and
+    the best share that as many axes could keep."""
+    saved = PCAFit.load(spark, save_first_run_axes(spark, folder))
+    valid = valid_features(features_table(spark, folder))
+    dated = valid.withColumn("run", F.to_date(F.to_utc_timestamp("extracted_at", F.current_timezone())))
+    latest = dated.groupBy("run", "path").agg(F.max_by("features", "extracted_at").alias("features"))
+    target = job_folder(spark, "features-by-run")
+    write_parquet(latest, target, partition_by="run")
+    return variance_kept_by_group(read_parquet(spark, target), "run", saved.axes[:, : saved.live_axes(keep)])
+
+
 def reduce_wide_table(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """Route A: features spread into ``col0..col1279``, passed through CSV
     with a header and inferred types, and reduced to ``k`` components."""

@@ -100,22 +100,89 @@ class PooledLinearNetwork:
         return self._linear(means.reshape(n, g * g * c))
 
     def _linear(self, x: np.ndarray) -> np.ndarray:
-        out = np.empty((x.shape[0], self.output_width))
-        for i in range(x.shape[0]):
-            out[i] = (self.weights * x[i]).sum(axis=1)
-        return np.maximum(out + self.bias, 0.0).astype(np.float32)
+        return np.maximum(_product(x, self.weights) + self.bias, 0.0).astype(np.float32)
+
+
+def _product(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights.T`` with each row summed in an order that does not depend
+    on the size of the batch, unlike a BLAS product."""
+    return np.einsum("ij,kj->ik", x, weights, optimize=False)
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    e = np.exp(x - x.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+ACTIVATIONS = {"relu": lambda x: np.maximum(x, 0.0), "softmax": _softmax}
+
+
+class LayeredNetwork(PooledLinearNetwork):
+    """A pooled network with several dense layers, cut after one of them.
+
+    ``geometry`` is the row of a model table that says how images are pooled;
+    ``layers`` are rows of ``name, activation, weights, bias`` in the order in
+    which they apply.  ``layer`` names the layer to return.  By default that is
+    the next-to-last one: the features below the classifier.
+    """
+
+    def __init__(self, geometry, layers, layer: str | None = None):
+        names = [row["name"] for row in layers]
+        if layer is None:
+            layer = names[max(0, len(names) - 2)]
+        if layer not in names:
+            raise ValueError(f"no layer {layer!r} in the network; it has {names}")
+        kept = layers[: names.index(layer) + 1]
+        super().__init__(
+            geometry["name"], geometry["input_height"], geometry["input_width"], geometry["layout"], geometry["scale"],
+            geometry["offset"], geometry["grid"], kept[0]["weights"], kept[0]["bias"],
+        )
+        self.layers = []
+        for row in kept:
+            bias = np.asarray(row["bias"], dtype=np.float64)
+            weights = np.asarray(row["weights"], dtype=np.float64).reshape(len(bias), -1)
+            self.layers.append((weights, bias, row["activation"]))
+
+    @property
+    def output_width(self) -> int:
+        return len(self.layers[-1][1])
+
+    def _linear(self, x: np.ndarray) -> np.ndarray:
+        for weights, bias, activation in self.layers:
+            x = ACTIVATIONS[activation](_product(x, weights) + bias)
+        return x.astype(np.float32)
+
+
+def _message(number: int, body: bytes) -> bytes:
+    """A protobuf field that holds a message or text of under 128 bytes."""
+    if len(body) > 127:
+        raise ValueError("the name of an ONNX layer may have at most 120 bytes")
+    return bytes([number << 3 | 2, len(body)]) + body
+
+
+def with_layer_output(model: bytes, layer: str) -> bytes:
+    """ONNX model bytes whose graph also returns the inner tensor ``layer``.
+
+    Protobuf merges a repeated message into the first one, so appending a
+    graph (field 7) with one more output (field 12) named ``layer`` (field 1)
+    adds it to the model's own graph.
+    """
+    return model + _message(7, _message(12, _message(1, layer.encode())))
 
 
 class OnnxNetwork:
     """ONNX model bytes run with ONNX Runtime on the executors.
 
-    ``output`` names the graph output to return (an inner layer works when
-    the graph lists it as an output).  The session is created lazily, once
-    per Python worker, with one intra-op thread per task.
+    ``output`` names the graph output to return, ``layer`` any inner tensor,
+    for example the features below the classifier.  The session is created
+    lazily, once per Python worker, with one intra-op thread per task.
     """
 
-    def __init__(self, model_bytes: bytes, input_height=224, input_width=224, layout="NHWC", scale=127.5, offset=-1.0, output=None):
-        self.model_bytes = bytes(model_bytes)
+    def __init__(
+        self, model_bytes: bytes, input_height=224, input_width=224, layout="NHWC", scale=127.5, offset=-1.0, output=None, layer=None
+    ):
+        self.model_bytes = bytes(model_bytes) if layer is None else with_layer_output(bytes(model_bytes), layer)
+        output = layer or output
         self.input_height, self.input_width = int(input_height), int(input_width)
         self.layout, self.scale, self.offset, self.output = layout, float(scale), float(offset), output
         self._session = None
@@ -145,6 +212,15 @@ def load_network(spark: SparkSession, models_path: str, model_id: int) -> Pooled
     return PooledLinearNetwork.from_row(rows[0].asDict())
 
 
+def load_layers(spark: SparkSession, models_path: str, model_id: int, layers_path: str, layer: str | None = None) -> LayeredNetwork:
+    """The network of a layer table up to ``layer``, pooling images as model
+    ``model_id`` does (one row per layer comes to the driver)."""
+    geometry = spark.read.parquet(models_path).where(F.col("model_id") == F.lit(model_id)).head()
+    if geometry is None:
+        raise ValueError(f"model {model_id} not found in {models_path}")
+    return LayeredNetwork(geometry, spark.read.parquet(layers_path).orderBy("layer_id").collect(), layer)
+
+
 def _chunks(n: int, size: int):
     for start in range(0, n, size):
         yield start, min(n, start + size)
@@ -187,56 +263,77 @@ def batch_inference(
 EMBEDDING_TYPE = StructType([StructField("features", ArrayType(FloatType())), StructField("error", StringType())])
 
 
-def embed_images(
-    df: DataFrame,
-    model,
-    content: str = "content",
-    output: str = "embedding",
-    size=None,
-    scale=None,
-    offset=None,
-    layout=None,
-    batch_size: int = 32,
-) -> DataFrame:
+def _pixels(data, height, width) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(int(height), int(width), 3)
+
+
+def embed_images(df: DataFrame, model, content: str = "content", output: str = "embedding", **options) -> DataFrame:
     """Add ``output``: a struct of ``features`` and ``error`` per encoded image.
 
     Decoding, the bicubic stretch to the model's input size, scaling and
     prediction run in one iterator pandas UDF, so full-size tensors never
     cross to the JVM.  An image that does not decode gets null features and
-    the problem in ``error``.
+    the problem in ``error``.  ``options`` are those of :func:`_embedder`.
+    """
+    return df.withColumn(output, _embedder(df.sparkSession, model, decode_image, **options)(F.col(content)))
+
+
+def _unless_known(content, known) -> np.ndarray | None:
+    px = decode_image(content)
+    return None if known else px
+
+
+def embed_new_images(df: DataFrame, model, known: Column, output: str = "embedding", **options) -> DataFrame:
+    """:func:`embed_images` that only checks the images for which ``known`` is
+    true: they get neither features nor, if they decode, an error."""
+    return df.withColumn(output, _embedder(df.sparkSession, model, _unless_known, **options)("content", known))
+
+
+def embed_pixels(df: DataFrame, model, output: str = "embedding", **options) -> DataFrame:
+    """:func:`embed_images` for decoded images: columns ``data`` (RGB bytes),
+    ``height`` and ``width``."""
+    return df.withColumn(output, _embedder(df.sparkSession, model, _pixels, **options)("data", "height", "width"))
+
+
+def _embedder(spark: SparkSession, model, load, size=None, scale=None, offset=None, layout=None, batch_size: int = 32):
+    """UDF from the columns that ``load`` turns into pixels to an embedding.
+
+    ``size``, ``scale``, ``offset`` and ``layout`` replace the model's own.
     """
     height, width = size or (model.input_height, model.input_width)
     scale = model.scale if scale is None else scale
     offset = model.offset if offset is None else offset
     layout = layout or model.layout
-    bc = df.sparkSession.sparkContext.broadcast(model)
+    bc = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf(EMBEDDING_TYPE)
-    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def embed(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         net = bc.value
-        for series in batches:
-            feats = [None] * len(series)
-            errors = [None] * len(series)
+        # Models that take raw pixels skip the per-pixel scaling step.
+        raw = hasattr(net, "predict_pixels") and layout == "NHWC" and (scale, offset) == (net.scale, net.offset)
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            feats = [None] * len(columns[0])
+            errors = [None] * len(columns[0])
             tensors, where = [], []
-            # Models that take raw pixels skip the per-pixel scaling step.
-            raw = hasattr(net, "predict_pixels") and layout == "NHWC" and (scale, offset) == (net.scale, net.offset)
 
             def flush():
                 if not tensors:
                     return
-                batch = np.stack(tensors)
-                y = (net.predict_pixels(batch) if raw else net.predict(batch)).reshape(len(tensors), -1)
+                stacked = np.stack(tensors)
+                y = (net.predict_pixels(stacked) if raw else net.predict(stacked)).reshape(len(tensors), -1)
                 for j, i in enumerate(where):
                     feats[i] = y[j].astype(np.float32)
                 tensors.clear()
                 where.clear()
 
-            for i, blob in enumerate(series):
+            for i, values in enumerate(zip(*columns)):
                 try:
-                    px = decode_image(blob)
+                    px = load(*values)
                 except DecodeError as exc:
                     errors[i] = str(exc)
                     continue
+                if px is None:
+                    continue
                 resized = resize_rgb(px, height, width)
                 if raw:
                     tensors.append(resized)
@@ -249,7 +346,7 @@ def embed_images(
             flush()
             yield pd.DataFrame({"features": feats, "error": errors})
 
-    return df.withColumn(output, embed(F.col(content)))
+    return F.pandas_udf(embed, EMBEDDING_TYPE)
 
 
 def spread_for_inference(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -259,7 +356,8 @@ def spread_for_inference(df: DataFrame, partitions: int | None = None) -> DataFr
     partitions.  Otherwise rows are only shuffled when the input has fewer
     partitions than the cluster has cores (a few large files, for example);
     a scan that is already parallel is left alone, since shuffling encoded
-    images costs more than it gains.
+    images costs more than it gains.  Call it on the scan, before any join:
+    counting the partitions of a shuffled table would run the shuffle.
     """
     if partitions:
         return df.repartition(partitions)

@@ -7,6 +7,8 @@ table is never gathered in one place.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -47,6 +49,35 @@ def kmeans_clusters(df: DataFrame, column: str, k: int, seed: int = 3, max_iter:
     ).drop("_v")
 
 
+def nearest_class(df: DataFrame, classes: DataFrame, column: str = "features", block: int = 4096) -> DataFrame:
+    """Add ``nearest``: a struct of the ``distance`` to the closest class centre
+    and that class's ``label``; null if there is no class.
+
+    ``classes`` has ``label, centre``.  The centres are broadcast in blocks, so
+    neither the driver nor a task holds more than ``block`` of them at once.
+    """
+    best = F.lit(None).cast("struct<distance:double,label:string>")
+    numbered = iter(classes.select("label", "centre").orderBy("label").toLocalIterator())
+    while rows := list(islice(numbered, block)):
+        bc = df.sparkSession.sparkContext.broadcast(([r["label"] for r in rows], np.array([r["centre"] for r in rows])))
+        best = F.least(best, _nearest_udf(bc)(F.col(column)))
+    return df.withColumn("nearest", best)
+
+
+def _nearest_udf(bc):
+    @F.pandas_udf("distance double, label string")
+    def nearest(features: pd.Series) -> pd.DataFrame:
+        labels, centres = bc.value
+        found = []
+        for x in features:
+            distance = np.sqrt(((centres - np.asarray(x, dtype=np.float64)) ** 2).sum(axis=1))
+            i = int(distance.argmin())
+            found.append((distance[i], labels[i]))
+        return pd.DataFrame(found, columns=["distance", "label"])
+
+    return nearest
+
+
 def train_label_classifier(train: DataFrame, column: str, label: str = "label", max_iter: int = 200) -> PipelineModel:
     """Multinomial logistic regression from a score vector to a class name.
 

@@ -50,6 +50,10 @@ class PCAFit:
     def k(self) -> int:
         return int(self.axes.shape[1])
 
+    def live_axes(self, most: int) -> int:
+        """How many of the first ``most`` axes carry variance beyond rounding."""
+        return int((self.eigenvalues[: min(most, self.k)] > 1e-9 * self.eigenvalues[0]).sum())
+
     def ratios(self) -> np.ndarray:
         """Each kept component's share of the total variance."""
         return self.eigenvalues[: self.k] / self.total_variance
@@ -241,6 +245,29 @@ def reconstruction_error(df: DataFrame, fit: PCAFit, column: str = "features", k
     )
 
 
+def variance_kept_by_group(df: DataFrame, group: str, axes: np.ndarray, column: str = "features") -> DataFrame:
+    """``(group, images, kept, best)``: the share of each group's variance in the
+    span of ``axes``, and the largest share that as many axes could keep.
+
+    Meant for few, large groups, such as extraction runs: each takes two passes
+    over its own rows, so ``df`` should be partitioned by ``group``.  Both
+    shares are null for a group without variance.
+    """
+    rows = []
+    for key, n in df.groupBy(group).count().orderBy(group).collect():
+        members = df.where(F.col(group) == F.lit(key))
+        mean = members.select(to_vector(as_doubles(column)).alias("v")).agg(Summarizer.mean(F.col("v"))).head()[0].toArray()
+        scatter = gram(members, column, mean, n)
+        total, kept, best = float(np.trace(scatter)), None, None
+        # Equal rows leave nothing but the rounding of their mean.
+        if total > 1e-28 * n * float(mean @ mean):
+            best = min(1.0, float(np.linalg.eigvalsh(scatter)[::-1][: axes.shape[1]].sum()) / total)
+            kept = min(best, float(np.sum(axes * (scatter @ axes))) / total)
+        rows.append((key, n, kept, best))
+    schema = StructType([df.schema[group]]).add("images", "long").add("kept", "double").add("best", "double")
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def explained_variance(fit: PCAFit, spark: SparkSession) -> DataFrame:
     """``(component, ratio)``: each component's share of the total variance."""
     return fit.variance_frame(spark)

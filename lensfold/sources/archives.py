@@ -16,6 +16,7 @@ from __future__ import annotations
 import fnmatch
 import io
 import os
+import re
 import uuid
 import zipfile
 
@@ -88,6 +89,7 @@ def extract_members(
     the folder are never written and come back with a problem instead.
     """
     glob = None if member_glob in (None, "*") else member_glob
+    dest = dest and _local_path(dest)
 
     def members(batches):
         for pdf in batches:
@@ -121,13 +123,16 @@ def extract_members(
 
 
 def _local_path(folder: str) -> str:
-    return folder[len("file:") :] if folder.startswith("file:") else folder
+    path = re.sub("^file:/*", "/", folder)
+    if not path.startswith("/"):
+        raise ValueError(f"members can only be written to an absolute path on a mounted file system, not to {folder}")
+    return path
 
 
 def _write_member(dest: str, archive: str, name: str, data: bytes):
     if _unsafe(name):
         return "unsafe member name escapes the target folder"
-    root = os.path.realpath(os.path.join(_local_path(dest), os.path.basename(archive)))
+    root = os.path.realpath(os.path.join(dest, os.path.basename(archive)))
     target = os.path.realpath(os.path.join(root, name))
     if not target.startswith(root + os.sep):
         return "unsafe member name escapes the target folder"
@@ -142,16 +147,16 @@ def _write_member(dest: str, archive: str, name: str, data: bytes):
 def archive_inventory(directory: DataFrame) -> DataFrame:
     """Per archive: whether it opens and how many entries of each kind.
 
-    ``members`` counts every directory entry, ``folders`` names ending
-    ``/``, ``unsafe`` names escaping an unpack folder, ``images`` the other
+    ``members`` counts every directory entry, ``unsafe`` names escaping an
+    unpack folder, ``folders`` other names ending ``/``, ``images`` the other
     entries whose last segment is a visible ``*.jpg``, ``other`` the rest;
     ``total_length`` sums declared decompressed sizes.  All are null for an
     archive that does not open.
     """
     name = F.col("name")
     last = F.substring_index(name, "/", -1)
-    folder = name.endswith("/")
     unsafe = is_unsafe_name(name)
+    folder = name.endswith("/") & ~unsafe
     image = ~folder & ~unsafe & last.endswith(".jpg") & ~last.startswith("_") & ~last.startswith(".")
     entries = F.col("entry").isNotNull()
 
@@ -183,3 +188,27 @@ def unsafe_members(directory: DataFrame) -> DataFrame:
     per_name = named.groupBy("archive", F.col("name").alias("member")).agg(F.count(F.lit(1)).alias("entries"))
     reason = F.when(is_unsafe_name("member"), "escapes").when(F.col("entries") > 1, "repeated")
     return per_name.select("archive", "member", reason.alias("reason"), "entries").where(F.col("reason").isNotNull())
+
+
+def unpack_into(files: DataFrame, archives: DataFrame, members: DataFrame, root: str) -> DataFrame:
+    """The folder ``root`` after unpacking: ``(path, archive, length, content)``.
+
+    ``files`` is its listing with contents, ``members`` what
+    :func:`extract_members` gave for ``archives``.  A member replaces a file at
+    its path; of several members with one path, the archive modified last
+    wins, then the last archive path.  The winners are chosen on names and
+    times alone, and contents join them afterwards.  Members with an empty,
+    ``.`` or ``..`` segment in their name must have been removed.
+    """
+    target = F.concat(F.lit(root.rstrip("/") + "/"), F.col("member"))
+    times = archives.select(F.col("path").alias("archive"), "modificationTime")
+    winners = (
+        members.select("archive", target.alias("path"))
+        .join(times, "archive")
+        .groupBy("path")
+        .agg(F.max(F.struct("modificationTime", "archive"))["archive"].alias("archive"))
+    )
+    unpacked = members.withColumn("path", target).join(winners, ["path", "archive"], "left_semi")
+    kept = files.join(winners, "path", "left_anti").withColumn("archive", F.lit(None).cast("string"))
+    columns = ["path", "archive", "length", "content"]
+    return kept.select(columns).unionByName(unpacked.select(columns))

@@ -18,6 +18,7 @@ from lensfold.functions.paths import (
     listed_file,
     name_matches,
     parent_folder,
+    place_below,
 )
 
 FILE_COLUMNS = ["path", "modificationTime", "length", "content"]
@@ -40,10 +41,13 @@ def scan_binary_files(
 
 
 def list_files(
-    spark: SparkSession, root: str, glob: str | None = None, recursive: bool = True
+    spark: SparkSession, root: str, glob: str | None = None, recursive: bool = True, below: bool = False
 ) -> DataFrame:
     """Inventory of a location: path, name, folder, size and time.
 
+    With ``below``, paths and folders start below ``root``; the folder of a
+    file directly in it is empty.
+
     ``content`` is never selected, so the scan prunes it and only reads
     file metadata.
     """
@@ -52,7 +56,12 @@ def list_files(
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return inventory(reader.load(root))
+    files = inventory(reader.load(root))
+    if not below:
+        return files
+    place = place_below(root)
+    folder = F.when(F.contains(place, F.lit("/")), parent_folder(place)).otherwise("")
+    return files.select(place.alias("path"), "name", folder.alias("folder"), "length", "modificationTime")
 
 
 def label_files(files: DataFrame, path: str = "path") -> DataFrame:

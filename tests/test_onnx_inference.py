@@ -42,7 +42,8 @@ def _tensor_value(name, dims):
     return _bytes(1, name) + _bytes(2, _bytes(1, tensor_type))
 
 
-def global_pool_model() -> bytes:
+def global_pool_model(top: bytes = b"") -> bytes:
+    """``y`` is the pooled input; ``top`` holds further fields of the graph."""
     axes = _bytes(1, "axes") + b"".join(_int(8, a) for a in (1, 2)) + _int(20, 7)  # INTS
     keep = _bytes(1, "keepdims") + _int(3, 0) + _int(20, 2)  # INT
     node = _bytes(1, "x") + _bytes(2, "y") + _bytes(4, "ReduceMean") + _bytes(5, axes) + _bytes(5, keep)
@@ -50,7 +51,7 @@ def global_pool_model() -> bytes:
         _bytes(1, node)
         + _bytes(2, "pool")
         + _bytes(11, _tensor_value("x", ["n", 4, 4, 3]))
-        + _bytes(12, _tensor_value("y", ["n", 3]))
+        + (top or _bytes(12, _tensor_value("y", ["n", 3])))
     )
     opset = _bytes(1, "") + _int(2, 13)
     return _int(1, 8) + _bytes(7, graph) + _bytes(8, opset)
@@ -67,3 +68,14 @@ def test_onnx_model_in_batch_inference(spark):
     for i, t in rows[:50]:
         want = np.asarray(t, dtype=np.float32).reshape(4, 4, 3).mean(axis=(0, 1))
         np.testing.assert_allclose(got[i], want, rtol=1e-6)
+
+
+def test_onnx_inner_layer():
+    pytest.importorskip("onnxruntime")
+    # The pooling model with one more node on top: z = -y.
+    top = _bytes(1, _bytes(1, "y") + _bytes(2, "z") + _bytes(4, "Neg")) + _bytes(12, _tensor_value("z", ["n", 3]))
+    model = global_pool_model(top)
+    x = np.random.default_rng(1).random((2, 4, 4, 3), dtype=np.float32)
+    mean = x.mean(axis=(1, 2))
+    np.testing.assert_allclose(OnnxNetwork(model).predict(x), -mean, rtol=1e-5)
+    np.testing.assert_allclose(OnnxNetwork(model, layer="y").predict(x), mean, rtol=1e-5)
