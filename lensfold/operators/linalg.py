@@ -3,8 +3,7 @@
 Covariances and covariance-times-matrix products are sums over rows.  Each
 task computes its partition's partial matrix with NumPy; the partial leaves
 the task as square tiles, and the tiles are added in grouped rounds
-(first per tile and salt, then per tile), the DataFrame form of a tree
-reduction; the first round is skipped when there are few partials.  A
+the DataFrame form of a tree reduction, until one is left of each.  A
 reducer therefore receives at most ``fan_in`` partial tiles, however many
 partitions the input has, and only the final matrix, whose
 size depends on the feature width and not on the row count, reaches the
@@ -17,17 +16,22 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TILE = 256
-TILE_SCHEMA = "tile int, salt int, g binary"
+TILE_SCHEMA = "tile int, part int, g binary"
 
 
-def _add(pdf: pd.DataFrame) -> pd.DataFrame:
-    acc = None
-    for g in pdf["g"]:
-        part = np.frombuffer(g, dtype=np.float64)
-        acc = part.copy() if acc is None else acc + part
-    return pd.DataFrame({"tile": [int(pdf["tile"].iloc[0])], "salt": [0], "g": [acc.tobytes()]})
+def _add(fan_in: int):
+    """Grouped-map job: the sum of up to ``fan_in`` neighbouring parts of a tile."""
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) > fan_in:
+            raise ValueError(f"{len(pdf)} parts of a tile met in one group")
+        total = sum(np.frombuffer(g, dtype=np.float64) for g in pdf.sort_values("part")["g"])
+        return pd.DataFrame({"tile": pdf["tile"].iloc[:1], "part": pdf["part"].iloc[:1] // fan_in, "g": [total.tobytes()]})
+
+    return add
 
 
 def sum_partials(df: DataFrame, partial, shape, symmetric: bool = False, fan_in: int = 32) -> np.ndarray:
@@ -44,30 +48,29 @@ def sum_partials(df: DataFrame, partial, shape, symmetric: bool = False, fan_in:
         mat = partial(batches)
         if mat is None:
             return
-        ctx = TaskContext.get()
-        salt = (ctx.partitionId() if ctx else 0) % fan_in
+        part = TaskContext.get().partitionId()
         ids, blobs = [], []
         for a in range(rt):
             for b in range(a if symmetric else 0, ct):
                 ids.append(a * ct + b)
                 blobs.append(np.ascontiguousarray(mat[a * TILE : (a + 1) * TILE, b * TILE : (b + 1) * TILE]).tobytes())
-        yield pd.DataFrame({"tile": np.asarray(ids, dtype=np.int32), "salt": np.full(len(ids), salt, dtype=np.int32), "g": blobs})
-
-    partials = df.mapInPandas(emit, TILE_SCHEMA)
-    if df.rdd.getNumPartitions() > fan_in:
-        # Many partials: add them per (tile, salt) first, so that the final
-        # round per tile receives at most ``fan_in`` of them.
-        partials = partials.groupBy("tile", "salt").applyInPandas(_add, TILE_SCHEMA)
-    tiles = partials.groupBy("tile").applyInPandas(_add, TILE_SCHEMA).toPandas()
+        yield pd.DataFrame({"tile": np.asarray(ids, dtype=np.int32), "part": np.full(len(ids), part, dtype=np.int32), "g": blobs})
+
+    partials, parts = df.mapInPandas(emit, TILE_SCHEMA), df.rdd.getNumPartitions()
+    while parts > 1:
+        group = (F.col("part") / fan_in).cast("int").alias("group")
+        partials = partials.groupBy("tile", group).applyInPandas(_add(fan_in), TILE_SCHEMA)
+        parts = -(-parts // fan_in)
+    tiles = partials.toPandas()
     out = np.zeros((rows, cols))
     for tile, g in zip(tiles["tile"], tiles["g"]):
         a, b = divmod(int(tile), ct)
         ra = slice(a * TILE, min(rows, (a + 1) * TILE))
         rb = slice(b * TILE, min(cols, (b + 1) * TILE))
         block = np.frombuffer(g, dtype=np.float64).reshape(ra.stop - ra.start, rb.stop - rb.start)
-        out[ra, rb] = block
+        out[ra, rb] += block
         if symmetric and a != b:
-            out[rb, ra] = block.T
+            out[rb, ra] += block.T
     return out
 
 

@@ -8,11 +8,11 @@ the best ``k`` partners per row (or the pairs above a threshold) leave the
 task.  No task ever holds more than two blocks, whatever the table size,
 and hashing paths spreads hot classes evenly.
 
-The approximate search restricts the pairs to rows sharing a k-means
-cluster (an inverted-file index): each row joins its ``probes`` nearest
-clusters, oversized clusters are split again by a second k-means, and what
-remains is cut into bounded blocks.  The numbers of centres and sub-centres
-are bounded, so the tables broadcast for the index have a fixed size limit.
+The approximate search compares only rows that share a cell of an index.
+Cells are split level by level until each is small: every cell that is too
+large gets its own centres from a small sample of its rows, and each row moves
+to the cells of its nearest centres.  Centres travel to the rows of their own
+cell only, so nothing is broadcast and the index has no largest size.
 """
 
 from __future__ import annotations
@@ -21,23 +21,20 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 from pyspark.sql.window import Window
 
-from lensfold.functions.vectors import to_vector
 from lensfold.session import stable
 
 PAIR_SCHEMA = "path string, neighbour string, similarity double"
-# Sub-cluster keys of a split cluster g are (g + 1) * SUB_KEY + sub-centre.
-SUB_KEY = 1 << 20
 # Decimals to which similarities are compared when ranking neighbours.
 TIE_DECIMALS = 12
-# Most k-means centres the approximate index uses; the centre table is
-# broadcast, so this bounds its size (here 10 MB at width 1,280).
-MAX_CLUSTERS = 1024
+# Most cells that one cell is split into per level, and how many rows of a cell
+# the centres of each of them are learned from.
+FANOUT = 256
+SAMPLE_PER_CENTRE = 32
 
 
 def _pairs_frame(paths, neighbours, sims) -> pd.DataFrame:
@@ -85,6 +82,13 @@ def _best(sims: np.ndarray, names: np.ndarray, k: int):
     return out
 
 
+def _best_pairs(sims: np.ndarray, queries: np.ndarray, names: np.ndarray, k: int) -> pd.DataFrame:
+    best = _best(sims, names, k)
+    i = np.repeat(np.arange(len(best)), [len(b) for b in best])
+    j = np.concatenate(best).astype(int)
+    return _pairs_frame(queries[i], names[j], sims[i, j])
+
+
 def _pair_job(k: int | None, threshold: float | None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
@@ -98,19 +102,14 @@ def _pair_job(k: int | None, threshold: float | None):
         sims = a @ b.T
         if lo == hi:
             sims[na[:, None] == nb[None, :]] = -np.inf
-        paths, neigh, vals = [], [], []
         if threshold is not None:
             ii, jj = np.nonzero(sims >= threshold)
-            for i, j in zip(ii, jj):
-                if na[i] < nb[j] or (lo != hi and na[i] != nb[j]):
-                    paths.append(na[i]), neigh.append(nb[j]), vals.append(sims[i, j])
-        else:
-            sides = [(sims, na, nb)] if lo == hi else [(sims, na, nb), (sims.T, nb, na)]
-            for s, qn, cn in sides:
-                for i, idx in enumerate(_best(s, cn, k)):
-                    for j in idx:
-                        paths.append(qn[i]), neigh.append(cn[j]), vals.append(s[i, j])
-        return _pairs_frame(paths, neigh, vals)
+            if lo == hi:
+                once = na[ii] < nb[jj]
+                ii, jj = ii[once], jj[once]
+            return _pairs_frame(na[ii], nb[jj], sims[ii, jj])
+        sides = [(sims, na, nb)] if lo == hi else [(sims, na, nb), (sims.T, nb, na)]
+        return pd.concat([_best_pairs(s, queries, names, k) for s, queries, names in sides], ignore_index=True)
 
     return run
 
@@ -142,9 +141,12 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _blocks(units: DataFrame, block_rows: int) -> int:
+    return max(1, math.ceil(units.count() / block_rows))
+
+
 def _hash_blocks(units: DataFrame, block_rows: int) -> DataFrame:
-    n = units.count()
-    nblk = max(1, math.ceil(n / block_rows))
+    nblk = _blocks(units, block_rows)
     return units.select(
         "path",
         "u",
@@ -169,85 +171,115 @@ def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) ->
         F.least("path", "neighbour").alias("path_a"),
         F.greatest("path", "neighbour").alias("path_b"),
         "similarity",
-    ).dropDuplicates(["path_a", "path_b"])
+    )
 
 
-def _nearest_centres_udf(bc, probes: int):
-    @F.pandas_udf("array<int>")
-    def nearest(u: pd.Series) -> pd.Series:
-        c = bc.value
-        if len(u) == 0:
-            return pd.Series([], dtype=object)
-        x = np.stack(u.to_numpy())
-        d = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)[None, :]
-        return pd.Series(list(np.argsort(d, axis=1)[:, : min(probes, c.shape[0])].astype(np.int32)))
+def _learn_centres(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Grouped-map job: the centres of one cell by k-means over its sampled rows."""
+    x = np.stack(pdf.sort_values("path")["u"].to_numpy())
+    k = min(len(x), int(pdf["parts"].iloc[0]))
+    centres = x[np.linspace(0, len(x) - 1, k).astype(int)]
+    for _ in range(10):
+        nearest = ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
+        filled, nearest = np.unique(nearest, return_inverse=True)
+        member = np.zeros((len(filled), len(x)))
+        member[nearest, np.arange(len(x))] = 1
+        centres = (member @ x) / member.sum(axis=1, keepdims=True)
+    return pd.DataFrame({"grp": pdf["grp"].iloc[0], "centre": list(centres)})
 
-    return nearest
 
+def _file_rows(probes: int):
+    """Cogrouped job: rows of a cell and its centres to each row's nearest centres."""
 
-def _kmeans_centres(rows: DataFrame, k: int, seed: int) -> np.ndarray:
-    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=30).fit(rows.select(to_vector("u").alias("v")))
-    return np.stack(model.clusterCenters())
+    def file(rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) == 0 or len(centres) == 0:
+            return rows[["path", "u", "grp"]].assign(part=0)
+        c = np.stack(centres["centre"].to_numpy())
+        distance = (c**2).sum(axis=1) - 2 * np.stack(rows["u"].to_numpy()) @ c.T
+        nearest = np.argsort(distance, axis=1, kind="stable")[:, :probes]
+        filed = rows.loc[rows.index.repeat(nearest.shape[1]), ["path", "u", "grp"]]
+        # A centre is known by its own values: the order of the group may vary.
+        names = pd.util.hash_array(np.array([v.tobytes() for v in c], dtype=object)).astype(np.int64)
+        return filed.assign(part=names[nearest.ravel()])
 
+    return file
 
-def _approx_core(
-    units: DataFrame,
-    k: int = 5,
-    clusters: int | None = None,
-    probes: int = 3,
-    block_rows: int = 2048,
-    max_cluster_rows: int | None = None,
-    sub_probes: int = 2,
-    seed: int = 7,
-) -> DataFrame:
-    """Approximate ``k`` most similar rows through a k-means inverted file.
-
-    Each row is filed under its ``probes`` nearest of ``clusters`` centroids
-    (trained with k-means||); rows are compared only within shared clusters,
-    in bounded blocks.  A cluster holding more than ``max_cluster_rows``
-    rows (by default 8 blocks) is split once more by its own k-means, each
-    of its rows filed under its ``sub_probes`` nearest sub-centres, so a hot
-    cluster does not make the comparisons inside it quadratic in its size.
-    The total number of sub-centres is bounded like the centres, so both
-    broadcast tables have a fixed size limit.  Reported similarities are
-    exact dot products.
+
+def _split_cells(rows: DataFrame, block_rows: int, cell_rows: int, probes: int) -> DataFrame:
+    """Split cells of rows ``(path, u, grp, m)``, ``m`` being the size of the cell.
+
+    Rows meet the centres of their cell in blocks of ``block_rows``, keyed by one
+    hash, so that a cell holding most rows is spread over many tasks.
     """
-    spark = units.sparkSession
-    n = units.count()
-    clusters = min(MAX_CLUSTERS, clusters or max(1, int(round(math.sqrt(n) / 2))))
-    max_cluster_rows = max_cluster_rows or 8 * block_rows
-    bc = spark.sparkContext.broadcast(_kmeans_centres(units, clusters, seed))
-    filed = units.select("path", "u", F.explode(_nearest_centres_udf(bc, probes)("u")).alias("grp"))
-    filed = filed.withColumn("grp", F.col("grp").cast("long"))
-    # One row per cluster: at most MAX_CLUSTERS rows come to the driver.
-    sizes = {r["grp"]: r["m"] for r in filed.groupBy("grp").agg(F.count(F.lit(1)).alias("m")).collect()}
-    hot = {g: m for g, m in sizes.items() if m > max_cluster_rows}
-    if hot:
-        filed = stable(filed)
-        budget = MAX_CLUSTERS
-        parts = []
-        for g, m in sorted(hot.items(), key=lambda kv: -kv[1]):
-            sub_k = max(2, min(budget, -(-2 * m // max_cluster_rows)))
-            budget = max(2, budget - sub_k)
-            members = filed.where(F.col("grp") == g)
-            sub_bc = spark.sparkContext.broadcast(_kmeans_centres(members, sub_k, seed + 1))
-            sub = members.select("path", "u", F.explode(_nearest_centres_udf(sub_bc, sub_probes)("u")).alias("s"))
-            parts.append(sub.select("path", "u", (F.lit((g + 1) * SUB_KEY) + F.col("s").cast("long")).alias("grp")))
-        cold = filed.where(~F.col("grp").isin(list(hot)))
-        for part in parts:
-            cold = cold.unionByName(part)
-        filed = cold
-    # Sizes again (one row per cluster or sub-cluster, a bounded number).
-    counts = filed.groupBy("grp").agg(F.count(F.lit(1)).alias("m"))
-    sized = filed.join(F.broadcast(counts), "grp").select(
-        "path",
-        "u",
-        "grp",
-        F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(block_rows))).cast("int").alias("nblk"),
+    parts = F.least(F.lit(FANOUT), F.greatest(F.lit(4 * probes), F.ceil(4 * F.col("m") / cell_rows))).cast("int")
+    share = (F.xxhash64("path", "grp") / F.lit(2.0**64) + 0.5) * F.col("m")
+    sample = rows.withColumn("parts", parts).where(share < F.col("parts") * SAMPLE_PER_CENTRE)
+    centres = stable(sample.groupBy("grp").applyInPandas(_learn_centres, "grp long, centre array<double>"))
+    blocks = F.ceil(F.col("m") / block_rows).cast("int")
+    slot = F.xxhash64("grp", "blk").alias("slot")
+    spread = rows.withColumn("blk", F.pmod(F.xxhash64("path"), blocks).cast("int")).select("path", "u", "grp", slot)
+    last = rows.groupBy("grp").agg((F.max(blocks) - 1).alias("last"))
+    cells = last.select("grp", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("blk"))
+    placed = centres.join(cells, "grp").select("centre", slot)
+    filed = spread.groupBy("slot").cogroup(placed.groupBy("slot")).applyInPandas(
+        _file_rows(probes), "path string, u array<double>, grp long, part long"
     )
-    blocked = sized.withColumn("blk", F.pmod(F.xxhash64("path"), F.col("nblk")).cast("int"))
-    pairs = _block_pairs(blocked, k, None).dropDuplicates(["path", "neighbour"])
-    return _top(pairs, k)
+    return filed.select("path", "u", F.xxhash64("grp", "part").alias("grp"))
+
+
+def _indexed(units: DataFrame, block_rows: int, cell_rows: int, probes: int) -> DataFrame:
+    """Rows filed in cells: ``(path, u, grp, m)``.
+
+    Levels are added until no cell holds more than ``cell_rows`` rows, or until
+    the largest no longer shrinks; what is left is compared in blocks.
+    """
+    rows, largest = units.select("path", "u", F.lit(0).cast("long").alias("grp")), math.inf
+    while True:
+        sizes = stable(rows.groupBy("grp").agg(F.count(F.lit(1)).alias("m")))
+        sized = rows.join(sizes, "grp")
+        biggest = sizes.agg(F.max("m")).head()[0] or 0
+        if biggest <= cell_rows or biggest > 0.8 * largest:
+            return sized
+        largest = biggest
+        split = _split_cells(sized.where(F.col("m") > cell_rows), block_rows, cell_rows, probes)
+        rows = stable(sized.where(F.col("m") <= cell_rows).select("path", "u", "grp").unionByName(split))
+        # Rows near a border are in several cells already; one more copy per level is enough.
+        probes = min(probes, 2)
+
+
+def _approx_core(units: DataFrame, k: int, probes: int, block_rows: int, cell_rows: int) -> DataFrame:
+    """Each row's ``k`` most similar rows among those that share a cell with it.
+
+    Rows whose cells hold too few others are compared with all rows instead, so
+    every row has ``k`` neighbours if the table has that many.  Similarities are
+    exact dot products.
+    """
+    sized = _indexed(units, block_rows, cell_rows, probes)
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("m") / block_rows)).cast("int")
+    blocked = sized.withColumn("nblk", blocks).withColumn("blk", F.pmod(F.xxhash64("path"), F.col("nblk")).cast("int"))
+    found = stable(_top(_block_pairs(blocked, k, None).dropDuplicates(["path", "neighbour"]), k))
+    full = found.where(F.col("rank") == k).select("path")
+    short = stable(units.join(full, "path", "left_anti"))
+    if units.limit(k + 1).count() <= k or short.isEmpty():
+        return found
+    return found.join(full, "path", "left_semi").unionByName(_top(_against_all(short, units, k, block_rows), k))
+
+
+def _against_all(queries: DataFrame, units: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The best ``k`` partners of each query row in every block of all rows."""
+    data, asked = _hash_blocks(units, block_rows), _hash_blocks(queries, block_rows)
+    rows = data.select("path", "u", "blk", F.explode(F.sequence(F.lit(0), F.lit(_blocks(queries, block_rows) - 1))).alias("ask"))
+    asked = asked.select("path", "u", F.explode(F.sequence(F.lit(0), F.lit(_blocks(units, block_rows) - 1))).alias("blk"), F.col("blk").alias("ask"))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if len(left) == 0 or len(right) == 0:
+            return _pairs_frame([], [], [])
+        sims = np.stack(left["u"].to_numpy()) @ np.stack(right["u"].to_numpy()).T
+        names, others = left["path"].to_numpy(), right["path"].to_numpy()
+        sims[names[:, None] == others[None, :]] = -np.inf
+        return _best_pairs(sims, names, others, k)
+
+    return asked.groupBy("blk", "ask").cogroup(rows.groupBy("blk", "ask")).applyInPandas(compare, PAIR_SCHEMA)
 
 
 def _smallest_paths(keyed: DataFrame, count: int, salts: int = 64) -> DataFrame:
@@ -301,20 +333,13 @@ def _collapsed(units: DataFrame, k: int, search) -> DataFrame:
 
 
 def approx_nearest_neighbours(
-    units: DataFrame,
-    k: int = 5,
-    clusters: int | None = None,
-    probes: int = 3,
-    block_rows: int = 2048,
-    max_cluster_rows: int | None = None,
-    sub_probes: int = 2,
-    seed: int = 7,
+    units: DataFrame, k: int = 5, probes: int = 3, block_rows: int = 2048, cell_rows: int = 8192
 ) -> DataFrame:
-    """Approximate ``k`` most similar rows through a k-means inverted file.
+    """Approximate ``k`` most similar rows through an index of cells.
 
     Identical vectors are collapsed first (:func:`_collapsed`), so a group
-    of copies, however large, is one row in the index.  See
-    :func:`_approx_core` for the index itself.
+    of copies, however large, is one row in the index.  Each row is filed under
+    its ``probes`` nearest centres; cells of up to ``cell_rows`` rows are not
+    split further, so a table that small is searched exactly.
     """
-    options = (k, clusters, probes, block_rows, max_cluster_rows, sub_probes, seed)
-    return _collapsed(units, k, lambda rows: _approx_core(rows, *options))
+    return _collapsed(units, k, lambda rows: _approx_core(rows, k, probes, block_rows, cell_rows))

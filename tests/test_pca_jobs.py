@@ -5,6 +5,7 @@ import pytest
 
 from lensfold.jobs import pca as jobs
 from lensfold.jobs.features import CLEAN_FEATURES_SQL
+from lensfold.operators.linalg import sum_partials
 from lensfold.operators.pca import pca_fit, sign_axes
 from tests.compare import duckdb_frame
 
@@ -160,3 +161,15 @@ def test_export_reduced_csv(spark, sf, exact):
         ref = exact["x"][i] @ exact["v"][:, :200]
         row = got.loc[p, [f"pc{j}" for j in range(live)]].to_numpy(dtype=float)
         np.testing.assert_allclose(row, ref[:live], rtol=1e-6, atol=1e-9 * np.linalg.norm(exact["x"][i]))
+
+
+def test_matrix_sum_never_gathers_many_parts(spark):
+    # 40 partitions with at most 3 parts per group take four rounds; a larger group would raise.
+    rows = spark.range(0, 200, numPartitions=40).selectExpr("array(double(id), double(id % 7)) AS x")
+    x = np.array([[i, i % 7] for i in range(200)], dtype=float)
+
+    def partial(batches):
+        stacked = [np.stack(pdf["x"].to_numpy()) for pdf in batches if len(pdf)]
+        return sum(part.T @ part for part in stacked) if stacked else None
+
+    np.testing.assert_allclose(sum_partials(rows, partial, (2, 2), symmetric=True, fan_in=3), x.T @ x)

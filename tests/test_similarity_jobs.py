@@ -58,15 +58,16 @@ def test_near_duplicates(spark, sf):
     )
 
 
-def test_approx_recall_with_split_clusters(spark, sf, exact):
+def test_approx_recall_with_small_cells(spark, sf, exact):
     from lensfold.jobs.features import clean_features
 
     units = nn.unit_vectors(clean_features(spark, sf))
-    got = nn.approx_nearest_neighbours(units, 5, clusters=2, max_cluster_rows=20).toPandas()
+    got = nn.approx_nearest_neighbours(units, 5, block_rows=8, cell_rows=20).toPandas()
     truth = exact.groupby("path")["neighbour"].apply(set)
     found = got.groupby("path")["neighbour"].apply(set)
     recall = np.mean([len(truth[p] & found.get(p, set())) / len(truth[p]) for p in truth.index])
     assert recall >= 0.9
+    assert (got.groupby("path").size() == 5).all() and got["path"].nunique() == exact["path"].nunique()
     sims = {(a, b): s for a, b, s in zip(exact["path"], exact["neighbour"], exact["similarity"])}
     for a, b, s in zip(got["path"], got["neighbour"], got["similarity"]):
         if (a, b) in sims:
@@ -81,7 +82,7 @@ def test_approx_with_a_large_copy_group(spark):
     rows = [(f"c{i:04d}", [float(v) for v in base]) for i in range(300)]
     rows += [(f"d{i:03d}", [float(v) for v in rng.random(16)]) for i in range(60)]
     df = spark.createDataFrame(rows, "path string, features array<double>")
-    got = nn.approx_nearest_neighbours(nn.unit_vectors(df), 5, clusters=4).toPandas()
+    got = nn.approx_nearest_neighbours(nn.unit_vectors(df), 5, cell_rows=30).toPandas()
     assert (got.groupby("path").size() == 5).all() and got["path"].nunique() == 360
     c7 = got[got["path"] == "c0007"].sort_values("rank")
     assert list(c7["neighbour"]) == ["c0000", "c0001", "c0002", "c0003", "c0004"]
@@ -95,3 +96,14 @@ def test_approx_with_a_large_copy_group(spark):
         truth[p] = {names[j] for j in order[:5]}
     found = got.groupby("path")["neighbour"].apply(set)
     assert np.mean([len(truth[p] & found[p]) / 5 for p in names]) >= 0.9
+
+
+def test_rows_alone_in_their_cell_still_get_neighbours(spark):
+    """Made-up vectors: a crowd in one direction and three far from everything."""
+    rng = np.random.default_rng(8)
+    crowd = np.hstack([np.ones((80, 4)), rng.random((80, 4)) / 10, np.zeros((80, 3))])
+    apart = np.hstack([np.zeros((3, 8)), np.eye(3)])
+    rows = [(f"p{i:02d}", [float(v) for v in x]) for i, x in enumerate(np.vstack([crowd, apart]))]
+    units = nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<double>"))
+    got = nn.approx_nearest_neighbours(units, 5, block_rows=8, cell_rows=10).toPandas()
+    assert got["path"].nunique() == 83 and (got.groupby("path").size() == 5).all()
