@@ -26,7 +26,7 @@ from lensfold.functions.vectors import (
 )
 from lensfold.operators.features import current_features, quarantine_features
 from lensfold.operators.tables import lookup_row, project_columns, table_shape
-from lensfold.session import job_folder, read_table
+from lensfold.session import job_folder, read_table, stable
 from lensfold.sources.files import image_files
 from lensfold.sources.storage import (
     read_parquet,
@@ -208,7 +208,8 @@ STORE_FEATURES_PARQUET_SQL = INDEXED_FEATURE_VIEW_SQL
 def store_features_legacy_parquet(spark: SparkSession, folder: str, mode: str = "errorifexists") -> DataFrame:
     """Same round trip, writing arrays in the legacy Parquet list layout."""
     target = job_folder(spark, "features-legacy-parquet")
-    write_parquet_legacy(features_table(spark, folder), target, mode)
+    # The layout is a session setting: a session of its own keeps other writes as they are.
+    write_parquet_legacy(features_table(spark.newSession(), folder), target, mode)
     return read_parquet(spark, target)
 
 
@@ -220,15 +221,17 @@ def write_features_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
     The read declares ``label`` a string, so class names that look like
     numbers or dates are never reinterpreted; escaped folder names are
-    decoded back to the exact label, and a null label reads back null.
+    decoded back to the exact label, and a null label reads back null.  An
+    empty label shares the folder of null, so the rows say which it is.
     """
-    clean = dedupe_features(spark, folder)
+    clean = dedupe_features(spark, folder).withColumn("unnamed", F.col("label") == "")
     target = job_folder(spark, "features-by-label")
     write_parquet(clean, target, "errorifexists", partition_by="label")
     schema = StructType(
         [f for f in clean.schema.fields if f.name != "label"] + [StructField("label", StringType(), True)]
     )
-    return spark.read.schema(schema).parquet(target).select("path", "label", "features", "extracted_at")
+    label = F.when(F.col("unnamed"), "").otherwise(F.col("label")).alias("label")
+    return spark.read.schema(schema).parquet(target).select("path", label, "features", "extracted_at")
 
 
 WRITE_FEATURES_BY_LABEL_SQL = CLEAN_FEATURES_SQL
@@ -308,17 +311,20 @@ TIE_TOLERANCE = 1e-12
 def outlier_images(spark: SparkSession, folder: str, sigmas: float = 3.0) -> DataFrame:
     """Images farther from their class centroid than the class's mean
     distance plus ``sigmas`` sample standard deviations."""
-    clean = clean_features(spark, folder).where(F.col("label").isNotNull()).select(
-        "path", "label", as_doubles("features").alias("x")
-    )
+    labelled = clean_features(spark, folder).where(F.col("label").isNotNull())
+    clean = stable(labelled.select("path", "label", "features")).withColumn("x", as_doubles("features"))
     centroids = (
         clean.select("label", to_vector("x").alias("v"))
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("n"), to_array(Summarizer.mean(F.col("v"))).alias("centroid"))
         .where(F.col("n") >= 2)
     )
-    dist = clean.join(centroids, "label").select(
-        "path", "label", _distance(F.col("x"), F.col("centroid")).alias("distance")
+    # The narrow distances are stored: both uses below read them, and a class
+    # with most of the rows is not kept in one task by the join before them.
+    dist = stable(
+        clean.join(centroids, "label").select(
+            "path", "label", _distance(F.col("x"), F.col("centroid")).alias("distance")
+        )
     )
     limits = dist.groupBy("label").agg(
         (F.avg("distance") + F.lit(sigmas) * F.stddev_samp("distance")).alias("threshold")

@@ -16,7 +16,7 @@ from lensfold.jobs.images import BACKBONE_MODEL, models_path
 from lensfold.jobs.pca import save_first_run_axes
 from lensfold.operators.inference import load_network
 from lensfold.operators.pca import PCAFit
-from lensfold.session import job_folder
+from lensfold.session import job_folder, stored_table
 from lensfold.streaming import streams as st
 
 
@@ -37,7 +37,7 @@ def stream_archive_extract(spark: SparkSession, folder: str, work: str | None =
     w = _work(spark, "archive-stream", work)
     st.unpack_stream(st.table_stream(spark, folder, "image_archives", max_files), f"{w}/members", f"{w}/checkpoint", once=once)
     log = spark.read.parquet(f"{w}/members")
-    return log.where(F.col("member").isNotNull()).select("archive", "member", "length", "content")
+    return log.where("sound = 'true'").select("archive", "member", "length", "content")
 
 
 def stream_dedupe_files(spark: SparkSession, folder: str, work: str | None = None, once: bool = False, max_files: int | None = None) -> DataFrame:
@@ -62,27 +62,19 @@ def stream_featurize(spark: SparkSession, folder: str, work: str | None = None,
     net = load_network(spark, models_path(folder), BACKBONE_MODEL)
     st.featurize_stream(st.table_stream(spark, folder, "image_files", max_files), net, f"{w}/features", f"{w}/checkpoint", once=once)
     log = spark.read.parquet(f"{w}/features")
-    return log.where(F.col("error").isNull()).select("path", "label", "features")
+    return log.where("sound = 'true'").select("path", "label", "features")
 
 
 def stream_score_features(spark: SparkSession, folder: str, work: str | None = None, once: bool = False, max_files: int | None = None) -> DataFrame:
     """Streamed extractions scored with the saved first-run axes."""
     w = _work(spark, "score-stream", work)
     axes = f"{w}/axes"
-    if not _exists(spark, axes):
+    if stored_table(spark, axes) is None:
         save_first_run_axes(spark, folder, axes)
     fit = PCAFit.load(spark, axes)
     st.score_stream(st.table_stream(spark, folder, "image_features", max_files), fit, f"{w}/scores", f"{w}/checkpoint", once=once)
     log = spark.read.parquet(f"{w}/scores")
-    return log.where(F.col("problem").isNull()).select("path", "extracted_at", "scores")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    return log.where("sound = 'true'").select("path", "extracted_at", "scores")
 
 
 STREAM_ARRIVALS_HOURLY_SQL = """

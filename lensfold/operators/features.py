@@ -2,8 +2,8 @@
 
 Extraction runs append rows, retried writes duplicate them and some rows are
 broken.  These operators decide which rows are fit for use and reduce the
-table to one current row per image.  The reduction is a hash aggregation
-with a partial (map-side) step, so a path repeated many times, or one hot
+table to one current row per image.  The reduction has a partial (map-side)
+step, so a path repeated many times, or one hot
 class, never lands whole on one task.
 """
 

@@ -53,6 +53,16 @@ def read_table(spark: SparkSession, folder: str, name: str):
         return spark.read.parquet(base)
 
 
+def stored_table(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stable(df):
     """Materialize ``df`` in the checkpoint folder and cut its lineage.
 

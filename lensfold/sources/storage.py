@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LEGACY_FORMAT_KEY = "spark.sql.parquet.writeLegacyFormat"
 
@@ -61,18 +62,36 @@ def read_parquet_indexed(path: str, index_col: str = "path"):
     return ps.read_parquet(path, index_col=index_col)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """Write a flat table as delimited text with a header and no index."""
-    writer = df.write.mode(mode).option("header", str(header).lower())
+def escaped(text) -> Column:
+    """Text on one line: backslash, line feed and carriage return as ``\\\\``,
+    ``\\n`` and ``\\r``, so that a CSV file can still be split at line ends."""
+    c = F.replace(F.col(text), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(c, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")).alias(text)
+
+
+def unescaped(text) -> Column:
+    """The inverse of :func:`escaped` (text without NUL characters)."""
+    c = F.replace(F.col(text), F.lit("\\\\"), F.lit("\0"))
+    c = F.replace(F.replace(c, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.replace(c, F.lit("\0"), F.lit("\\")).alias(text)
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", null: str = "") -> None:
+    """Write a flat table as delimited text with a header and no index.
+
+    Quotes inside values are doubled.  A ``null`` other than the empty text
+    keeps null and empty values apart.
+    """
+    writer = df.write.mode(mode).option("header", str(header).lower()).option("nullValue", null).option("escape", '"')
     # Spark's writer trims strings unless told otherwise.
     writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, sep: str = ",", header: bool = True, schema=None
+    spark: SparkSession, path: str, sep: str = ",", header: bool = True, schema=None, null: str = ""
 ) -> DataFrame:
     """Read delimited text, inferring column types when no schema is given."""
-    reader = spark.read.option("sep", sep).option("header", str(header).lower())
+    reader = spark.read.option("sep", sep).option("header", str(header).lower()).option("nullValue", null).option("escape", '"')
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

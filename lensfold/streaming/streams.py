@@ -26,19 +26,24 @@ from lensfold.functions.vectors import is_finite_vector
 from lensfold.operators.features import latest_per_key
 from lensfold.operators.inference import embed_images
 from lensfold.operators.pca import PCAFit
+from lensfold.session import stored_table
 from lensfold.sources.archives import extract_members
 from lensfold.sources.files import content_hash
 from lensfold.sources.storage import session_setting
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``folder``: the parts landing in the folder
     ``<name>/`` when there is one, else the single file ``<name>.parquet``."""
     parts = f"{folder.rstrip('/')}/{name}"
-    try:
-        schema = spark.read.parquet(parts).schema
-        reader, source = spark.readStream.schema(schema), parts
-    except Exception:
+    landed = stored_table(spark, parts)
+    if landed is not None:
+        reader, source = spark.readStream.schema(landed.schema), parts
+    else:
         schema = spark.read.parquet(f"{parts}.parquet").schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
         source = folder
@@ -53,18 +58,26 @@ def run(writer, checkpoint: str, once: bool = False, state_partitions: int | Non
     Streams do not use adaptive execution, so the shuffle partition count
     in force when a stream first starts becomes its number of state
     partitions, kept in the checkpoint for good.  It is set here from the
-    cluster's cores (twice the default parallelism) unless given.
+    cluster's cores (twice the default parallelism) unless given.  State is
+    kept in RocksDB, on disk, since some streams remember every key for good.
     """
     spark = SparkSession.getActiveSession()
     parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    with session_setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(parts)), session_setting(spark, STATE_STORE_KEY, ROCKSDB):
         query = writer.start()
     query.awaitTermination()
     return query
 
 
+def _sorted_sink(rows: DataFrame, problem: str, sink: str):
+    """File sink that keeps rows with a problem apart, in the quarantine folder
+    ``sound=false``, so that readers of sound rows never open them."""
+    sorted_rows = rows.withColumn("sound", F.col(problem).isNull())
+    return sorted_rows.writeStream.format("parquet").partitionBy("sound").option("path", sink)
+
+
 def _per_batch_writer(target: str, select=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch if select is None else select(batch)
@@ -118,7 +131,7 @@ def unpack_stream(archives: DataFrame, sink: str, checkpoint: str, once: bool =
     """Append the members of arriving ``.zip`` uploads exactly once; uploads
     that do not open are kept in the same log with their problem."""
     members = extract_members(archives.where(F.col("path").endswith(".zip")))
-    return run(members.writeStream.format("parquet").option("path", sink), checkpoint, once)
+    return run(_sorted_sink(members, "problem", sink), checkpoint, once)
 
 
 # -- first copy of each content --------------------------------------------------------
@@ -183,7 +196,7 @@ def featurize_stream(
     embedded = embed_images(images, model, "content", "_e").select(
         "path", "label", F.col("_e.features").alias("features"), F.col("_e.error").alias("error")
     )
-    return run(embedded.writeStream.format("parquet").option("path", sink), checkpoint, once)
+    return run(_sorted_sink(embedded, "error", sink), checkpoint, once)
 
 
 # -- scoring arrivals with saved axes -------------------------------------------------------
@@ -214,4 +227,4 @@ def score_stream(
         F.when(ok, score(F.when(ok, F.col("features")))).alias("scores"),
         F.when(~ok | F.col("features").isNull(), F.lit("invalid features")).alias("problem"),
     )
-    return run(out.writeStream.format("parquet").option("path", sink), checkpoint, once)
+    return run(_sorted_sink(out, "problem", sink), checkpoint, once)

@@ -8,6 +8,7 @@ import pytest
 
 from lensfold.functions.images import PNG_SIGNATURE, DecodeError, decode_image
 from lensfold.functions.vectors import widen_array
+from lensfold.plans.reduce import read_wide_csv, write_wide_csv
 from lensfold.sources.storage import read_csv, write_csv
 
 
@@ -42,3 +43,12 @@ def test_widening_refuses_longer_arrays(spark):
     assert [tuple(r) for r in widen_array(rows, "features", width=2).collect()] == [(1.0, 2.0), (1.0, None), (None, None)]
     with pytest.raises(Exception, match="more than 1 values"):
         widen_array(rows, "features", width=1).collect()
+
+
+def test_wide_csv_returns_every_key(spark, scratch_dir):
+    # Made-up keys with everything that delimited text tends to change.
+    keys = ["", None, " Red Pear ", "a\nb", "a\r\nb", "back\\slash\\n", "\\N", 'say "hi", ok', '"', "\\", "007", "a,b", "\\\"x"]
+    rows = [(f"p{i}", key, i / 7) for i, key in enumerate(keys)]
+    target = os.path.join(scratch_dir, "wide.csv")
+    write_wide_csv(spark.createDataFrame(rows, "path string, label string, col0 double"), target)
+    assert sorted(tuple(r) for r in read_wide_csv(spark, target).select("path", "label", "col0").collect()) == sorted(rows)
