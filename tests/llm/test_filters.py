@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -64,10 +65,58 @@ def test_quality_agrees_with_labels(spark, sf):
     assert n[(1, True)] > 0.97 * (n[(1, True)] + n.get((1, False), 0))
 
 
-def test_model_is_a_distribution(spark):
-    model = quality.train(docs(spark, [(1, "abab abc abba cab"), (2, None), (3, ""), (4, "bac")]))
-    after = np.exp(model.logs.reshape(quality.SYMBOLS, quality.SYMBOLS, -1)).sum(axis=2)
-    assert np.allclose(after, 1, atol=1e-3)
+def kneser_ney(texts, order):
+    """Probability of a byte after others by a modified Kneser-Ney model of ``texts``, counted in plain dictionaries."""
+    padded = [bytes(order - 1) + text.encode() for text in texts]
+    counts = {order: Counter(t[i : i + order] for t in padded for i in range(len(t) - order + 1))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(run[1:] for run in counts[size + 1])
+    steps = {}
+    for size, own in counts.items():
+        n = Counter(own.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+        raw = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] else k * 0.5 for k in (1, 2, 3)]
+        steps[size] = [min(max(step, 0.05 * k), 0.95 * k) for k, step in enumerate(raw, 1)]
+
+    def probability(run):
+        if not run:
+            return 1 / 256
+        own = {r: n for r, n in counts[len(run)].items() if r[:-1] == run[:-1]}
+        total = sum(own.values())
+        if not total:
+            return probability(run[1:])
+        discount = {r: steps[len(run)][min(n, 3) - 1] for r, n in own.items()}
+        share = own.get(run, 0) - discount.get(run, 0)
+        return (share + sum(discount.values()) * probability(run[1:])) / total
+
+    return probability
+
+
+@pytest.mark.parametrize("common_runs", [0, 20, quality.COMMON_RUNS])
+def test_perplexity_equals_plain_counting(spark, common_runs):
+    learned = ["abab abc abba cab", "bac", "cab é cab", "aaaaaaa"]
+    asked = ["abba", "x", "é!é", "cab " * 30]
+    probability = kneser_ney(learned, quality.ORDER)
+    assert sum(probability(b" cab" + bytes([last])) for last in range(256)) == pytest.approx(1)
+    rows = [(n, text, text in learned) for n, text in enumerate([*learned, *asked, *asked[:1], None, ""])]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = quality.perplexities(texts, quality.train(quality.count_runs(texts)), common_runs).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        text = rows[row["doc_id"]][1]
+        if not text:
+            assert row["perplexity"] is None
+            continue
+        octets = bytes(quality.ORDER - 1) + text.encode()
+        logs = [np.log(probability(octets[i : i + quality.ORDER])) for i in range(len(text.encode()))]
+        assert row["perplexity"] == pytest.approx(np.exp(-np.mean(logs)))
+
+
+def test_long_texts_are_read_in_parts(monkeypatch):
+    text = "some wörds " * 50
+    whole = np.concatenate(list(quality.runs(text)))
+    monkeypatch.setattr(quality, "BYTES_AT_ONCE", 7)
+    assert len(whole) == len(text.encode()) and (np.concatenate(list(quality.runs(text))) == whole).all()
 
 
 def test_quality_of_odd_rows(spark):
