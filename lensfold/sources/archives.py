@@ -84,7 +84,8 @@ def extract_members(
     gives its later entry.  ``member_glob`` filters full member names.  An
     archive that does not open gives one row with null member and the
     problem.  With ``dest`` (a folder on a file system every executor
-    mounts), members are also written to ``dest/<archive name>/<member>``
+    mounts), members are also written to ``dest/<archive path>/<member>``, so
+    uploads of one name from different folders stay apart.  Files appear
     through a temporary name and an atomic rename; names that would escape
     the folder are never written and come back with a problem instead.
     """
@@ -132,7 +133,10 @@ def _local_path(folder: str) -> str:
 def _write_member(dest: str, archive: str, name: str, data: bytes):
     if _unsafe(name):
         return "unsafe member name escapes the target folder"
-    root = os.path.realpath(os.path.join(dest, os.path.basename(archive)))
+    below = re.sub("^[A-Za-z][A-Za-z0-9+.-]*:", "", archive).strip("/")
+    root = os.path.realpath(os.path.join(dest, below))
+    if not root.startswith(os.path.realpath(dest) + os.sep):
+        return "unsafe archive path escapes the target folder"
     target = os.path.realpath(os.path.join(root, name))
     if not target.startswith(root + os.sep):
         return "unsafe member name escapes the target folder"
