@@ -3,7 +3,8 @@
 Each job starts its stream on everything available, waits for it, and
 returns the resulting table.  Stream progress lives in a checkpoint folder
 under the job's folder; passing the same ``work`` folder again resumes
-where the previous run stopped.
+where the previous run stopped.  ``state_partitions`` spreads the state of a
+stream that remembers keys; it is fixed when the stream first starts.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
     return work or job_folder(spark, name)
 
 
-def stream_arrivals_hourly(spark: SparkSession, folder: str, work: str | None = None, once: bool = False, max_files: int | None = None) -> DataFrame:
+def stream_arrivals_hourly(
+    spark: SparkSession, folder: str, work: str | None = None, once: bool = False, max_files: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Image files per class and hour of modification, counted as a stream
     that accepts files arriving up to four days late."""
     w = _work(spark, "arrivals-hourly", work)
-    st.arrivals_hourly(st.table_stream(spark, folder, "image_files", max_files), f"{w}/counts", f"{w}/checkpoint", once=once)
+    st.arrivals_hourly(st.table_stream(spark, folder, "image_files", max_files), f"{w}/counts", f"{w}/checkpoint", once=once, state_partitions=state_partitions)
     return st.hourly_counts(spark, f"{w}/counts")
 
 
@@ -40,10 +43,12 @@ def stream_archive_extract(spark: SparkSession, folder: str, work: str | None =
     return log.where("sound = 'true'").select("archive", "member", "length", "content")
 
 
-def stream_dedupe_files(spark: SparkSession, folder: str, work: str | None = None, once: bool = False, max_files: int | None = None) -> DataFrame:
+def stream_dedupe_files(
+    spark: SparkSession, folder: str, work: str | None = None, once: bool = False, max_files: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """One image file per distinct content, as files stream in."""
     w = _work(spark, "dedupe-stream", work)
-    st.dedupe_stream(st.table_stream(spark, folder, "image_files", max_files), f"{w}/firsts", f"{w}/checkpoint", once=once)
+    st.dedupe_stream(st.table_stream(spark, folder, "image_files", max_files), f"{w}/firsts", f"{w}/checkpoint", once=once, state_partitions=state_partitions)
     return spark.read.parquet(f"{w}/firsts").select("content_sha256", "path", "label")
 
 

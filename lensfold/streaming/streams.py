@@ -93,7 +93,9 @@ def _changes(spark: SparkSession, target: str) -> DataFrame:
 # -- arrivals per class and hour ---------------------------------------------------
 
 
-def arrivals_hourly(files: DataFrame, sink: str, checkpoint: str, lateness: str = "4 days", once: bool = False) -> StreamingQuery:
+def arrivals_hourly(
+    files: DataFrame, sink: str, checkpoint: str, lateness: str = "4 days", once: bool = False, state_partitions: int | None = None
+) -> StreamingQuery:
     """Count image files per class and UTC hour of modification.
 
     The watermark lets files arrive up to ``lateness`` after newer ones and
@@ -110,7 +112,7 @@ def arrivals_hourly(files: DataFrame, sink: str, checkpoint: str, lateness: str
         .select("label", F.col("w.start").alias("hour_start"), "files")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink))
-    return run(writer, checkpoint, once)
+    return run(writer, checkpoint, once, state_partitions)
 
 
 def hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -137,14 +139,16 @@ def unpack_stream(archives: DataFrame, sink: str, checkpoint: str, once: bool =
 # -- first copy of each content --------------------------------------------------------
 
 
-def dedupe_stream(files: DataFrame, sink: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+def dedupe_stream(
+    files: DataFrame, sink: str, checkpoint: str, once: bool = False, state_partitions: int | None = None
+) -> StreamingQuery:
     """Let each distinct image content through once; the seen hashes live in
     the stream's state store and survive restarts."""
     images = files.where(image_file("path", "length")).select(
         content_hash("content").alias("content_sha256"), "path", label_from_path("path").alias("label")
     )
     first = images.dropDuplicates(["content_sha256"])
-    return run(first.writeStream.format("parquet").option("path", sink), checkpoint, once)
+    return run(first.writeStream.format("parquet").option("path", sink), checkpoint, once, state_partitions)
 
 
 # -- keeping the feature table current -----------------------------------------------------

@@ -42,6 +42,12 @@ def test_arrivals_hourly_equals_batch(spark, sf):
     assert_same(jobs.stream_arrivals_hourly(spark, sf), duckdb_frame(sf, jobs.STREAM_ARRIVALS_HOURLY_SQL), key=["label", "hour_start"])
 
 
+def test_state_partitions_can_be_set(spark, landing, scratch_dir):
+    work = f"{scratch_dir}/dedupe"
+    jobs.stream_dedupe_files(spark, landing, work=work, state_partitions=3)
+    assert sorted(name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()) == ["0", "1", "2"]
+
+
 def test_feature_upsert_equals_dedupe(spark, sf, parts, landing, scratch_dir):
     work = f"{scratch_dir}/upsert"
     jobs.stream_feature_upsert(spark, landing, work=work, max_files=1)
