@@ -24,6 +24,8 @@ LANDING_ROOT = "file:/mnt/landing/produce/Test"
 
 # Trial-run share of the project: 330 images out of 22,819.
 TRIAL_FRACTION = 330 / 22819
+# Parts in which the sample candidates of one class are ranked.
+SAMPLE_PARTS = 64
 
 # DuckDB: image files of the listing, with their label.
 IMAGE_FILES_SQL = """
@@ -145,8 +147,13 @@ def stratified_sample(spark: SparkSession, folder: str, fraction: float = TRIAL_
     )
     short = sizes.select(*keys).join(enough, keys, "left_anti")
     pool = cand.join(enough, keys, "left_semi").unionByName(sized.join(short, keys, "left_semi"))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("h"))
-    return pool.withColumn("r", rank).where(F.col("r") <= F.col("k")).select("path", "label")
+    # Hash ranges of a class are ranked side by side and shifted by the sizes of those before them.
+    pool = pool.withColumn("part", F.floor(_hash_fraction(F.col("h")) / cut * SAMPLE_PARTS))
+    parts = pool.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy(*keys).orderBy("part")) - F.col("n")
+    rank = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("h"))
+    ranked = pool.withColumn("r", rank).join(parts.select(*keys, "part", earlier.alias("before")), [*keys, "part"])
+    return ranked.where(F.col("r") + F.col("before") <= F.col("k")).select("path", "label")
 
 
 STRATIFIED_SAMPLE_SQL = f"""
