@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 # SPDX identifier -> names under which notices refer to the licence.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -67,9 +70,56 @@ OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
 
+# Where the terms end and advice on how to use the licence begins.
+TERMS_END = re.compile(r"\n *END OF TERMS AND CONDITIONS *\n")
+# Headings under which short licences are given besides their name.
+HEADINGS = ["{name}", "The {name}", "The {name} ({short})", "{name} ({short})"]
+LATER = re.compile(r"either (version \d) of the License, or\s+\(at your option\) any later version")
+
+
+def full_text(license_id: str) -> str:
+    """The complete text of a licence in ``NAMES``."""
+    own = {"MIT": MIT, "ISC": ISC}
+    return own.get(license_id) or files(__package__).joinpath("license_texts", f"{license_id}.txt").read_text("utf-8")
+
+
+def _forms(license_id: str) -> list[str]:
+    """The forms in which the complete text of a licence is handed on."""
+    text = full_text(license_id)
+    if license_id in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        body = text.partition("\n\n")[2] if license_id in ("MIT", "ISC") else text
+        headings = [h.format(name=name, short=license_id.split("-")[0]) for name in NAMES[license_id] for h in HEADINGS]
+        bodies = {body, re.sub(r"(?m)^\d\. ", "* ", body)}
+        return [f"{heading}\n\n{b}" for heading in ["", *headings] for b in bodies]
+    terms = TERMS_END.split(text)[0]
+    forms = [text, terms, f"{terms}\nEND OF TERMS AND CONDITIONS"]
+    if license_id.startswith("CC-"):
+        # The licence proper stands between remarks on Creative Commons.
+        title, _, terms, _ = re.split(r"\n=+\n", text)
+        forms += [terms, f"{title}\n{terms}"]
+    return forms
+
+
+def header_notices() -> list[tuple[str, str]]:
+    """``(SPDX identifier, text)`` of the notices that licences ask to put at the head of files."""
+    apache, mpl = full_text("Apache-2.0"), full_text("MPL-2.0")
+    notices = [
+        ("Apache-2.0", apache[apache.index("Licensed under the Apache License") :]),
+        ("MPL-2.0", re.search(r"This Source Code Form is subject to.*?MPL/2\.0/\.", mpl, re.DOTALL)[0]),
+    ]
+    program = {i: re.search(r"This program is free software.*?(licenses/>|USA)\.", full_text(i), re.DOTALL)[0] for i in ("GPL-2.0-only", "GPL-3.0-only", "AGPL-3.0-only")}
+    program["LGPL-3.0-only"] = program["GPL-3.0-only"].replace("GNU General", "GNU Lesser General")
+    for license_id, notice in program.items():
+        address = re.sub(r"if not, write to.*", "If not, see <https://www.gnu.org/licenses/>.", notice, flags=re.DOTALL)
+        for text in {notice, address}:
+            notices.append((license_id.replace("-only", "-or-later"), text))
+            notices += [(license_id, LATER.sub(only, text)) for only in (r"\1 of the License", r"\1")]
+    return notices
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """``(SPDX identifier, text)`` of every full text and one-line notice."""
-    texts = [("MIT", MIT), ("MIT", MIT.partition("\n\n")[2]), ("ISC", ISC), ("ISC", ISC.partition("\n\n")[2])]
+    """``(SPDX identifier, text)`` of every full text, header notice and one-line notice."""
+    texts = [(license_id, form) for license_id in NAMES for form in _forms(license_id)] + header_notices()
     for license_id, names in NAMES.items():
         texts.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         for name in names:

@@ -1,6 +1,6 @@
 """Licence lookup by the digest of a text's canonical form.
 
-A text is reduced until copies of one licence look the same: copyright lines
+A text is reduced until copies of one licence look the same: copyright statements
 go, case, punctuation and spacing are evened out, and equivalent
 spellings become one.  The digest of the entire result is then joined with the digests
 of known licences.
@@ -23,15 +23,27 @@ SPELLINGS = {
     " merchantibility": " merchantability",
     " copyright owner": " copyright holder",
     " v ": " version ",
+    " https ": " http ",
+    " all rights reserved ": " ",
 }
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright\b(?! notice)|\(c\)|©|all rights reserved).*$"
+# Words that follow "copyright" or "(c)" where a licence speaks of copyright, which can be at the start of a line.
+TERMS = (
+    r"and|or|on|if|in|is|are|to|then|also|more|like|those|under|you|including|resulting|the\W+software|certain|holders?|owners?|ownership"
+    "|notices?|laws?|licen[sc]es?|permissions?|treaty|line|disclaimer|interests?|doctrines?|patent|statements?"
+)
+# A statement ends with its line, or before a sentence or the first words of a licence.
+NEXT = (
+    r"(?-i:(?<=\p{L}{3}\.\s{1,2})\p{Lu}\p{Ll}+\s\p{Ll})|all rights reserved|spdx-license|redistribution and use|everyone is permitted"
+    r"|permission (?:is hereby|to use)|(?:licen[sc]ed|released|distributed|available) under|this \w+ is "
+)
+COPYRIGHT_STATEMENT = rf"(?im)^[^\p{{L}}\n]*(?:copyright\b|\(c\)|©)(?![^\p{{L}}\p{{N}}]*(?:{TERMS})\b).*?(?={NEXT}|$)"
 #: Up to this many known licences (about 100 MB) are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_LICENSES = 1_000_000
 
 
 def canonical(text: Column) -> Column:
     """``text`` in the form in which licences are compared; null counts as empty."""
-    kept = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " ")
+    kept = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_STATEMENT, " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))

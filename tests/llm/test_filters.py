@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import corpus_pipeline
 from lensfold.llm import language_id, quality
 from lensfold.llm.decontamination import find_benchmark_items
 from lensfold.llm.jobs import document_languages, document_quality
-from lensfold.llm.known_licenses import ISC, MIT, known_texts
+from lensfold.llm.known_licenses import ISC, MIT, NAMES, full_text, known_texts
 from lensfold.llm.licenses import match_licenses, scan_licenses
 
 
@@ -31,6 +32,29 @@ def test_licenses_in_other_clothes(spark):
     assert scan_licenses(docs(spark, []), known).count() == 0
 
 
+def test_full_texts_of_all_licenses_at_any_width(spark):
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    texts = {license_id: full_text(license_id) for license_id in NAMES}
+    rows = [(n, text) for n, text in enumerate(texts.values())]
+    # Every word on a line of its own, except in lines with a copyright statement.
+    rows += [(100 + n, re.sub(r"(?m)^(?!.*Copyright [\[(]).*$", lambda m: m[0].replace(" ", "\n"), text)) for n, text in rows]
+    found = sorted((r["doc_id"], r["license_id"]) for r in match_licenses(docs(spark, rows), known).collect())
+    assert found == [(at + n, license_id) for at in (0, 100) for n, license_id in enumerate(texts)]
+
+
+def test_only_the_copyright_statement_is_ignored(spark):
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    # Holders made up for the test.
+    texts = [
+        "Copyright 2020 Foo. Licensed under the MIT License.",
+        "© 2020 J. Smith and others. All rights reserved.\nReleased under the MIT License",
+        "Copyright Foo Inc. and contributors\n" + MIT.replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS"),
+        "Copyright 2020 Foo. Some other terms apply.\n" + MIT,
+    ]
+    found = match_licenses(docs(spark, list(enumerate(texts))), known).collect()
+    assert sorted((r["doc_id"], r["license_id"]) for r in found) == [(0, "MIT"), (1, "MIT"), (2, "MIT")]
+
+
 def test_languages_held_out(spark, sf):
     truth = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, sf).where("held_out").join(truth, "doc_id")
