@@ -170,7 +170,7 @@ def perplexities(docs: DataFrame, model: DataFrame, common_runs: int = COMMON_RU
     return narrow.join(rest, "place", "left").select(*[F.col("doc")[c].alias(c) for c in others], perplexity.alias("perplexity"))
 
 
-def rate_quality(docs: DataFrame, trusted_ids: DataFrame, low: float = 0.001, high: float = 0.999) -> DataFrame:
+def rate_quality(docs: DataFrame, trusted_ids: DataFrame, low: float = 0.001, high: float = 0.99) -> DataFrame:
     """One row per document: ``doc_id, lang, trusted, perplexity, kept``.
 
     ``trusted_ids`` names the trusted documents in a column ``doc_id``.  The model

@@ -81,7 +81,9 @@ def test_codewords_are_far_apart():
         assert min(apart) >= max(1, code.shape[1] // 5)
 
 
-def test_quality_agrees_with_labels(spark, sf):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_agrees_with_labels(spark, data_dir, size):
+    sf = os.path.join(data_dir, size)
     labels = spark.read.parquet(f"{sf}/labels.parquet").select("doc_id", "quality")
     counts = document_quality(spark, sf).join(labels, "doc_id").groupBy("quality", "kept").count().collect()
     n = {(r["quality"], r["kept"]): r["count"] for r in counts}
