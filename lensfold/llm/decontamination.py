@@ -1,8 +1,8 @@
 """Search for benchmark items inside training documents.
 
-Documents are compared with each item in windows of the item's own size.  Only windows
-that line up with the item at a shared word shingle can resemble it, so
-only those get a SimHash.  An index over blocks of the items' fingerprints finds
+Documents are compared with each item in windows of the item's own size.  The most
+similar window lines up with the item at a shared word shingle or lies between
+two that do, so only those get a SimHash.  An index over blocks of the items' fingerprints finds
 every window within the Hamming radius, and the similarity of the
 shingles, weighted by how often they occur, decides.
 """
@@ -52,15 +52,35 @@ def _blocks(fingerprint: str) -> Column:
 
 
 def block_index(items: DataFrame, radius: int) -> DataFrame:
-    """``item_id, item_fingerprint, block, value``: every value that a block may have.
+    """``item, item_fingerprint, block, value``: every value that a block may have.
 
     Of fingerprints at most ``radius`` bits apart, some block is at most
     ``radius // BLOCKS`` bits apart, so looking up each block loses none.
     """
     near = [d for d in range(1 << BLOCK_BITS) if d.bit_count() <= radius // BLOCKS]
-    blocks = items.select("item_id", F.col("fingerprint").alias("item_fingerprint"), F.posexplode(_blocks("fingerprint")).alias("block", "own"))
+    blocks = items.select("item", F.col("fingerprint").alias("item_fingerprint"), F.posexplode(_blocks("fingerprint")).alias("block", "own"))
     change = F.explode(F.array(*map(F.lit, near))).alias("change")
-    return blocks.select("*", change).select("item_id", "item_fingerprint", "block", F.col("own").bitwiseXOR(F.col("change")).alias("value"))
+    return blocks.select("*", change).select("item", "item_fingerprint", "block", F.col("own").bitwiseXOR(F.col("change")).alias("value"))
+
+
+def _with_starts_between(pairs: DataFrame, similarity: float) -> Column:
+    """``begins`` of each row in order, and the starts between neighbours that may be more similar than both.
+
+    Words put into or taken out of a copy shift its parts against each other, and the best window
+    can lie between them.  A window needs ``similarity * size`` shared shingles.  Between two
+    neighbours it has at most ``2 * size`` less their distance, so wider gaps hold none.
+    """
+    enough = pairs["n_shared"] >= similarity * pairs["size"]
+    widest = (2 - similarity) * pairs["size"]
+
+    def filled(begins: Column) -> Column:
+        def up_to_next(begin: Column, at: Column) -> Column:
+            after = F.get(begins, at + 1)
+            return F.sequence(begin, F.when(enough & (after - begin <= widest), after - 1).otherwise(begin))
+
+        return F.flatten(F.transform(begins, up_to_next))
+
+    return let(F.sort_array(pairs["begins"]), filled)
 
 
 def find_benchmark_items(
@@ -76,17 +96,20 @@ def find_benchmark_items(
     Repeated rows and items change nothing; items that share an ``item_id`` count as one with both
     texts' shingles.  Rows without an identifier are left out.
     """
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct()
-    known = items.select("item_id", shingle_hashes(F.col("text"), shingle).alias("hashes"))
-    known = saved(known.select("item_id", F.size("hashes").alias("size"), F.posexplode("hashes").alias("place", "hash")), "item-shingles")
+    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").alias("item"), "text").distinct()
+    known = items.select("item", shingle_hashes(F.col("text"), shingle).alias("hashes"))
+    known = saved(known.select("item", F.size("hashes").alias("size"), F.posexplode("hashes").alias("place", "hash")), "item-shingles")
 
     # Where each item would have to begin for one of its shingles to lie where the document has it.
     texts = docs.where("doc_id IS NOT NULL")
     hashed = texts.select("doc_id", F.posexplode(shingle_hashes(F.col("text"), shingle)).alias("at", "hash"))
     lookup = broadcast_if_small(known, MAX_BROADCAST_ROWS)
     begin = F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("begin")
-    lined_up = hashed.join(lookup, "hash").select("doc_id", "item_id", begin, "size").distinct()
-    wanted = saved(lined_up.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "begin", "size")).alias("wanted")), "item-windows")
+    places = hashed.join(lookup, "hash").select("doc_id", "item", "size", "at", begin)
+    pairs = places.groupBy("doc_id", "item", "size").agg(F.collect_set("begin").alias("begins"), F.size(F.collect_set("at")).alias("n_shared"))
+    begins = F.explode(_with_starts_between(pairs, similarity)).alias("begin")
+    lined_up = pairs.select("doc_id", "item", begins, "size")
+    wanted = saved(lined_up.groupBy("doc_id").agg(F.collect_list(F.struct("item", "begin", "size")).alias("wanted")), "item-windows")
 
     # The shingles of those windows.
     found = texts.select("doc_id", "text").join(wanted.withColumnRenamed("doc_id", "wanted_id"), F.col("doc_id") == F.col("wanted_id"))
@@ -95,31 +118,32 @@ def find_benchmark_items(
         return F.transform(
             "wanted",
             lambda w: F.struct(
-                w["item_id"].alias("item_id"), w["begin"].alias("begin"), F.slice(hashes, w["begin"] + 1, w["size"]).alias("hashes")
+                w["item"].alias("item"), w["begin"].alias("begin"), F.slice(hashes, w["begin"] + 1, w["size"]).alias("hashes")
             ),
         )
 
     windows = found.select("doc_id", F.inline(let(shingle_hashes(F.col("text"), shingle), cut))).distinct()
-    key = ["doc_id", "item_id", "begin"]
+    key = ["doc_id", "item", "begin"]
     shingles = saved(windows.select(*key, F.explode("hashes").alias("hash")), "window-shingles")
 
     # Windows within the radius of their item.
-    index = block_index(simhash_of(known, "item_id"), radius)
+    index = block_index(simhash_of(known, "item"), radius)
     blocks = simhash_of(shingles, *key).select(*key, "fingerprint", F.posexplode(_blocks("fingerprint")).alias("block", "value"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))).alias("distance")
-    near = blocks.join(index, ["item_id", "block", "value"]).select(*key, distance).where(F.col("distance") <= radius).distinct()
+    near = blocks.join(index, ["item", "block", "value"]).select(*key, distance).where(F.col("distance") <= radius).distinct()
 
     # Their exact similarity: shared over joint shingle occurrences.
     in_window = shingles.groupBy(*key, "hash").agg(F.count("*").alias("here"))
-    in_item = known.groupBy("item_id", "hash").agg(F.count("*").alias("there"))
-    shared = in_window.join(in_item, ["item_id", "hash"]).groupBy(*key).agg(F.sum(F.least("here", "there")).alias("shared"))
+    in_item = known.groupBy("item", "hash").agg(F.count("*").alias("there"))
+    shared = in_window.join(in_item, ["item", "hash"]).groupBy(*key).agg(F.sum(F.least("here", "there")).alias("shared"))
     lengths = shingles.groupBy(*key).agg(F.count("*").alias("n_here"))
-    item_lengths = known.groupBy("item_id").agg(F.count("*").alias("n_there"))
-    alike = near.join(shared, key).join(lengths, key).join(item_lengths, "item_id")
+    item_lengths = known.groupBy("item").agg(F.count("*").alias("n_there"))
+    alike = near.join(shared, key).join(lengths, key).join(item_lengths, "item")
     alike = alike.withColumn("similarity", F.col("shared") / (F.col("n_here") + F.col("n_there") - F.col("shared")))
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("closeness"), (-F.col("begin")).alias("early"), "n_here")).alias("best")
     return (
         alike.where(F.col("similarity") >= similarity)
+        .withColumnRenamed("item", "item_id")
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select(

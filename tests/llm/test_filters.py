@@ -174,6 +174,25 @@ def test_benchmark_items(spark, item_words):
     assert find_benchmark_items(docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_edited_item_between_two_line_ups(spark, item_words):
+    edited = ["x", *item_words[1:30], "new", "words", *item_words[30:-1], "y"]
+    text = " ".join(["before"] * 20 + edited + ["after"] * 20)
+    benchmark = spark.createDataFrame([(10, " ".join(item_words))], "item_id long, text string")
+    words, size = text.split(), len(item_words)
+
+    def shingles(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    item = shingles(item_words)
+    windows = [shingles(words[i : i + size]) for i in range(len(words) - size + 1)]
+    best = max((w & item).total() / (w | item).total() for w in windows)
+    at_line_ups = max((windows[i] & item).total() / (windows[i] | item).total() for i in (20, 22))
+    threshold = (best + at_line_ups) / 2
+    assert at_line_ups < threshold < best
+    found = find_benchmark_items(docs(spark, [(1, text)]), benchmark, similarity=threshold).collect()
+    assert [(r["first_word"], r["similarity"]) for r in found] == [(21, pytest.approx(best))]
+
+
 def test_pipeline(spark, sf):
     documents = spark.read.parquet(f"{sf}/documents.parquet")
     at = documents
