@@ -93,10 +93,12 @@ def find_benchmark_items(
     ignored.  At a similarity of 0.8 about 10 of 64 fingerprint bits differ, give or take
     3, so the default ``radius`` leaves room for over four deviations.  Null and
     empty texts match nothing, nor do items of fewer than ``shingle`` words.
-    Repeated rows and items change nothing; items that share an ``item_id`` count as one with both
-    texts' shingles.  Rows without an identifier are left out.
+    Repeated rows and items change nothing.  Texts that share an ``item_id``, or have none, are
+    searched one by one and reported in one row, for the best of them.  Documents without an
+    identifier are left out.
     """
-    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").alias("item"), "text").distinct()
+    texts_of_items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.collect_set(F.struct("item_id")).alias("ids"))
+    items = saved(texts_of_items.select(F.monotonically_increasing_id().alias("item"), "text", "ids"), "items")
     known = items.select("item", shingle_hashes(F.col("text"), shingle).alias("hashes"))
     known = saved(known.select("item", F.size("hashes").alias("size"), F.posexplode("hashes").alias("place", "hash")), "item-shingles")
 
@@ -143,7 +145,7 @@ def find_benchmark_items(
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("closeness"), (-F.col("begin")).alias("early"), "n_here")).alias("best")
     return (
         alike.where(F.col("similarity") >= similarity)
-        .withColumnRenamed("item", "item_id")
+        .join(items.select("item", F.inline("ids")), "item")
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select(

@@ -193,6 +193,13 @@ def test_edited_item_between_two_line_ups(spark, item_words):
     assert [(r["first_word"], r["similarity"]) for r in found] == [(21, pytest.approx(best))]
 
 
+def test_items_that_share_an_identifier_or_have_none(spark, item_words):
+    one, two, three = (" ".join(f"{word}{n}" for word in item_words) for n in "abc")
+    benchmark = spark.createDataFrame([(10, one), (10, two), (None, three), (11, one)], "item_id long, text string")
+    found = find_benchmark_items(docs(spark, [(1, one), (2, two), (3, three)]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found} == {(1, 10, 1), (1, 11, 1), (2, 10, 1), (3, None, 1)}
+
+
 def test_pipeline(spark, sf):
     documents = spark.read.parquet(f"{sf}/documents.parquet")
     at = documents
