@@ -28,8 +28,14 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    found = identify_language(docs, train(docs))
+    """Drop documents in which no language can be told.
+
+    Without any labelled text to learn from, those are the texts that are null or have no letter.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return docs.where(found["lang"] != UNDETERMINED)
 
 

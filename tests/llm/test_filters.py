@@ -200,6 +200,12 @@ def test_items_that_share_an_identifier_or_have_none(spark, item_words):
     assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found} == {(1, 10, 1), (1, 11, 1), (2, 10, 1), (3, None, 1)}
 
 
+def test_documents_without_any_language_label_stay(spark, sf):
+    rows = docs(spark, [(1, "Some words"), (2, "漢字"), (3, "12 + 3!"), (4, ""), (5, None)]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, rows, sf)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_pipeline(spark, sf):
     documents = spark.read.parquet(f"{sf}/documents.parquet")
     at = documents
