@@ -2,7 +2,8 @@
 
 Each job is a function ``job(spark, folder) -> DataFrame`` that reads whole
 tables from ``folder``: ``documents`` (``doc_id, text, lang, source, n_chars``),
-``benchmark`` (``item_id, text``) and ``labels`` (``doc_id, quality, toxic``).
+``benchmark`` (``item_id, text``), ``labels`` (``doc_id, quality, toxic``) and
+``embeddings`` (``vec_id, embedding``).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensfold.llm import language_id, quality, sharding
+from lensfold.llm.bpe import decode_ids, encode_texts
 from lensfold.llm.decontamination import find_benchmark_items
 from lensfold.llm.exact_dedup import exact_duplicates
 from lensfold.llm.known_licenses import known_texts
@@ -21,6 +23,7 @@ from lensfold.llm.line_dedup import drop_repeated_lines
 from lensfold.llm.packing import pack_documents
 from lensfold.llm.simhash_dedup import near_duplicates
 from lensfold.llm.substring_dedup import repeated_passages
+from lensfold.llm.whitening import whiten
 from lensfold.session import read_table
 
 SHARDS = 8
@@ -91,3 +94,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item."""
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every embedding on the eight leading components, scaled to unit variance."""
+    found = whiten(read_table(spark, folder, "embeddings"), "embedding", "vec_id")
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and digests of their ids and of the text these decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    found = decode_ids(encode_texts(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
