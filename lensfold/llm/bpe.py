@@ -11,23 +11,27 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How byte-level vocabularies cut a text into words before they encode it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters of text handled at once, which bounds the size of the trie.
-CHARACTERS_AT_ONCE = 4_000_000
-#: Words whose ids a Python worker remembers before it starts afresh (about 200 MB).
-MAX_KNOWN_WORDS = 800_000
-#: Pairs of tokens whose border a Python worker remembers (about 200 MB).
-MAX_KNOWN_PAIRS = 1_500_000
+#: The same for texts of ASCII characters only, where it is three times as fast.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Bytes of text, or ids, handled at once, which bounds the size of the trie.
+AT_ONCE = 500_000
+#: Words whose ids a Python worker remembers before it starts afresh (about 60 MB).
+MAX_KNOWN_WORDS = 400_000
+#: Pairs of tokens whose border a Python worker remembers (about 60 MB).
+MAX_KNOWN_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,6 +44,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
+def split_words(text: str) -> list[str]:
+    return (ASCII_WORDS if text.isascii() else WORDS).findall(text)
+
+
+class Borders(dict):
+    """Whether two tokens stay apart when they stand side by side, worked out when first asked."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) > MAX_KNOWN_PAIRS:
+            self.clear()
+        self[pair] = apart = self.vocabulary.merge_across(*pair) is None
+        return apart
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary.  Tokens are numbered by when their merge applies, single bytes first."""
 
@@ -69,7 +90,7 @@ class Vocabulary:
         self.tokens = {self.octets[n]: n for n in range(256)} | {
             self.octets[token]: token for token, pair in self.parts.items() if self.merge_across(*pair) == token
         }
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart = Borders(self)
         self.known: dict[str, bytes] = {}
 
     def _forms(self, token: int, side: int, found: dict[int, list[int]]) -> list[int]:
@@ -97,15 +118,6 @@ class Vocabulary:
             else:
                 j += 1
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        pair = left, right
-        known = self.apart.get(pair)
-        if known is None:
-            if len(self.apart) > MAX_KNOWN_PAIRS:
-                self.apart.clear()
-            known = self.apart[pair] = self.merge_across(left, right) is None
-        return known
-
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct words, as little-endian unsigned 32-bit bytes."""
         trie: dict = {}
@@ -119,7 +131,7 @@ class Vocabulary:
                 node = below
             node["word"] = word
 
-        found, tokens, apart = {}, self.tokens, self._stay_apart
+        found, tokens, apart = {}, self.tokens, self.apart
         last, ids = [-1], [b""]  # of every prefix on the way to the current node: its last token and its ids
         waiting = [(b"", trie)]
         while waiting:
@@ -127,9 +139,10 @@ class Vocabulary:
             depth = len(path)
             if depth:
                 del last[depth:], ids[depth:]
-                start = depth - 1
-                while (token := tokens.get(path[start:])) is None or (start and not apart(last[start], token)):
-                    start -= 1
+                for start in range(depth - 1, -1, -1):
+                    token = tokens.get(path[start:])
+                    if token is not None and (not start or apart[last[start], token]):
+                        break
                 last.append(token)
                 ids.append(ids[start] + self.ids[token])
             for key, below in node.items():
@@ -142,7 +155,7 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts.  Names of special tokens in a text count as these tokens."""
         parts = [self.special_names.split(text) for text in texts]  # every second part is a special token
-        words = [[WORDS.findall(part) if n % 2 == 0 else part for n, part in enumerate(own)] for own in parts]
+        words = [[split_words(part) if n % 2 == 0 else part for n, part in enumerate(own)] for own in parts]
         distinct = {word for own in words for part in own[::2] for word in part}
         new = distinct.difference(self.known)
         if len(self.known) + len(new) > MAX_KNOWN_WORDS:
@@ -166,17 +179,12 @@ def vocabulary(tokenizer_file: str) -> Vocabulary:
     return Vocabulary(tokenizer_file)
 
 
-def portions(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``CHARACTERS_AT_ONCE`` characters."""
-    own, size = [], 0
-    for text in texts:
-        own.append(text)
-        size += len(text)
-        if size >= CHARACTERS_AT_ONCE:
-            yield own
-            own, size = [], 0
-    if own:
-        yield own
+def portions(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in batches whose ``sizes`` add up to about ``AT_ONCE``."""
+    group = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // AT_ONCE
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, stop - start)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -190,13 +198,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(tokenizer_file)
         for batch in batches:
-            at = 0
-            for texts in portions(batch["text"].to_pylist()):
-                found = words.encode(texts)
+            for part in portions(batch, pc.binary_length(batch["text"])):
+                found = words.encode(part["text"].to_pylist())
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), ids], ["doc_id", "ids"])
-                at += len(texts)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
     source = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return source.mapInArrow(encode, "doc_id long, ids array<int>")
@@ -208,7 +214,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(tokenizer_file)
         for batch in batches:
-            texts = [words.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in batch["ids"]]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            for part in portions(batch, pc.list_value_length(batch["ids"])):
+                texts = [words.decode(ids or ()) for ids in part["ids"].to_pylist()]
+                yield part.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
