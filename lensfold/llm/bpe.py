@@ -215,7 +215,9 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         words = vocabulary(tokenizer_file)
         for batch in batches:
             for part in portions(batch, pc.list_value_length(batch["ids"])):
-                texts = [words.decode(ids or ()) for ids in part["ids"].to_pylist()]
+                ends = np.cumsum(pc.list_value_length(part["ids"]).fill_null(0).to_numpy()).tolist()
+                ids = part["ids"].flatten().to_numpy().tolist()
+                texts = [words.decode(ids[start:stop]) for start, stop in zip([0, *ends], ends)]
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
