@@ -1,8 +1,8 @@
 """Pixel functions: decoding, bicubic resizing and scaling of images.
 
 These are the per-image helpers that Arrow-batched pandas UDFs run on the
-executors.  PNG files are decoded with ``zlib`` and NumPy, JPEG contents with
-Pillow (folders of JPEG files need no Pillow, see ``lensfold.sources.images``).
+executors.  PNG files are decoded with ``zlib`` and NumPy; JPEGs are decoded by the
+JVM before (see ``lensfold.sources.jpegs``), or here where Pillow is installed.
 Decoded images are always 8-bit RGB: gray is repeated to three channels and
 alpha is dropped.
 
@@ -42,6 +42,8 @@ except ImportError:
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 JPEG_SIGNATURE = b"\xff\xd8\xff"
+# Starts contents that Spark's image source has decoded; height, width and RGB bytes follow.
+PIXELS_SIGNATURE = b"\x00decoded pixels\n"
 
 # Channels per pixel and allowed bit depths for each PNG colour type.
 PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -192,6 +194,12 @@ def decode_image(data: bytes) -> np.ndarray:
     if data is None or len(data) == 0:
         raise DecodeError("empty content")
     data = bytes(data)
+    if data.startswith(PIXELS_SIGNATURE):
+        start = len(PIXELS_SIGNATURE)
+        height, width = struct.unpack_from(">II", data, start)
+        if not height:
+            raise DecodeError("undecodable image")
+        return np.frombuffer(data, np.uint8, offset=start + 8).reshape(height, width, 3)
     if data.startswith(PNG_SIGNATURE):
         try:
             return decode_png(data)
@@ -203,8 +211,8 @@ def decode_image(data: bytes) -> np.ndarray:
         raise DecodeError(problem)
     if _PIL is None:
         raise MissingDecoder(
-            "JPEG contents of a table need Pillow on the executors; "
-            "for a folder of files use lensfold.plans.featurize.featurize_photos"
+            "JPEG contents need Pillow on the executors, or pass the table "
+            "through lensfold.sources.jpegs.decodable first"
         )
     try:
         with _PIL.open(io.BytesIO(data)) as im:
@@ -309,6 +317,23 @@ def decode(content) -> Column:
     return _decode_udf(content if isinstance(content, Column) else F.col(content))
 
 
+SIZE_TYPE = StructType(
+    [StructField("height", IntegerType()), StructField("width", IntegerType()), StructField("error", StringType())]
+)
+
+
+@F.pandas_udf(SIZE_TYPE)
+def _size_udf(content: pd.Series) -> pd.DataFrame:
+    found = [_try_decode(blob) for blob in content]
+    sizes = [(None, None, problem) if px is None else (*px.shape[:2], None) for px, problem in found]
+    return pd.DataFrame(sizes, columns=["height", "width", "error"]).astype({"height": "Int32", "width": "Int32"})
+
+
+def image_size(content) -> Column:
+    """Struct of ``height, width, error`` for encoded bytes; the pixels stay in the Python worker."""
+    return _size_udf(content if isinstance(content, Column) else F.col(content))
+
+
 @F.pandas_udf(StringType())
 def _status_udf(content: pd.Series) -> pd.Series:
     return pd.Series([_try_decode(b)[1] for b in content], dtype=object)
@@ -321,7 +346,7 @@ def decode_status(content) -> Column:
 
 @F.pandas_udf(StringType())
 def _jpeg_status_udf(content: pd.Series) -> pd.Series:
-    return pd.Series([jpeg_problem(bytes(b)) for b in content], dtype=object)
+    return pd.Series([None if b is None else jpeg_problem(bytes(b)) for b in content], dtype=object)
 
 
 def jpeg_status(content) -> Column:
@@ -329,6 +354,27 @@ def jpeg_status(content) -> Column:
     return _jpeg_status_udf(content if isinstance(content, Column) else F.col(content))
 
 
+def rgb_pixels(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
+    """Pixels of Spark's image source, which are gray, BGR or BGRA, as RGB."""
+    pixels = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
+    return np.repeat(pixels, 3, axis=2) if channels == 1 else pixels[:, :, 2::-1]
+
+
+@F.pandas_udf(BinaryType())
+def _pixel_content_udf(data: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
+    out = []
+    for blob, h, w, c in zip(data, height, width, channels):
+        found = h is not None and h > 0
+        body = rgb_pixels(blob, h, w, c).tobytes() if found else b""
+        out.append(PIXELS_SIGNATURE + struct.pack(">II", *((h, w) if found else (0, 0))) + body)
+    return pd.Series(out, dtype=object)
+
+
+def pixel_content(data, height, width, channels) -> Column:
+    """What Spark's image source returns, in a form that the functions for encoded bytes take."""
+    return _pixel_content_udf(*[x if isinstance(x, Column) else F.col(x) for x in (data, height, width, channels)])
+
+
 IMAGE_STATS_TYPE = StructType(
     [
         StructField("height", IntegerType()),

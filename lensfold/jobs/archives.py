@@ -27,7 +27,7 @@ def zip_uploads(archives: DataFrame) -> DataFrame:
 
 def unpack(archives: DataFrame, work: str, member_glob: str = "*", dest: str | None = None) -> DataFrame:
     """Extract members once into a staged table under ``work``; write the
-    quarantine (archives that do not open, members not written) beside it
+    quarantine (archives that do not open, members damaged or not written) beside it
     and return the member table read back."""
     spark = archives.sparkSession
     staged = f"{work}/staged-members"
@@ -37,7 +37,7 @@ def unpack(archives: DataFrame, work: str, member_glob: str = "*", dest: str | N
         rows.where(F.col("problem").isNotNull()).select("archive", "member", F.col("problem").alias("reason")),
         f"{work}/quarantine",
     )
-    return rows.where(F.col("member").isNotNull()).select("archive", "member", "length", "content")
+    return rows.where(F.col("content").isNotNull()).select("archive", "member", "length", "content")
 
 
 def extract_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from lensfold.functions.images import decode_status
 from lensfold.functions.paths import file_name, is_hidden_name, parent_folder
 from lensfold.operators.tables import preview_rows, rebalance
 from lensfold.session import job_folder, read_table, stable
+from lensfold.sources.jpegs import decodable
 from lensfold.sources.files import content_hash, image_files, inventory
 from lensfold.sources.storage import read_parquet, write_parquet
 
@@ -239,7 +240,7 @@ def validate_image_files(spark: SparkSession, folder: str, root: str = LANDING_R
         .when(parent_folder("path") == F.lit(root.rstrip("/")), "no_class")
     )
     checked = files.select("path", "content", cheap.alias("reason"))
-    decoded = checked.where(F.col("reason").isNull()).select(
+    decoded = decodable(checked.where(F.col("reason").isNull()).select("path", "content")).select(
         "path", F.when(decode_status(F.col("content")).isNotNull(), F.lit("undecodable")).alias("reason")
     )
     report = checked.where(F.col("reason").isNotNull()).select("path", "reason").unionByName(decoded)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensfold.functions.images import decode, decode_resized, image_stats, normalize_pixels as scale_pixels
-from lensfold.operators.inference import embed_images as embed, load_layers, load_network, spread_for_inference
+from lensfold.operators.inference import embed_images as embed, load_layers, load_network
 from lensfold.plans.featurize import featurize_files, store_features
 from lensfold.session import job_folder, read_table
 from lensfold.sources.files import image_files
+from lensfold.sources.jpegs import decodable
 
 # Model ids in the model table: the 1,280-output backbone and the compact
 # 64-output network.
@@ -32,7 +33,7 @@ def models_path(folder: str) -> str:
 def decode_images(spark: SparkSession, folder: str) -> DataFrame:
     """RGB pixels, height and width of every image file; null pixels and
     the problem for files that do not decode."""
-    files = spread_for_inference(_images(spark, folder).select("path", "label", "content"))
+    files = decodable(_images(spark, folder).select("path", "label", "content"))
     d = files.select("path", "label", decode("content").alias("d"))
     return d.select(
         "path", "label", "d.height", "d.width", "d.channels", "d.data", "d.error"
@@ -41,7 +42,7 @@ def decode_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: files, decodable files, and their height and width ranges."""
-    files = spread_for_inference(_images(spark, folder).select("label", "content"))
+    files = decodable(_images(spark, folder).select("label", "content"))
     s = files.select("label", image_stats("content").alias("s"))
     return s.groupBy("label").agg(
         F.count(F.lit(1)).alias("files"),
@@ -57,7 +58,7 @@ def image_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def pixel_channel_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per class, mean red, green and blue over every pixel of decodable images."""
-    files = spread_for_inference(_images(spark, folder).select("label", "content"))
+    files = decodable(_images(spark, folder).select("label", "content"))
     s = files.select("label", image_stats("content").alias("s")).where(F.col("s.height").isNotNull())
     agg = s.groupBy("label").agg(
         F.count(F.lit(1)).alias("images"),
@@ -78,7 +79,7 @@ def pixel_channel_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def resize_images(spark: SparkSession, folder: str, height: int = 224, width: int = 224) -> DataFrame:
     """Every decodable image file stretched to ``height x width`` RGB bytes."""
-    files = spread_for_inference(_images(spark, folder).select("path", "content"))
+    files = decodable(_images(spark, folder).select("path", "content"))
     r = files.select("path", decode_resized("content", height, width).alias("r"))
     return r.where(F.col("r.error").isNull()).select(
         "path", F.lit(height).alias("height"), F.lit(width).alias("width"), F.col("r.data").alias("data")
@@ -94,7 +95,7 @@ def normalize_pixels(spark: SparkSession, folder: str, scale: float = 127.5, off
 def embed_images(spark: SparkSession, folder: str, model_id: int = COMPACT_MODEL) -> DataFrame:
     """Embeddings of every decodable image file from the chosen network."""
     net = load_network(spark, models_path(folder), model_id)
-    files = spread_for_inference(_images(spark, folder).select("path", "content"))
+    files = decodable(_images(spark, folder).select("path", "content"))
     e = embed(files, net, "content", "e")
     return e.where(F.col("e.error").isNull()).select("path", F.col("e.features").alias("embedding"))
 

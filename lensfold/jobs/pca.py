@@ -8,11 +8,13 @@ curves, scores) comes from that one fit.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lensfold.functions.vectors import assemble_features, to_array, vector_element, vector_size, widen_array
 from lensfold.jobs.features import CLEAN_FEATURES_SQL, clean_features, features_table
@@ -28,6 +30,7 @@ from lensfold.operators.pca import (
     subspace_iteration,
     variance_kept_by_group,
 )
+from lensfold.operators.pca_updates import PCAState, chance_eigenvalues
 from lensfold.plans.reduce import attach_features, export_reduced_csv as export_csv, read_wide_csv, reduce_features_table, reduce_wide
 from lensfold.session import job_folder, read_table, stable
 from lensfold.sources.files import content_hash
@@ -263,3 +266,59 @@ def export_reduced_csv(spark: SparkSession, folder: str, keep: int = 200) -> Dat
     target = job_folder(spark, "scores-csv")
     export_csv(reduced, f"pca{keep}", target)
     return read_wide_csv(spark, target)
+
+
+def update_saved_pca(spark: SparkSession, folder: str, target: str | None = None, k: int = 200) -> DataFrame:
+    """The principal axes after each extraction run: ``(run, component, images, eigenvalue, ratio, loadings)``.
+
+    Runs are the UTC days of extraction, applied oldest first.  Each reads only the rows that it adds and those that
+    they replace, and its state is kept below ``target``.  Runs found there are not applied again.
+    """
+    target = target or job_folder(spark, "pca-states")
+    valid = valid_features(features_table(spark, folder)).withColumn("run", F.to_date(F.to_utc_timestamp("extracted_at", F.current_timezone())))
+    # The latest extraction of each path and run, and the run that replaces it.
+    times = valid.groupBy("path", "run").agg(F.max("extracted_at").alias("extracted_at"))
+    times = stable(times.withColumn("replaced", F.lead("run").over(Window.partitionBy("path").orderBy("run"))))
+    axes, state = [], None
+    for (run,) in times.select("run").distinct().orderBy("run").collect():
+        saved = PCAState.load(spark, f"{target}/run={run}")
+        if saved is None:
+            added, removed = (_extractions(valid, times.where(F.col(when) == F.lit(run))) for when in ("run", "replaced"))
+            saved = PCAState.of(added) if state is None else state.updated(added, removed)
+            saved.save(spark, f"{target}/run={run}")
+        state = saved
+        if state.rows > 1 and (fit := state.fit()).total_variance > 0:
+            table = fit.head(fit.live_axes(k)).axes_frame(spark)
+            axes.append(
+                table.select(
+                    F.lit(run).alias("run"),
+                    "component",
+                    F.lit(state.rows).cast("long").alias("images"),
+                    "eigenvalue",
+                    (F.col("eigenvalue") / F.lit(fit.total_variance)).alias("ratio"),
+                    "loadings",
+                )
+            )
+    if not axes:
+        return spark.createDataFrame([], "run date, component int, images long, eigenvalue double, ratio double, loadings array<double>")
+    return reduce(DataFrame.unionByName, axes)
+
+
+def _extractions(features: DataFrame, times: DataFrame) -> DataFrame:
+    """The features of the extractions listed in ``times``, copies once."""
+    found = features.select("path", "extracted_at", "features").join(times.select("path", "extracted_at"), ["path", "extracted_at"], "left_semi")
+    return stable(found.dropDuplicates(["path", "extracted_at"]))
+
+
+def choose_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Which principal components hold more variance than chance: ``(component, eigenvalue, noise, keep)``.
+
+    ``noise`` is the eigenvalue to expect at the same rank once the values of every feature are shuffled
+    over the images.  All components before the first that does not exceed it are kept.
+    """
+    fit = pca_fit(_clean(spark, folder))
+    noise = chance_eigenvalues(fit.axes**2 @ fit.eigenvalues, fit.rows)
+    most = min(fit.width, fit.rows - 1)
+    above = np.logical_and.accumulate(fit.eigenvalues[:most] > noise[:most])
+    rows = zip(range(1, most + 1), fit.eigenvalues.tolist(), noise.tolist(), above.tolist())
+    return spark.createDataFrame(list(rows), "component int, eigenvalue double, noise double, keep boolean")

@@ -10,12 +10,12 @@ on ``path``.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from lensfold.functions.images import rgb_pixels
 from lensfold.functions.paths import label_from_path
 from lensfold.operators.pixels import _apply_policy
 
@@ -37,9 +37,7 @@ def _rgb(data: pd.Series, channels: pd.Series, height: pd.Series, width: pd.Seri
         if blob is None or h is None or h < 0:
             out.append(None)
             continue
-        px = np.frombuffer(blob, dtype=np.uint8).reshape(int(h), int(w), int(c))
-        rgb = np.repeat(px, 3, axis=2) if c == 1 else px[:, :, 2::-1]
-        out.append(np.ascontiguousarray(rgb).tobytes())
+        out.append(rgb_pixels(blob, int(h), int(w), int(c)).tobytes())
     return pd.Series(out, dtype=object)
 
 

@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lensfold.functions.paths import image_file, label_from_path
 from lensfold.functions.vectors import is_finite_vector
 from lensfold.operators.features import latest_per_key
-from lensfold.operators.inference import embed_images
 from lensfold.operators.pca import PCAFit
+from lensfold.plans.featurize import featurize_files
 from lensfold.session import stored_table
 from lensfold.sources.archives import extract_members
 from lensfold.sources.files import content_hash
@@ -186,21 +186,19 @@ def featurize_stream(
     files: DataFrame, model, sink: str, checkpoint: str, once: bool = False, partitions: int | None = None
 ) -> StreamingQuery:
     """Featurize arriving image files exactly once, late ones included; files
-    that do not decode are logged with their problem.
+    that do not decode are logged with their problem, below ``sound=false``.
 
     Each micro-batch is spread round-robin over ``partitions`` tasks (by
     default twice the cluster's cores), since a batch may be one large file.
     """
     partitions = partitions or 2 * files.sparkSession.sparkContext.defaultParallelism
-    images = (
-        files.where(image_file("path", "length"))
-        .select("path", label_from_path("path").alias("label"), "content")
-        .repartition(partitions)
-    )
-    embedded = embed_images(images, model, "content", "_e").select(
-        "path", "label", F.col("_e.features").alias("features"), F.col("_e.error").alias("error")
-    )
-    return run(_sorted_sink(embedded, "error", sink), checkpoint, once)
+    images = files.where(image_file("path", "length")).select("path", label_from_path("path").alias("label"), "content")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        embedded = featurize_files(batch, model, partitions).withColumn("sound", F.col("error").isNull())
+        embedded.write.mode("overwrite").partitionBy("sound").parquet(f"{sink}/batch_id={batch_id}")
+
+    return run(images.writeStream.foreachBatch(write), checkpoint, once)
 
 
 # -- scoring arrivals with saved axes -------------------------------------------------------
