@@ -9,10 +9,12 @@ share is encoded once, and no pair is ever merged.
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -27,9 +29,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: The same for texts of ASCII characters only, where it is three times as fast.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 #: Bytes of text, or ids, handled at once, which bounds the size of the trie.
-AT_ONCE = 500_000
-#: Words whose ids a Python worker remembers before it starts afresh (about 60 MB).
-MAX_KNOWN_WORDS = 400_000
+AT_ONCE = 1_000_000
+#: Words whose ids a Python worker remembers before it starts afresh (about 120 MB).
+MAX_KNOWN_WORDS = 800_000
 #: Pairs of tokens whose border a Python worker remembers (about 60 MB).
 MAX_KNOWN_PAIRS = 500_000
 
@@ -154,9 +156,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts.  Names of special tokens in a text count as these tokens."""
-        parts = [self.special_names.split(text) for text in texts]  # every second part is a special token
-        words = [[split_words(part) if n % 2 == 0 else part for n, part in enumerate(own)] for own in parts]
-        distinct = {word for own in words for part in own[::2] for word in part}
+        words = [self._split(text) for text in texts]
+        distinct = set().union(*[part for own in words for part in own[::2]])
         new = distinct.difference(self.known)
         if len(self.known) + len(new) > MAX_KNOWN_WORDS:
             self.known.clear()
@@ -168,6 +169,12 @@ class Vocabulary:
             for own in words
         ]
 
+    def _split(self, text: str) -> list[list[str] | str]:
+        """Lists of words, with the special tokens between them."""
+        if not any(name in text for name in self.special):
+            return [split_words(text)]
+        return [split_words(part) if n % 2 == 0 else part for n, part in enumerate(self.special_names.split(text))]
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.by_id.__getitem__, ids)).decode("utf-8", "replace")
@@ -179,6 +186,16 @@ def vocabulary(tokenizer_file: str) -> Vocabulary:
     return Vocabulary(tokenizer_file)
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """Pause the search for reference cycles, which a large trie without any would slow down by a quarter."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def portions(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in order, in batches whose ``sizes`` add up to about ``AT_ONCE``."""
     group = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // AT_ONCE
@@ -199,7 +216,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         words = vocabulary(tokenizer_file)
         for batch in batches:
             for part in portions(batch, pc.binary_length(batch["text"])):
-                found = words.encode(part["text"].to_pylist())
+                with uncollected():
+                    found = words.encode(part["text"].to_pylist())
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])

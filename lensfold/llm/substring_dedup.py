@@ -14,12 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 from pyspark.sql.window import Window
 
-from lensfold.llm.tables import broadcast_if_small, saved
+from lensfold.llm.tables import saved
 
 #: One random 16-bit number per byte value.
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, np.uint16)
@@ -27,8 +27,6 @@ GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, np.uint16)
 MEMORY = 16
 #: Bytes handled at once, which bounds the memory a very long text takes.
 BYTES_AT_ONCE = 1_000_000
-#: Documents with passages to measure that every executor may hold at once.
-MAX_BROADCAST_DOCUMENTS = 100_000
 
 
 def chunk_ends(text: bytes, window: int) -> np.ndarray:
@@ -90,7 +88,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 96) -> DataFrame:
     """Passages of at least ``min_bytes`` that a document with a smaller ``doc_id`` holds too.
 
     Returns ``doc_id, start, length, first_doc_id``: where the passage lies in
-    the text's UTF-8 bytes, and the first document that holds the part of it that turned up last.
+    the text's UTF-8 bytes, and the document that is the first to hold most of its chunks.
     Repetition within one document is left alone, so the first
     document keeps its copy.  Every shared passage of ``min_bytes`` (32 or more) has a whole chunk in it and is found.
     Long ones can fall short of the true ones by less than a chunk at each end; where that could
@@ -101,22 +99,31 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 96) -> DataFrame:
         raise ValueError(f"passages need at least {2 * MEMORY} bytes")
     # A passage's first bytes aside, it then has room for a window, which holds a cut, and for the chunk from there.
     pieces = chunks(docs, (min_bytes - MEMORY) // 2)
-    holders = pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc_id"))
-    shared = saved(holders.where("first.doc_id < last_doc_id").drop("last_doc_id"), "shared-chunks")
-    copies = pieces.join(shared, "digest").where("doc_id > first.doc_id").drop("digest")
+    holders = pieces.groupBy("digest").agg(
+        F.min("doc_id").alias("first_doc_id"), F.min_by("start", "doc_id").alias("first_start"), F.max("doc_id").alias("last_doc_id")
+    )
+    shared = saved(holders.where("first_doc_id < last_doc_id").drop("last_doc_id"), "shared-chunks")
+    copies = pieces.join(shared, "digest").where("doc_id > first_doc_id").drop("digest")
+
+    passages = _joined(
+        copies,
+        F.mode("first_doc_id", True).alias("first_doc_id"),
+        F.max(F.struct("first_doc_id", (-F.col("start")).alias("rank"), "start", "length", "first_start")).alias("latest"),
+    )
+    passages = saved(passages, "passages")
+    long = passages.where(F.col("length") >= min_bytes).select("doc_id", "start", "length", "first_doc_id")
+    found = long.unionByName(_measured(docs, passages.where(F.col("length") < min_bytes), min_bytes))
+    return _joined(found, F.max_by("first_doc_id", "length").alias("first_doc_id"))
 
+
+def _joined(spans: DataFrame, *others: Column) -> DataFrame:
+    """Spans of a document that touch or overlap as one, with aggregates of their ``others``."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
     before = F.max(F.col("start") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.coalesce(F.col("start") > before, F.lit(True))
-    runs = copies.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_order))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"),
-        (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"),
-        F.max(F.struct("first.doc_id", (-F.col("start")).alias("rank"), "start", "length", "first")).alias("latest"),
-    )
-    passages = saved(passages, "passages")
-    long = passages.where(F.col("length") >= min_bytes).select("doc_id", "start", "length", F.col("latest.first.doc_id").alias("first_doc_id"))
-    return long.unionByName(_measured(docs, passages.where(F.col("length") < min_bytes), min_bytes))
+    runs = spans.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_order))
+    length = F.max(F.col("start") + F.col("length")) - F.min("start")
+    return runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), length.alias("length"), *others).drop("run")
 
 
 SPAN_TYPE = StructType().add("start", IntegerType()).add("length", IntegerType())
@@ -158,13 +165,13 @@ def _measured(docs: DataFrame, passages: DataFrame, min_bytes: int) -> DataFrame
         "doc_id",
         F.col("latest.start").alias("at"),
         F.col("latest.length").alias("size"),
-        F.col("latest.first.doc_id").alias("first_doc_id"),
-        F.col("latest.first.start").alias("first_at"),
+        "latest.first_doc_id",
+        F.col("latest.first_start").alias("first_at"),
     )
     places = pairs.select("doc_id", "at").unionByName(pairs.select(F.col("first_doc_id").alias("doc_id"), F.col("first_at").alias("at")))
     # A document has no more places than chunks.
     places = saved(places.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places")), "places")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text != ''").join(broadcast_if_small(places, MAX_BROADCAST_DOCUMENTS), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text != ''").join(places, "doc_id")
     around = texts.select("doc_id", F.explode(F.arrays_zip(F.col("places").alias("at"), surroundings("text", "places").alias("bytes"))).alias("part"))
     around = saved(around.select("doc_id", "part.at", "part.bytes").distinct(), "surroundings")
     first = around.select(F.col("doc_id").alias("first_doc_id"), F.col("at").alias("first_at"), F.col("bytes").alias("first_bytes"))
