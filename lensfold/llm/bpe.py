@@ -29,9 +29,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: The same for texts of ASCII characters only, where it is three times as fast.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 #: Bytes of text, or ids, handled at once, which bounds the size of the trie.
-AT_ONCE = 1_000_000
-#: Words whose ids a Python worker remembers before it starts afresh (about 120 MB).
-MAX_KNOWN_WORDS = 800_000
+AT_ONCE = 500_000
+#: Words whose ids a Python worker remembers before it starts afresh (about 80 MB).
+MAX_KNOWN_WORDS = 500_000
 #: Pairs of tokens whose border a Python worker remembers (about 60 MB).
 MAX_KNOWN_PAIRS = 500_000
 
