@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -33,25 +34,39 @@ def to_array(vector) -> Column:
     return F.when(v.isNotNull(), vector_to_array(v, "float64"))
 
 
-def vector_head(array, n: int = 200) -> Column:
-    """The first ``n`` elements as doubles, or all of them when there are fewer."""
+def _elements(values, df: DataFrame | None) -> Column:
+    """``values`` as an array column.  ML vectors can only be told apart from arrays by the schema of ``df``."""
+    column = _col(values)
+    is_vector = df is not None and isinstance(df.select(column).schema[0].dataType, VectorUDT)
+    return to_array(column) if is_vector else column
+
+
+def vector_head(array, n: int = 200, df: DataFrame | None = None) -> Column:
+    """The first ``n`` elements as doubles, or all of them when there are fewer.
+
+    With the table ``df`` given, the column may also hold ML vectors.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    return F.slice(as_doubles(array), 1, n)
+    return F.slice(as_doubles(_elements(array, df)), 1, n)
+
 
+def vector_size(array, df: DataFrame | None = None) -> Column:
+    """Number of elements of an array (NaN included); null for a null array.
 
-def vector_size(array) -> Column:
-    """Number of elements of an array (NaN included); null for a null array."""
-    return F.array_size(_col(array))
+    With the table ``df`` given, the column may also hold ML vectors.
+    """
+    return F.array_size(_elements(array, df))
 
 
-def vector_element(array, index: int) -> Column:
+def vector_element(array, index: int, df: DataFrame | None = None) -> Column:
     """Element by zero-based index as a double; negative counts from the end.
 
-    Out-of-range indexes and null arrays give null, never an error.
+    Out-of-range indexes and null arrays give null, never an error.  With the
+    table ``df`` given, the column may also hold ML vectors.
     """
     pos = index + 1 if index >= 0 else index
-    return F.try_element_at(as_doubles(array), F.lit(pos))
+    return F.try_element_at(as_doubles(_elements(array, df)), F.lit(pos))
 
 
 def is_finite_vector(array, width: int | None = None) -> Column:

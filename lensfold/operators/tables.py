@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def project_columns(df: DataFrame, *keep, **derive) -> DataFrame:
@@ -50,6 +51,27 @@ def rebalance(df: DataFrame, partitions: int = 20) -> DataFrame:
     return df.repartition(partitions)
 
 
+def rebalance_by_size(df: DataFrame, partitions: int = 20, size: str = "length", key: str = "path") -> DataFrame:
+    """Spread rows over ``partitions`` partitions of about equal total ``size``, unchanged.
+
+    Rows are laid end to end by size and cut into equal stretches, so a partition is off by less than
+    one row, however large some rows are.  Only ``key``, which must be unique and not null, and ``size`` are
+    sorted, in parts whose totals are then added up.  Sizes that are null or negative count as 0.
+    """
+    own = F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0)).cast("long")
+    parts = F.pmod(F.xxhash64(key), F.lit(4 * partitions))
+    narrow = df.select(F.col(key), own.alias("size"), parts.alias("part"))
+    totals = narrow.groupBy("part").agg(F.sum("size").alias("total"))
+    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("part", F.coalesce(F.sum("total").over(in_order), F.lit(0)).alias("start"))
+    whole = totals.agg(F.sum("total")).head()[0] or 1
+    within = Window.partitionBy("part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    place = F.least((before * F.lit(partitions) / F.lit(whole)).cast("int"), F.lit(partitions - 1))
+    places = narrow.join(starts, "part").select(F.col(key), place.alias("_place"))
+    return df.join(places, key).repartitionById(partitions, F.col("_place")).select(df.columns)
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: the row count and the number of top-level columns."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -5,10 +5,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from lensfold.functions.vectors import vector_element, vector_head, vector_size, widen_array
+from lensfold.functions.vectors import to_vector, vector_element, vector_head, vector_size, widen_array
 from lensfold.operators.pixels import decode_images
-from lensfold.operators.tables import preview_rows, rebalance, table_shape
+from lensfold.operators.tables import preview_rows, rebalance, rebalance_by_size, table_shape
 from lensfold.sources.storage import LEGACY_FORMAT_KEY, read_parquet, write_parquet, write_parquet_legacy
 
 
@@ -87,3 +88,24 @@ def test_decode_policies(spark):
     assert [r["path"] for r in decode_images(df, on_error="skip").collect()] == ["good.jpg"]
     with pytest.raises(Exception, match="bad.jpg"):
         decode_images(df, on_error="fail").collect()
+
+
+def test_partitions_of_equal_size(spark):
+    """A few huge rows among many small ones."""
+    sizes = [5_000_000, 3_000_000, None] + [900 + n % 300 for n in range(20_000)]
+    df = spark.createDataFrame([(f"p{n}", size, "x") for n, size in enumerate(sizes)], "path string, length long, part string")
+    spread = rebalance_by_size(df, 6)
+    assert spread.exceptAll(df).isEmpty() and spread.count() == len(sizes)
+    totals = [r[1] for r in spread.groupBy(F.spark_partition_id()).agg(F.sum("length")).collect()]
+    even = sum(size or 0 for size in sizes) / 6
+    assert all(total <= even + 5_000_000 for total in totals) and max(totals) >= 5_000_000
+    small = spark.createDataFrame([(f"p{n}", 900 + n % 300) for n in range(5000)], "path string, length long")
+    totals = [r[1] for r in rebalance_by_size(small, 7).groupBy(F.spark_partition_id()).agg(F.sum("length")).collect()]
+    assert len(totals) == 7 and max(totals) - min(totals) <= 2 * 1200
+    assert rebalance_by_size(small.limit(0), 3).count() == 0
+
+
+def test_arrays_and_vectors_alike(spark, small):
+    for df in (small, small.withColumn("features", to_vector("features"))):
+        columns = [vector_head("features", 2, df), vector_size("features", df), vector_element("features", -1, df)]
+        assert [tuple(r) for r in df.select(*columns).collect()] == [([1.0, 2.0], 3, 3.0), ([4.0], 1, 4.0), (None, None, None)]
