@@ -2,6 +2,9 @@
 
 ``STAGES`` lists the stages in order.  Each takes the documents that the stage
 before it kept, and all but the last return documents with the same columns.
+
+Documents are told apart by ``doc_id``, which must be unique and not null: repeated rows with one
+``doc_id`` stay or go together, and a row without one is never dropped as a near-duplicate or a leak.
 """
 
 from __future__ import annotations
