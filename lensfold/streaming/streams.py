@@ -15,6 +15,8 @@ and restarted at any point:
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -154,14 +156,25 @@ def dedupe_stream(
 # -- keeping the feature table current -----------------------------------------------------
 
 
+#: Batches of changes after which the feature table is written anew as one version.
+BATCHES_PER_VERSION = 10
+
+
 def upsert_stream(
-    features: DataFrame, updates: str, quarantine: str, checkpoint: str, width: int = 1280, once: bool = False
+    features: DataFrame,
+    updates: str,
+    quarantine: str,
+    checkpoint: str,
+    width: int = 1280,
+    once: bool = False,
+    batches_per_version: int = BATCHES_PER_VERSION,
 ) -> StreamingQuery:
     """Merge arriving extractions into the current table by path.
 
     Valid rows (``width`` finite values) are reduced to the latest per path
     within the batch and appended as changes; invalid rows go to the
-    quarantine.  :func:`current_table` resolves the latest row per path.
+    quarantine.  Every ``batches_per_version`` batches, the table as it then stands is stored as a
+    version, so :func:`current_table` reads one version and the few changes since.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -170,13 +183,24 @@ def upsert_stream(
         batch.where(~ok | F.col("features").isNull()).write.mode("overwrite").parquet(
             f"{quarantine}/batch_id={batch_id}"
         )
+        if (batch_id + 1) % batches_per_version == 0:
+            spark, version = batch.sparkSession, f"{updates}-versions/{batch_id}-{uuid.uuid4().hex}"
+            current_table(spark, updates).write.parquet(version)
+            # Recorded once it is complete; a batch that runs again records an equal version.
+            row = spark.createDataFrame([(batch_id, version)], "batch_id long, path string")
+            row.coalesce(1).write.mode("append").parquet(f"{updates}-versions/_ledger")
 
     return run(features.writeStream.foreachBatch(write), checkpoint, once)
 
 
 def current_table(spark: SparkSession, updates: str) -> DataFrame:
-    """The current feature table: the latest change per path."""
-    return latest_per_key(_changes(spark, updates).drop("batch_id"))
+    """The current feature table: the last stored version, with the latest change per path since."""
+    changes, ledger = _changes(spark, updates), stored_table(spark, f"{updates}-versions/_ledger")
+    last = None if ledger is None else ledger.orderBy(F.desc("batch_id"), "path").first()
+    if last is None:
+        return latest_per_key(changes.drop("batch_id"))
+    since = changes.where(F.col("batch_id") > last["batch_id"]).drop("batch_id")
+    return latest_per_key(spark.read.parquet(last["path"]).unionByName(since))
 
 
 # -- featurizing arrivals ----------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Streaming jobs: final results equal batch results, also across restarts."""
 
 import os
+import re
 import shutil
 
 import numpy as np
@@ -8,6 +9,8 @@ import pytest
 
 from lensfold.jobs import streams as jobs
 from lensfold.jobs.files import IMAGE_FILES_SQL
+from lensfold.operators.features import latest_per_key
+from lensfold.streaming import streams
 from tests.compare import assert_same, duckdb_frame
 
 
@@ -56,6 +59,20 @@ def test_feature_upsert_equals_dedupe(spark, sf, parts, landing, scratch_dir):
     assert_same(got, duckdb_frame(sf, jobs.STREAM_FEATURE_UPSERT_SQL), key=["path"])
 
 
+def test_upserts_are_read_from_one_version_and_the_changes_since(spark, parts, landing, scratch_dir, capsys):
+    work = f"{scratch_dir}/versions"
+    for n in (3, 4):
+        stream = streams.table_stream(spark, landing, "image_features", 1)
+        streams.upsert_stream(stream, f"{work}/updates", f"{work}/quarantine", f"{work}/checkpoint", batches_per_version=2)
+        land(parts, landing, n)
+    got = streams.current_table(spark, f"{work}/updates")
+    want = latest_per_key(spark.read.parquet(f"{work}/updates").drop("batch_id"))
+    assert got.count() == want.count() > 0 and got.exceptAll(want.select(got.columns)).isEmpty()
+    assert len({name.split("-versions/")[1].split("/")[0] for name in got.inputFiles() if "-versions/" in name}) == 1
+    got.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*batch_id#\d+L? > 1\b", capsys.readouterr().out)
+
+
 def test_featurize_stream_restart(spark, sf, parts, landing, scratch_dir):
     from lensfold.jobs.images import featurize_folder
 
