@@ -145,3 +145,24 @@ def test_arrivals_hourly_across_batches(spark, sf, scratch_dir):
     assert (times.diff().dt.total_seconds() < 0).any()  # the table holds late rows
     got = jobs.stream_arrivals_hourly(spark, root, max_files=1)
     assert_same(got, duckdb_frame(sf, jobs.STREAM_ARRIVALS_HOURLY_SQL), key=["label", "hour_start"])
+
+
+@pytest.fixture(scope="module")
+def folders(parts, sf, tmp_path_factory):
+    """The sf0.01 tables as folders ``<name>.parquet/`` of part files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in os.listdir(parts):
+        shutil.copytree(f"{parts}/{name}", f"{root}/{name}.parquet")
+    shutil.copy(f"{sf}/models.parquet", f"{root}/models.parquet")
+    return root
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (jobs.stream_archive_extract, ["archive", "member", "length"]),
+    ],
+)
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf, folders, job, columns):
+    got, want = job(spark, folders).select(columns), job(spark, sf).select(columns)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
