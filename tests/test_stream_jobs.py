@@ -161,6 +161,7 @@ def folders(parts, sf, tmp_path_factory):
     "job, columns",
     [
         (jobs.stream_archive_extract, ["archive", "member", "length"]),
+        (jobs.stream_arrivals_hourly, ["label", "hour_start", "files"]),
     ],
 )
 def test_tables_stored_as_folders_stream_like_single_files(spark, sf, folders, job, columns):
