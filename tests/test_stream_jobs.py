@@ -165,6 +165,7 @@ def folders(parts, sf, tmp_path_factory):
         (jobs.stream_dedupe_files, ["content_sha256"]),
         (jobs.stream_feature_upsert, ["path", "extracted_at"]),
         (jobs.stream_featurize, ["path", "label", "features"]),
+        (jobs.stream_score_features, ["path", "extracted_at"]),
     ],
 )
 def test_tables_stored_as_folders_stream_like_single_files(spark, sf, folders, job, columns):
