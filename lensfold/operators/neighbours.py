@@ -1,29 +1,30 @@
 """Cosine similarity search over feature vectors.
 
-Vectors are normalized once; a similarity is then a dot product.  Rows are
-hashed into blocks of bounded size, and each unordered pair of blocks is
-one group of a grouped-map job: a row is copied once per partner block, the
-group computes its block of dot products with one matrix product, and only
-the best ``k`` partners per row (or the pairs above a threshold) leave the
-task.  No task ever holds more than two blocks, whatever the table size,
-and hashing paths spreads hot classes evenly.
+Vectors travel as they are stored and are scaled to unit length where they are
+compared; a similarity is then a dot product.  For the exact jobs, rows are packed
+into stored blocks of bounded size, and each unordered pair of blocks is compared with
+one matrix product.  Tasks read the blocks from storage, so no row is copied or shuffled
+for its partners, and only the best ``k`` partners per row (or the pairs above a
+threshold) leave a task.
 
 The approximate search compares only rows that share a cell of an index.
 Cells are split level by level until each is small: every cell that is too
 large gets its own centres from a small sample of its rows, and each row moves
 to the cells of its nearest centres.  Centres travel to the rows of their own
-cell only, so nothing is broadcast and the index has no largest size.
+cell only, and just the sizes of the cells are broadcast.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import FloatType
 from pyspark.sql.window import Window
 
 from lensfold.session import stable
@@ -35,6 +36,9 @@ TIE_DECIMALS = 12
 # the centres of each of them are learned from.
 FANOUT = 256
 SAMPLE_PER_CENTRE = 32
+# Rows compared with a block at once, and most blocks in one partition.
+QUERIES_AT_ONCE = 2048
+BLOCKS_PER_PART = 16
 
 
 def _pairs_frame(paths, neighbours, sims) -> pd.DataFrame:
@@ -47,24 +51,22 @@ def _pairs_frame(paths, neighbours, sims) -> pd.DataFrame:
     )
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _unit(col: pd.Series) -> pd.Series:
-    out = []
-    for v in col:
-        x = np.asarray(v, dtype=np.float64)
-        n = np.sqrt(x @ x)
-        out.append(x / n if n > 0 else None)
-    return pd.Series(out, dtype=object)
-
-
 def unit_vectors(df: DataFrame, column: str = "features", path: str = "path") -> DataFrame:
-    """``(path, u)``: rows scaled to unit length; all-zero rows are dropped.
+    """``(path, u)``: the vectors that have a direction; all-zero rows are dropped.
 
-    The norm is computed once per row in a vectorized UDF; written as a
-    higher-order function, the optimizer would inline the norm into the
-    per-element lambda and recompute it for every element.
+    They keep their stored type, half as large as doubles for features, and
+    :func:`_directions` scales them where they are compared.
     """
-    return df.select(F.col(path).alias("path"), _unit(F.col(column)).alias("u")).where(F.col("u").isNotNull())
+    # The squares of smaller values vanish, and with them the length.
+    has_length = F.greatest(F.array_max(column), -F.array_min(column)) > 1e-150
+    return df.select(F.col(path).alias("path"), F.col(column).alias("u")).where(has_length)
+
+
+def _directions(vectors) -> np.ndarray:
+    """Vectors as the rows of a matrix of doubles, each of unit length."""
+    x = np.stack(vectors).astype(np.float64)
+    x /= np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
+    return x
 
 
 def _best(sims: np.ndarray, names: np.ndarray, k: int):
@@ -89,32 +91,43 @@ def _best_pairs(sims: np.ndarray, queries: np.ndarray, names: np.ndarray, k: int
     return _pairs_frame(queries[i], names[j], sims[i, j])
 
 
-def _pair_job(k: int | None, threshold: float | None):
+def _compared(a, na, b, nb, k: int | None, threshold: float | None):
+    """Partners among the rows ``a`` named ``na`` and ``b`` named ``nb``, in frames of
+    pairs; ``b`` is None to compare ``a`` with itself."""
+    alone = b is None
+    b, nb = (a, na) if alone else (b, nb)
+    for start in range(0, len(a), QUERIES_AT_ONCE):
+        names = na[start : start + QUERIES_AT_ONCE]
+        sims = a[start : start + QUERIES_AT_ONCE] @ b.T
+        if alone:
+            sims[names[:, None] == nb[None, :]] = -np.inf
+        if threshold is not None:
+            ii, jj = np.nonzero(sims >= threshold)
+            if alone:
+                once = names[ii] < nb[jj]
+                ii, jj = ii[once], jj[once]
+            yield _pairs_frame(names[ii], nb[jj], sims[ii, jj])
+            continue
+        yield _best_pairs(sims, names, nb, k)
+        if not alone:
+            yield _best_pairs(sims.T, nb, names, k)
+
+
+def _pair_job(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
         left = pdf[pdf["blk"] == lo]
-        right = left if lo == hi else pdf[pdf["blk"] == hi]
+        right = pdf[pdf["blk"] == hi]
         if len(left) == 0 or len(right) == 0:
             return _pairs_frame([], [], [])
-        a = np.stack(left["u"].to_numpy())
-        b = a if lo == hi else np.stack(right["u"].to_numpy())
-        na, nb = left["path"].to_numpy(), right["path"].to_numpy()
-        sims = a @ b.T
-        if lo == hi:
-            sims[na[:, None] == nb[None, :]] = -np.inf
-        if threshold is not None:
-            ii, jj = np.nonzero(sims >= threshold)
-            if lo == hi:
-                once = na[ii] < nb[jj]
-                ii, jj = ii[once], jj[once]
-            return _pairs_frame(na[ii], nb[jj], sims[ii, jj])
-        sides = [(sims, na, nb)] if lo == hi else [(sims, na, nb), (sims.T, nb, na)]
-        return pd.concat([_best_pairs(s, queries, names, k) for s, queries, names in sides], ignore_index=True)
+        b = None if lo == hi else _directions(right["u"].to_numpy())
+        found = _compared(_directions(left["u"].to_numpy()), left["path"].to_numpy(), b, right["path"].to_numpy(), k, None)
+        return pd.concat(found, ignore_index=True)
 
     return run
 
 
-def _block_pairs(rows: DataFrame, k: int | None, threshold: float | None) -> DataFrame:
+def _block_pairs(rows: DataFrame, k: int) -> DataFrame:
     """Candidate pairs from rows ``(path, u, grp, blk, nblk)``; blocks pair
     only within the same ``grp``."""
     partner = F.explode(F.sequence(F.lit(0), F.col("nblk") - 1)).alias("other")
@@ -126,7 +139,50 @@ def _block_pairs(rows: DataFrame, k: int | None, threshold: float | None) -> Dat
         "path",
         "u",
     )
-    return spread.groupBy("grp", "lo", "hi").applyInPandas(_pair_job(k, threshold), PAIR_SCHEMA)
+    return spread.groupBy("grp", "lo", "hi").applyInPandas(_pair_job(k), PAIR_SCHEMA)
+
+
+def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Rows in stored blocks ``(blk, names, x)`` of at most ``block_rows`` rows.
+
+    Every pair of partitions becomes a task, so there are enough of them to keep all cores
+    busy, and more only when a partition would hold over ``BLOCKS_PER_PART`` blocks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(math.sqrt(4 * cores)), math.ceil(rows.count() / (block_rows * BLOCKS_PER_PART)))
+
+    def pack(batches):
+        part, blk, names, vectors = TaskContext.get().partitionId(), 0, [], []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                names.extend(batch["path"])
+                vectors.extend(batch["u"])
+            while len(names) >= block_rows or (batch is None and names):
+                x = np.stack(vectors[:block_rows])
+                yield pd.DataFrame({"blk": [blk * parts + part], "names": [names[:block_rows]], "x": [x.tobytes()]})
+                names, vectors, blk = names[block_rows:], vectors[block_rows:], blk + 1
+
+    return stable(rows.select("path", "u").repartition(parts).mapInPandas(pack, "blk long, names array<string>, x binary"))
+
+
+def _all_pairs(rows: DataFrame, block_rows: int, k: int | None = None, threshold: float | None = None) -> DataFrame:
+    """The best ``k`` partners of each row in every block, or all pairs above ``threshold``."""
+    kind = np.float32 if rows.schema["u"].dataType.elementType == FloatType() else np.float64
+    blocks = _packed(rows, block_rows)
+    others = blocks.select(F.col("blk").alias("other"), F.col("names").alias("other_names"), F.col("x").alias("other_x"))
+    # Of the two orders in which a pair of blocks meets, one counts; they alternate, so every task has its share.
+    odd = (F.col("blk") + F.col("other")) % 2 == 1
+    once = (F.col("blk") == F.col("other")) | ((F.col("blk") != F.col("other")) & ((F.col("blk") < F.col("other")) == odd))
+
+    def compare(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                na, nb = np.asarray(row.names, dtype=object), np.asarray(row.other_names, dtype=object)
+                a = _directions(np.frombuffer(row.x, dtype=kind).reshape(len(na), -1))
+                b = None if row.blk == row.other else _directions(np.frombuffer(row.other_x, dtype=kind).reshape(len(nb), -1))
+                yield from _compared(a, na, b, nb, k, threshold)
+
+    return blocks.join(others.hint("shuffle_replicate_nl"), once).mapInPandas(compare, PAIR_SCHEMA)
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:
@@ -160,13 +216,13 @@ def nearest_neighbours(units: DataFrame, k: int = 5, block_rows: int = 2048) ->
     """Exact ``k`` most similar other rows per row: ``(path, rank, neighbour,
     similarity)``, ties broken by neighbour path.  Identical vectors are
     searched once (:func:`_collapsed`)."""
-    return _collapsed(units, k, lambda rows: _top(_block_pairs(_hash_blocks(rows, block_rows), k, None), k))
+    return _collapsed(units, k, lambda rows: _top(_all_pairs(rows, block_rows, k), k))
 
 
 def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) -> DataFrame:
     """Every unordered pair with similarity at least ``threshold``:
     ``(path_a, path_b, similarity)`` with ``path_a < path_b``."""
-    pairs = _block_pairs(_hash_blocks(units, block_rows), None, threshold)
+    pairs = _all_pairs(units, block_rows, threshold=threshold)
     return pairs.select(
         F.least("path", "neighbour").alias("path_a"),
         F.greatest("path", "neighbour").alias("path_b"),
@@ -176,7 +232,7 @@ def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) ->
 
 def _learn_centres(pdf: pd.DataFrame) -> pd.DataFrame:
     """Grouped-map job: the centres of one cell by k-means over its sampled rows."""
-    x = np.stack(pdf.sort_values("path")["u"].to_numpy())
+    x = _directions(pdf.sort_values("path")["u"].to_numpy())
     k = min(len(x), int(pdf["parts"].iloc[0]))
     centres = x[np.linspace(0, len(x) - 1, k).astype(int)]
     for _ in range(10):
@@ -195,7 +251,7 @@ def _file_rows(probes: int):
         if len(rows) == 0 or len(centres) == 0:
             return rows[["path", "u", "grp"]].assign(part=0)
         c = np.stack(centres["centre"].to_numpy())
-        distance = (c**2).sum(axis=1) - 2 * np.stack(rows["u"].to_numpy()) @ c.T
+        distance = (c**2).sum(axis=1) - 2 * _directions(rows["u"].to_numpy()) @ c.T
         nearest = np.argsort(distance, axis=1, kind="stable")[:, :probes]
         filed = rows.loc[rows.index.repeat(nearest.shape[1]), ["path", "u", "grp"]]
         # A centre is known by its own values: the order of the group may vary.
@@ -222,7 +278,7 @@ def _split_cells(rows: DataFrame, block_rows: int, cell_rows: int, probes: int)
     cells = last.select("grp", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("blk"))
     placed = centres.join(cells, "grp").select("centre", slot)
     filed = spread.groupBy("slot").cogroup(placed.groupBy("slot")).applyInPandas(
-        _file_rows(probes), "path string, u array<double>, grp long, part long"
+        _file_rows(probes), f"path string, u {dict(rows.dtypes)['u']}, grp long, part long"
     )
     return filed.select("path", "u", F.xxhash64("grp", "part").alias("grp"))
 
@@ -236,7 +292,7 @@ def _indexed(units: DataFrame, block_rows: int, cell_rows: int, probes: int) ->
     rows, largest = units.select("path", "u", F.lit(0).cast("long").alias("grp")), math.inf
     while True:
         sizes = stable(rows.groupBy("grp").agg(F.count(F.lit(1)).alias("m")))
-        sized = rows.join(sizes, "grp")
+        sized = rows.join(F.broadcast(sizes), "grp")
         biggest = sizes.agg(F.max("m")).head()[0] or 0
         if biggest <= cell_rows or biggest > 0.8 * largest:
             return sized
@@ -255,9 +311,10 @@ def _approx_core(units: DataFrame, k: int, probes: int, block_rows: int, cell_ro
     exact dot products.
     """
     sized = _indexed(units, block_rows, cell_rows, probes)
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("m") / block_rows)).cast("int")
+    # A cell is compared in one piece, which copies none of its rows, unless it could not be split far enough.
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("m") / max(block_rows, cell_rows))).cast("int")
     blocked = sized.withColumn("nblk", blocks).withColumn("blk", F.pmod(F.xxhash64("path"), F.col("nblk")).cast("int"))
-    found = stable(_top(_block_pairs(blocked, k, None).dropDuplicates(["path", "neighbour"]), k))
+    found = stable(_top(_block_pairs(blocked, k).dropDuplicates(["path", "neighbour"]), k))
     full = found.where(F.col("rank") == k).select("path")
     short = stable(units.join(full, "path", "left_anti"))
     if units.limit(k + 1).count() <= k or short.isEmpty():
@@ -274,7 +331,7 @@ def _against_all(queries: DataFrame, units: DataFrame, k: int, block_rows: int)
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
             return _pairs_frame([], [], [])
-        sims = np.stack(left["u"].to_numpy()) @ np.stack(right["u"].to_numpy()).T
+        sims = _directions(left["u"].to_numpy()) @ _directions(right["u"].to_numpy()).T
         names, others = left["path"].to_numpy(), right["path"].to_numpy()
         sims[names[:, None] == others[None, :]] = -np.inf
         return _best_pairs(sims, names, others, k)
@@ -308,11 +365,11 @@ def _collapsed(units: DataFrame, k: int, search) -> DataFrame:
     """
     # 96-bit key of the vector's exact values: two independent hashes.
     keyed = units.withColumn("vk", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b")))
-    reps = stable(keyed.groupBy("vk").agg(F.min("path").alias("path"), F.first("u").alias("u")))
+    reps = stable(keyed.groupBy("vk").agg(F.min("path").alias("path")))
     if reps.count() == units.count():
         # No copies: the representatives are the rows themselves.
         return search(units)
-    found = search(reps.select("path", "u"))
+    found = search(stable(units.join(reps.select("path"), "path", "left_semi")))
     rep_key = reps.select(F.col("path").alias("rep"), "vk")
     smallest = _smallest_paths(keyed, k + 1)
     linked = (

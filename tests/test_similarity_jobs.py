@@ -107,3 +107,13 @@ def test_rows_alone_in_their_cell_still_get_neighbours(spark):
     units = nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<double>"))
     got = nn.approx_nearest_neighbours(units, 5, block_rows=8, cell_rows=10).toPandas()
     assert got["path"].nunique() == 83 and (got.groupby("path").size() == 5).all()
+
+
+def test_cells_are_compared_without_copies_of_their_rows(spark, monkeypatch):
+    """Made-up vectors in one cell of several blocks: the cell stays in one piece."""
+    rng = np.random.default_rng(6)
+    rows = [(f"p{i:02d}", [float(v) for v in rng.random(8)]) for i in range(60)]
+    pieces, pair = [], nn._block_pairs
+    monkeypatch.setattr(nn, "_block_pairs", lambda cells, k: pieces.extend(r["nblk"] for r in cells.select("nblk").collect()) or pair(cells, k))
+    got = nn.approx_nearest_neighbours(nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<float>")), 5, block_rows=10, cell_rows=80)
+    assert got.count() == 300 and set(pieces) == {1}
