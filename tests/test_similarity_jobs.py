@@ -117,3 +117,18 @@ def test_cells_are_compared_without_copies_of_their_rows(spark, monkeypatch):
     monkeypatch.setattr(nn, "_block_pairs", lambda cells, k: pieces.extend(r["nblk"] for r in cells.select("nblk").collect()) or pair(cells, k))
     got = nn.approx_nearest_neighbours(nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<float>")), 5, block_rows=10, cell_rows=80)
     assert got.count() == 300 and set(pieces) == {1}
+
+
+def test_exact_jobs_do_not_copy_rows_for_their_partners(spark, monkeypatch):
+    """Made-up vectors in many blocks: each row is stored once, whatever the number of blocks."""
+    rng = np.random.default_rng(4)
+    rows = [(f"p{i:03d}", [float(v) for v in rng.random(8)]) for i in range(200)]
+    units = nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<float>"))
+    stored = []
+    monkeypatch.setattr(nn, "stable", lambda df: stored.append(df.localCheckpoint()) or stored[-1])
+    found = nn.similar_pairs(units, 0.9, block_rows=5).toPandas()
+    assert sum(len(names) for names, in stored[-1].select("names").collect()) == 200 and stored[-1].count() >= 40
+    x = np.stack([np.asarray(v, dtype=np.float32).astype(float) for _, v in rows])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = {(rows[i][0], rows[j][0]) for i, j in zip(*np.nonzero(np.triu(x @ x.T >= 0.9, 1)))}
+    assert len(found) == len(want) and set(zip(found["path_a"], found["path_b"])) == want
