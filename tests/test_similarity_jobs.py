@@ -132,3 +132,17 @@ def test_exact_jobs_do_not_copy_rows_for_their_partners(spark, monkeypatch):
     x /= np.linalg.norm(x, axis=1)[:, None]
     want = {(rows[i][0], rows[j][0]) for i, j in zip(*np.nonzero(np.triu(x @ x.T >= 0.9, 1)))}
     assert len(found) == len(want) and set(zip(found["path_a"], found["path_b"])) == want
+
+
+def test_neighbours_are_found_across_many_blocks(spark, monkeypatch):
+    """Made-up vectors: no pair of blocks is left out, and no row is shuffled for its partners."""
+    monkeypatch.setattr(nn, "_block_pairs", None)
+    rng = np.random.default_rng(7)
+    rows = [(f"p{i:03d}", [float(v) for v in rng.random(8)]) for i in range(150)]
+    got = nn.nearest_neighbours(nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<double>")), 3, block_rows=4).toPandas()
+    x = np.array([v for _, v in rows])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    sims = x @ x.T
+    np.fill_diagonal(sims, -1)
+    want = [(p, r + 1, rows[j][0]) for (p, _), best in zip(rows, np.argsort(-sims, axis=1)[:, :3]) for r, j in enumerate(best)]
+    assert sorted(got[["path", "rank", "neighbour"]].itertuples(index=False, name=None)) == want
