@@ -5,8 +5,10 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from lensfold.functions import images
 from lensfold.functions.images import DecodeError, decode_image, decode_png, resize_rgb
 from lensfold.jobs import images as jobs
 from tests.compare import duckdb_frame
@@ -149,3 +151,14 @@ def test_pixel_path_equals_scaled_path(spark, sf, sample_images):
         if net.layout == "NCHW":
             scaled = scaled.transpose(0, 3, 1, 2)
         np.testing.assert_allclose(net.predict_pixels(batch), net.predict(scaled), rtol=1e-5, atol=1e-6)
+
+
+def test_few_images_are_in_memory_at_once():
+    """Made-up encoded images: a batch of them leaves the Python worker in small portions of pixels."""
+    png = images.PIXELS_SIGNATURE + struct.pack(">II", 1, 1) + b"\x01\x02\x03"
+    batch = pd.Series([png] * 100)
+    sizes = [len(part) for part in images._decode_resize_udf.func(iter([(batch, pd.Series([224] * 100), pd.Series([224] * 100))]))]
+    assert sum(sizes) == 100 and max(sizes) <= images.IMAGES_AT_ONCE
+    pixels = pd.Series([bytes(range(48))] * 100)
+    sizes = [len(part) for part in images._normalize_udf.func(iter([(pixels, pd.Series([127.5] * 100), pd.Series([-1.0] * 100))]))]
+    assert sum(sizes) == 100 and max(sizes) <= images.IMAGES_AT_ONCE
