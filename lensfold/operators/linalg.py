@@ -86,8 +86,15 @@ def compact_for_partials(df: DataFrame, rows: int, width: int, min_rows_per_widt
     return df.coalesce(wanted) if wanted < parts else df
 
 
-def centred_rows(pdf: pd.DataFrame, column: str, mean: np.ndarray) -> np.ndarray:
-    return np.stack(pdf[column].to_numpy()).astype(np.float64) - mean
+#: Rows of a batch that are computed on at once: their doubles are copied several times.
+ROWS_AT_ONCE = 1024
+
+
+def centred_rows(batches, column: str, mean: np.ndarray):
+    """The rows of Arrow batches less ``mean``, as matrices of at most ``ROWS_AT_ONCE`` rows."""
+    for pdf in batches:
+        for start in range(0, len(pdf), ROWS_AT_ONCE):
+            yield np.stack(pdf[column].iloc[start : start + ROWS_AT_ONCE].to_numpy()).astype(np.float64) - mean
 
 
 def gram(df: DataFrame, column: str, mean: np.ndarray, rows: int | None = None) -> np.ndarray:
@@ -98,10 +105,8 @@ def gram(df: DataFrame, column: str, mean: np.ndarray, rows: int | None = None)
 
     def partial(batches):
         acc = None
-        for pdf in batches:
-            if len(pdf):
-                x = centred_rows(pdf, column, mean)
-                acc = x.T @ x if acc is None else acc + x.T @ x
+        for x in centred_rows(batches, column, mean):
+            acc = x.T @ x if acc is None else acc + x.T @ x
         return acc
 
     return sum_partials(df.select(column), partial, (d, d), symmetric=True)
@@ -117,11 +122,9 @@ def gram_times(df: DataFrame, column: str, mean: np.ndarray, q: np.ndarray, rows
     def partial(batches):
         mu, basis = bc.value
         acc = None
-        for pdf in batches:
-            if len(pdf):
-                x = centred_rows(pdf, column, mu)
-                part = x.T @ (x @ basis)
-                acc = part if acc is None else acc + part
+        for x in centred_rows(batches, column, mu):
+            part = x.T @ (x @ basis)
+            acc = part if acc is None else acc + part
         return acc
 
     return sum_partials(df.select(column), partial, (d, l))

@@ -19,6 +19,7 @@ with no mean subtracted, as the project's PCA model applies them.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from pyspark.sql.window import Window
 
 from lensfold.functions.vectors import as_doubles, is_finite_vector, to_vector
-from lensfold.operators.linalg import gram, gram_times
+from lensfold.operators.linalg import ROWS_AT_ONCE, gram, gram_times
 
 @dataclass
 class PCAFit:
@@ -208,16 +209,18 @@ def pca_project(df: DataFrame, fit: PCAFit, column: str = "features", output: st
 
 def _project_udf(bc):
     @F.pandas_udf(ArrayType(DoubleType()))
-    def project(col: pd.Series) -> pd.Series:
+    def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         axes = bc.value
-        out = [None] * len(col)
-        present = [i for i, v in enumerate(col) if v is not None]
-        if present:
-            x = np.stack([col.iloc[i] for i in present]).astype(np.float64)
-            scores = x @ axes
-            for j, i in enumerate(present):
-                out[i] = scores[j]
-        return pd.Series(out, dtype=object)
+        for col in batches:
+            for start in range(0, len(col), ROWS_AT_ONCE):
+                part = col.iloc[start : start + ROWS_AT_ONCE]
+                out = [None] * len(part)
+                present = [i for i, v in enumerate(part) if v is not None]
+                if present:
+                    scores = np.stack([part.iloc[i] for i in present]).astype(np.float64) @ axes
+                    for j, i in enumerate(present):
+                        out[i] = scores[j]
+                yield pd.Series(out, dtype=object)
 
     return project
 

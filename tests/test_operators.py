@@ -6,7 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+import numpy as np
+import pandas as pd
 
+from lensfold.functions import images
+from lensfold.operators import linalg
 from lensfold.functions.vectors import to_vector, vector_element, vector_head, vector_size, widen_array
 from lensfold.operators.pixels import decode_images
 from lensfold.operators.tables import preview_rows, rebalance, rebalance_by_size, table_shape
@@ -109,3 +113,10 @@ def test_arrays_and_vectors_alike(spark, small):
     for df in (small, small.withColumn("features", to_vector("features"))):
         columns = [vector_head("features", 2, df), vector_size("features", df), vector_element("features", -1, df)]
         assert [tuple(r) for r in df.select(*columns).collect()] == [([1.0, 2.0], 3, 3.0), ([4.0], 1, 4.0), (None, None, None)]
+
+
+def test_embedding_and_fits_take_large_batches_in_portions():
+    batch = pd.DataFrame({"x": [[1.0, 2.0]] * 5000})
+    assert [len(column) for column, in images.portions([batch["x"]], 2048)] == [2048, 2048, 904]
+    parts = list(linalg.centred_rows([batch], "x", np.array([1.0, 1.0])))
+    assert max(map(len, parts)) <= linalg.ROWS_AT_ONCE and np.vstack(parts).sum(axis=0).tolist() == [0.0, 5000.0]
