@@ -57,6 +57,23 @@ def test_list_files(spark, scratch_dir):
     assert read_schema and all("content" not in line.split("ReadSchema")[1] for line in read_schema)
 
 
+def test_tasks_list_the_same_files_as_a_scan(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "Test")
+    make_tree(root)
+    # Made-up places that scans pass over or enter in spite of their names.
+    for place in ("_tmp/e.jpg", ".cache/f.jpg", "_k=v/g.jpg", "Red Pear/h.jpg._COPYING_"):
+        os.makedirs(os.path.dirname(f"{root}/{place}"), exist_ok=True)
+        with open(f"{root}/{place}", "wb") as fh:
+            fh.write(b"x")
+    for options in ({}, {"below": True}, {"glob": "*.jpg"}):
+        scanned = sorted(map(tuple, list_files(spark, root, **options).collect()))
+        by_tasks = list_files(spark, root, by_tasks=True, **options)
+        assert sorted(map(tuple, by_tasks.collect())) == scanned and scanned
+        # The names are rows of stored tables, not files known to the driver.
+        assert not by_tasks.inputFiles()
+    assert [r["name"] for r in list_files(spark, root, recursive=False, by_tasks=True).collect()] == ["root.jpg"]
+
+
 def _png(pixels):
     import struct
     import zlib
