@@ -13,7 +13,7 @@ NEAR_DUPLICATE_SIMILARITY = 0.995
 
 
 def _units(spark: SparkSession, folder: str) -> DataFrame:
-    return stable(nn.unit_vectors(clean_features(spark, folder)))
+    return nn.unit_vectors(clean_features(spark, folder))
 
 
 def nearest_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -23,7 +23,7 @@ def nearest_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 def approx_nearest_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """About the ``k`` most similar other images, through a k-means index."""
-    return nn.approx_nearest_neighbours(_units(spark, folder), k)
+    return nn.approx_nearest_neighbours(stable(_units(spark, folder)), k)
 
 
 def near_duplicate_features(spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_SIMILARITY) -> DataFrame:

@@ -16,11 +16,13 @@ cell only, and just the sizes of the cells are broadcast.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,13 +145,11 @@ def _block_pairs(rows: DataFrame, k: int) -> DataFrame:
 
 
 def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Rows in stored blocks ``(blk, names, x)`` of at most ``block_rows`` rows.
+    """Rows in stored, compressed blocks ``(blk, names, keys, size, x)`` of at most ``block_rows`` rows.
 
-    Every pair of partitions becomes a task, so there are enough of them to keep all cores
-    busy, and more only when a partition would hold over ``BLOCKS_PER_PART`` blocks.
+    They are packed where they lie, so this adds no shuffle and the blocks are the only copy of the
+    vectors.  ``keys`` has a digest of each vector: equal ones are copies.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(math.sqrt(4 * cores)), math.ceil(rows.count() / (block_rows * BLOCKS_PER_PART)))
 
     def pack(batches):
         part, blk, names, vectors = TaskContext.get().partitionId(), 0, [], []
@@ -158,28 +158,52 @@ def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
                 names.extend(batch["path"])
                 vectors.extend(batch["u"])
             while len(names) >= block_rows or (batch is None and names):
-                x = np.stack(vectors[:block_rows])
-                yield pd.DataFrame({"blk": [blk * parts + part], "names": [names[:block_rows]], "x": [x.tobytes()]})
+                # Adding 0 makes negative zeros positive, so that they count as equal.
+                x = np.stack(vectors[:block_rows]) + 0
+                keys = [hashlib.blake2b(v, digest_size=16).digest() for v in x]
+                body = pa.compress(x.tobytes(), "zstd", asbytes=True)
+                yield pd.DataFrame({"blk": [(blk << 32) + part], "names": [names[:block_rows]], "keys": [keys], "size": [x.nbytes], "x": [body]})
                 names, vectors, blk = names[block_rows:], vectors[block_rows:], blk + 1
 
-    return stable(rows.select("path", "u").repartition(parts).mapInPandas(pack, "blk long, names array<string>, x binary"))
+    schema = "blk long, names array<string>, keys array<binary>, size long, x binary"
+    return stable(rows.select("path", "u").mapInPandas(pack, schema))
 
 
-def _all_pairs(rows: DataFrame, block_rows: int, k: int | None = None, threshold: float | None = None) -> DataFrame:
-    """The best ``k`` partners of each row in every block, or all pairs above ``threshold``."""
-    kind = np.float32 if rows.schema["u"].dataType.elementType == FloatType() else np.float64
-    blocks = _packed(rows, block_rows)
-    others = blocks.select(F.col("blk").alias("other"), F.col("names").alias("other_names"), F.col("x").alias("other_x"))
+def _dealt(blocks: DataFrame) -> DataFrame:
+    """Blocks in enough partitions to keep all cores busy with pairs of them, and in more only
+    when a partition would hold over ``BLOCKS_PER_PART`` blocks."""
+    cores, count, parts = blocks.sparkSession.sparkContext.defaultParallelism, blocks.count(), blocks.rdd.getNumPartitions()
+    wanted = max(math.ceil(math.sqrt(4 * cores)), math.ceil(count / BLOCKS_PER_PART))
+    if parts < min(count, wanted):
+        return blocks.repartition(wanted)
+    return blocks.coalesce(wanted) if parts > 2 * wanted else blocks
+
+
+def _all_pairs(blocks: DataFrame, kind, k: int | None = None, threshold: float | None = None) -> DataFrame:
+    """The best ``k`` partners of each row in every block, or all pairs above ``threshold``.
+
+    ``kind`` is the type of the vectors' elements.  Where blocks have a column ``kept``, only the rows at those places take part.
+    """
+    kind = np.float32 if kind == FloatType() else np.float64
+    kept = F.col("kept") if "kept" in blocks.columns else F.lit(None).cast("array<int>")
+    blocks = _dealt(blocks).select("blk", "names", "size", "x", kept.alias("kept"))
+    others = blocks.select([F.col(name).alias(f"other_{name}") for name in blocks.columns])
     # Of the two orders in which a pair of blocks meets, one counts; they alternate, so every task has its share.
-    odd = (F.col("blk") + F.col("other")) % 2 == 1
-    once = (F.col("blk") == F.col("other")) | ((F.col("blk") != F.col("other")) & ((F.col("blk") < F.col("other")) == odd))
+    odd = (F.col("blk") + F.col("other_blk")) % 2 == 1
+    once = (F.col("blk") == F.col("other_blk")) | ((F.col("blk") != F.col("other_blk")) & ((F.col("blk") < F.col("other_blk")) == odd))
+
+    def unpack(names, size, body, kept):
+        names = np.asarray(names, dtype=object)
+        x = np.frombuffer(pa.decompress(body, size, "zstd"), dtype=kind).reshape(len(names), -1)
+        return (names, _directions(x)) if kept is None else (names[kept], _directions(x[kept]))
 
     def compare(batches):
+        last = None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                na, nb = np.asarray(row.names, dtype=object), np.asarray(row.other_names, dtype=object)
-                a = _directions(np.frombuffer(row.x, dtype=kind).reshape(len(na), -1))
-                b = None if row.blk == row.other else _directions(np.frombuffer(row.other_x, dtype=kind).reshape(len(nb), -1))
+                if row.blk != last:
+                    last, (na, a) = row.blk, unpack(row.names, row.size, row.x, row.kept)
+                nb, b = (na, None) if row.blk == row.other_blk else unpack(row.other_names, row.other_size, row.other_x, row.other_kept)
                 yield from _compared(a, na, b, nb, k, threshold)
 
     return blocks.join(others.hint("shuffle_replicate_nl"), once).mapInPandas(compare, PAIR_SCHEMA)
@@ -212,17 +236,30 @@ def _hash_blocks(units: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _only(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """``blocks`` with the places of those rows whose ``path`` is in ``rows``, as ``kept``.
+
+    The vectors stay where they are: only the places travel, four bytes for each row.
+    """
+    places = blocks.select("blk", F.posexplode("names").alias("place", "path")).join(rows, "path", "left_semi")
+    kept = stable(places.groupBy("blk").agg(F.sort_array(F.collect_list("place")).alias("kept")))
+    return blocks.join(F.broadcast(kept), "blk")
+
+
 def nearest_neighbours(units: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """Exact ``k`` most similar other rows per row: ``(path, rank, neighbour,
     similarity)``, ties broken by neighbour path.  Identical vectors are
     searched once (:func:`_collapsed`)."""
-    return _collapsed(units, k, lambda rows: _top(_all_pairs(rows, block_rows, k), k))
+    blocks, kind = _packed(units, block_rows), units.schema["u"].dataType.elementType
+    row = F.explode(F.arrays_zip("names", "keys")).alias("row")
+    keyed = stable(blocks.select(row).select(F.col("row.names").alias("path"), F.col("row.keys").alias("vk")))
+    return _collapsed(keyed, k, lambda reps: _top(_all_pairs(blocks if reps is None else _only(blocks, reps), kind, k), k))
 
 
 def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) -> DataFrame:
     """Every unordered pair with similarity at least ``threshold``:
     ``(path_a, path_b, similarity)`` with ``path_a < path_b``."""
-    pairs = _all_pairs(units, block_rows, threshold=threshold)
+    pairs = _all_pairs(_packed(units, block_rows), units.schema["u"].dataType.elementType, threshold=threshold)
     return pairs.select(
         F.least("path", "neighbour").alias("path_a"),
         F.greatest("path", "neighbour").alias("path_b"),
@@ -353,23 +390,23 @@ def _smallest_paths(keyed: DataFrame, count: int, salts: int = 64) -> DataFrame:
     return few.withColumn("r", F.row_number().over(second)).where(F.col("r") <= count).drop("r")
 
 
-def _collapsed(units: DataFrame, k: int, search) -> DataFrame:
-    """Run ``search(rows)`` on one representative per distinct vector and
+def _collapsed(keyed: DataFrame, k: int, search) -> DataFrame:
+    """Run ``search(paths)`` on one representative per distinct vector and
     expand the answer to every row.
 
+    ``keyed`` has each row's ``path`` and ``vk``, which copies share.  Without copies, ``paths`` is
+    None: all rows are searched.
+
     A row's answer is assembled from its own copies (similarity 1) and the
     copies of the representatives found, ties broken by path; only the
     ``k + 1`` smallest paths of each copy group are ever needed.  When the
     search is exact, so is the result: a group left out has its smallest
     path ranked after ``k`` candidates already present.
     """
-    # 96-bit key of the vector's exact values: two independent hashes.
-    keyed = units.withColumn("vk", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b")))
     reps = stable(keyed.groupBy("vk").agg(F.min("path").alias("path")))
-    if reps.count() == units.count():
-        # No copies: the representatives are the rows themselves.
-        return search(units)
-    found = search(stable(units.join(reps.select("path"), "path", "left_semi")))
+    if reps.count() == keyed.count():
+        return search(None)
+    found = search(reps.select("path"))
     rep_key = reps.select(F.col("path").alias("rep"), "vk")
     smallest = _smallest_paths(keyed, k + 1)
     linked = (
@@ -399,4 +436,11 @@ def approx_nearest_neighbours(
     its ``probes`` nearest centres; cells of up to ``cell_rows`` rows are not
     split further, so a table that small is searched exactly.
     """
-    return _collapsed(units, k, lambda rows: _approx_core(rows, k, probes, block_rows, cell_rows))
+
+    def search(reps):
+        rows = units if reps is None else stable(units.join(reps, "path", "left_semi"))
+        return _approx_core(rows, k, probes, block_rows, cell_rows)
+
+    # 96-bit key of the vector's exact values: two independent hashes.
+    keyed = units.select("path", F.struct(F.xxhash64("u").alias("a"), F.hash("u").alias("b")).alias("vk"))
+    return _collapsed(keyed, k, search)

@@ -146,3 +146,13 @@ def test_neighbours_are_found_across_many_blocks(spark, monkeypatch):
     np.fill_diagonal(sims, -1)
     want = [(p, r + 1, rows[j][0]) for (p, _), best in zip(rows, np.argsort(-sims, axis=1)[:, :3]) for r, j in enumerate(best)]
     assert sorted(got[["path", "rank", "neighbour"]].itertuples(index=False, name=None)) == want
+
+
+def test_near_duplicates_store_their_vectors_once(spark, sf, monkeypatch):
+    """The packed blocks are the only stored copy of the vectors."""
+    stored = []
+    keep = lambda df: stored.append(df.columns) or df.localCheckpoint()
+    monkeypatch.setattr(jobs, "stable", keep)
+    monkeypatch.setattr(nn, "stable", keep)
+    jobs.near_duplicate_features(spark, sf).count()
+    assert [columns for columns in stored if {"u", "x", "features"} & set(columns)] == [["blk", "names", "keys", "size", "x"]]
