@@ -156,3 +156,20 @@ def test_near_duplicates_store_their_vectors_once(spark, sf, monkeypatch):
     monkeypatch.setattr(nn, "stable", keep)
     jobs.near_duplicate_features(spark, sf).count()
     assert [columns for columns in stored if {"u", "x", "features"} & set(columns)] == [["blk", "names", "keys", "size", "x"]]
+
+
+def test_neighbours_among_copies_store_their_vectors_once(spark, monkeypatch):
+    """Made-up vectors, each under two paths: leaving out the copies stores no vector again."""
+    rng = np.random.default_rng(9)
+    vectors = [[float(v) for v in rng.random(8)] for _ in range(20)]
+    rows = [(f"{name}{i:02d}", v) for name in "ab" for i, v in enumerate(vectors)]
+    stored = []
+    monkeypatch.setattr(nn, "stable", lambda df: stored.append(df.columns) or df.localCheckpoint())
+    got = nn.nearest_neighbours(nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<double>")), 3, block_rows=6).toPandas()
+    assert sum(bool({"u", "x"} & set(columns)) for columns in stored) == 1
+    x = np.array([v for _, v in rows])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    names, sims = [p for p, _ in rows], np.round(x @ x.T, 12)
+    for i, path in enumerate(names):
+        want = sorted((j for j in range(40) if j != i), key=lambda j: (-sims[i, j], names[j]))[:3]
+        assert list(got[got["path"] == path].sort_values("rank")["neighbour"]) == [names[j] for j in want]
