@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lensfold.jobs.features import CLEAN_FEATURES_SQL, clean_features
+from lensfold.jobs.features import CLEAN_FEATURES_SQL, clean_features, features_table
 from lensfold.operators import neighbours as nn
+from lensfold.operators.features import valid_features
 from lensfold.session import stable
 
 # Similarity at which two images count as near copies.
@@ -18,7 +20,8 @@ def _units(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most similar other images of every image, exactly."""
-    return nn.nearest_neighbours(_units(spark, folder), k)
+    rows = valid_features(features_table(spark, folder))
+    return nn.nearest_neighbours(rows.select("path", F.col("features").alias("u"), F.unix_micros("extracted_at").alias("at")), k)
 
 
 def approx_nearest_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -4,8 +4,8 @@ Vectors travel as they are stored and are scaled to unit length where they are
 compared; a similarity is then a dot product.  For the exact jobs, rows are packed
 into stored blocks of bounded size, and each unordered pair of blocks is compared with
 one matrix product.  Tasks read the blocks from storage, so no row is copied or shuffled
-for its partners, and only the best ``k`` partners per row (or the pairs above a
-threshold) leave a task.
+for its partners.  A task compares many blocks, and only each row's best ``k`` partners among
+all of them (or the pairs above a threshold) leave it.
 
 The approximate search compares only rows that share a cell of an index.
 Cells are split level by level until each is small: every cell that is too
@@ -34,6 +34,8 @@ from lensfold.session import stable
 PAIR_SCHEMA = "path string, neighbour string, similarity double"
 # Decimals to which similarities are compared when ranking neighbours.
 TIE_DECIMALS = 12
+# The squares of smaller values vanish, and with them the length of a vector.
+LEAST_LENGTH = 1e-150
 # Most cells that one cell is split into per level, and how many rows of a cell
 # the centres of each of them are learned from.
 FANOUT = 256
@@ -59,8 +61,7 @@ def unit_vectors(df: DataFrame, column: str = "features", path: str = "path") ->
     They keep their stored type, half as large as doubles for features, and
     :func:`_directions` scales them where they are compared.
     """
-    # The squares of smaller values vanish, and with them the length.
-    has_length = F.greatest(F.array_max(column), -F.array_min(column)) > 1e-150
+    has_length = F.greatest(F.array_max(column), -F.array_min(column)) > LEAST_LENGTH
     return df.select(F.col(path).alias("path"), F.col(column).alias("u")).where(has_length)
 
 
@@ -93,6 +94,26 @@ def _best_pairs(sims: np.ndarray, queries: np.ndarray, names: np.ndarray, k: int
     return _pairs_frame(queries[i], names[j], sims[i, j])
 
 
+def _keep_best(values: np.ndarray, partners: np.ndarray, sims: np.ndarray, names: np.ndarray) -> None:
+    """Let the columns of ``sims``, called ``names``, compete with the partners that each row has so far.
+
+    ``values`` and ``partners`` hold a row's best similarities and their names, best first, and are changed in place.
+    """
+    k = values.shape[1]
+    least = values[:, -1].copy()
+    many = (sims > least[:, None]).sum(axis=1) > k
+    if many.any():
+        least[many] = np.partition(sims[many], -k, axis=1)[:, -k]
+    i, j = np.nonzero((sims >= least[:, None] - 10.0**-TIE_DECIMALS) & np.isfinite(sims))
+    rows = np.unique(i)
+    row = np.concatenate([np.repeat(rows, k), i])
+    value = np.concatenate([values[rows].ravel(), sims[i, j]])
+    partner = np.concatenate([partners[rows].ravel(), names[j]])
+    order = np.lexsort((partner, -np.round(value, TIE_DECIMALS), row))
+    first = order[np.searchsorted(row[order], rows)[:, None] + np.arange(k)]
+    values[rows], partners[rows] = value[first], partner[first]
+
+
 def _compared(a, na, b, nb, k: int | None, threshold: float | None):
     """Partners among the rows ``a`` named ``na`` and ``b`` named ``nb``, in frames of
     pairs; ``b`` is None to compare ``a`` with itself."""
@@ -148,25 +169,29 @@ def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
     """Rows in stored, compressed blocks ``(blk, names, keys, size, x)`` of at most ``block_rows`` rows.
 
     They are packed where they lie, so this adds no shuffle and the blocks are the only copy of the
-    vectors.  ``keys`` has a digest of each vector: equal ones are copies.
+    vectors.  ``keys`` has a digest of each vector: equal ones are copies, and a vector without a
+    direction has none.  A column ``at`` of whole numbers is kept as ``times``.
     """
+    timed = "at" in rows.columns
 
     def pack(batches):
-        part, blk, names, vectors = TaskContext.get().partitionId(), 0, [], []
+        part, blk, names, vectors, times = TaskContext.get().partitionId(), 0, [], [], []
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 names.extend(batch["path"])
                 vectors.extend(batch["u"])
+                times.extend(batch["at"] if timed else [])
             while len(names) >= block_rows or (batch is None and names):
                 # Adding 0 makes negative zeros positive, so that they count as equal.
                 x = np.stack(vectors[:block_rows]) + 0
-                keys = [hashlib.blake2b(v, digest_size=16).digest() for v in x]
+                keys = [hashlib.blake2b(v, digest_size=16).digest() if np.abs(v).max() > LEAST_LENGTH else None for v in x]
                 body = pa.compress(x.tobytes(), "zstd", asbytes=True)
-                yield pd.DataFrame({"blk": [(blk << 32) + part], "names": [names[:block_rows]], "keys": [keys], "size": [x.nbytes], "x": [body]})
-                names, vectors, blk = names[block_rows:], vectors[block_rows:], blk + 1
+                block = {"blk": [(blk << 32) + part], "names": [names[:block_rows]], "keys": [keys], "size": [x.nbytes], "x": [body]}
+                yield pd.DataFrame(block | ({"times": [times[:block_rows]]} if timed else {}))
+                names, vectors, times, blk = names[block_rows:], vectors[block_rows:], times[block_rows:], blk + 1
 
-    schema = "blk long, names array<string>, keys array<binary>, size long, x binary"
-    return stable(rows.select("path", "u").mapInPandas(pack, schema))
+    schema = "blk long, names array<string>, keys array<binary>, size long, x binary" + ", times array<long>" * timed
+    return stable(rows.select("path", "u", *["at"] * timed).mapInPandas(pack, schema))
 
 
 def _dealt(blocks: DataFrame) -> DataFrame:
@@ -188,9 +213,10 @@ def _all_pairs(blocks: DataFrame, kind, k: int | None = None, threshold: float |
     kept = F.col("kept") if "kept" in blocks.columns else F.lit(None).cast("array<int>")
     blocks = _dealt(blocks).select("blk", "names", "size", "x", kept.alias("kept"))
     others = blocks.select([F.col(name).alias(f"other_{name}") for name in blocks.columns])
-    # Of the two orders in which a pair of blocks meets, one counts; they alternate, so every task has its share.
-    odd = (F.col("blk") + F.col("other_blk")) % 2 == 1
-    once = (F.col("blk") == F.col("other_blk")) | ((F.col("blk") != F.col("other_blk")) & ((F.col("blk") < F.col("other_blk")) == odd))
+    # Of the two orders in which a pair of blocks meets, one counts.  It is the same for all blocks of two partitions, so
+    # that these meet in one task, and alternates between partitions, so that every partition has its share.
+    part, other_part = (F.col(name).bitwiseAND(F.lit(2**32 - 1)) for name in ("blk", "other_blk"))
+    once = F.when(part == other_part, F.col("blk") <= F.col("other_blk")).otherwise((part < other_part) == ((part + other_part) % 2 == 1))
 
     def unpack(names, size, body, kept):
         names = np.asarray(names, dtype=object)
@@ -198,13 +224,30 @@ def _all_pairs(blocks: DataFrame, kind, k: int | None = None, threshold: float |
         return (names, _directions(x)) if kept is None else (names[kept], _directions(x[kept]))
 
     def compare(batches):
-        last = None
+        last, best = None, {}
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if row.blk != last:
                     last, (na, a) = row.blk, unpack(row.names, row.size, row.x, row.kept)
                 nb, b = (na, None) if row.blk == row.other_blk else unpack(row.other_names, row.other_size, row.other_x, row.other_kept)
-                yield from _compared(a, na, b, nb, k, threshold)
+                if threshold is not None:
+                    yield from _compared(a, na, b, nb, k, threshold)
+                    continue
+                for key, names in ((row.blk, na), (row.other_blk, nb)):
+                    if key not in best:
+                        best[key] = names, np.full((len(names), k), -np.inf), np.full((len(names), k), "", dtype=object)
+                (_, values, partners), (_, other_values, other_partners) = best[row.blk], best[row.other_blk]
+                for start in range(0, len(a), QUERIES_AT_ONCE):
+                    part = slice(start, start + QUERIES_AT_ONCE)
+                    sims = a[part] @ (a if b is None else b).T
+                    if b is None:
+                        sims[na[part, None] == na[None, :]] = -np.inf
+                    else:
+                        _keep_best(other_values, other_partners, sims.T, na[part])
+                    _keep_best(values[part], partners[part], sims, nb)
+        for names, values, partners in best.values():
+            found = np.isfinite(values)
+            yield _pairs_frame(names[np.nonzero(found)[0]], partners[found], values[found])
 
     return blocks.join(others.hint("shuffle_replicate_nl"), once).mapInPandas(compare, PAIR_SCHEMA)
 
@@ -237,23 +280,36 @@ def _hash_blocks(units: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _only(blocks: DataFrame, rows: DataFrame) -> DataFrame:
-    """``blocks`` with the places of those rows whose ``path`` is in ``rows``, as ``kept``.
+    """``blocks`` with the ``place`` of each of ``rows`` in its block ``blk``, as ``kept``.
 
     The vectors stay where they are: only the places travel, four bytes for each row.
     """
-    places = blocks.select("blk", F.posexplode("names").alias("place", "path")).join(rows, "path", "left_semi")
-    kept = stable(places.groupBy("blk").agg(F.sort_array(F.collect_list("place")).alias("kept")))
+    kept = stable(rows.groupBy("blk").agg(F.sort_array(F.collect_list("place")).alias("kept")))
     return blocks.join(F.broadcast(kept), "blk")
 
 
 def nearest_neighbours(units: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """Exact ``k`` most similar other rows per row: ``(path, rank, neighbour,
     similarity)``, ties broken by neighbour path.  Identical vectors are
-    searched once (:func:`_collapsed`)."""
+    searched once (:func:`_collapsed`).
+
+    With a column ``at``, a path may have several rows, of which the one with the greatest ``at`` counts; rows
+    without a time do not.  The vectors are not shuffled to find it.
+    """
     blocks, kind = _packed(units, block_rows), units.schema["u"].dataType.elementType
-    row = F.explode(F.arrays_zip("names", "keys")).alias("row")
-    keyed = stable(blocks.select(row).select(F.col("row.names").alias("path"), F.col("row.keys").alias("vk")))
-    return _collapsed(keyed, k, lambda reps: _top(_all_pairs(blocks if reps is None else _only(blocks, reps), kind, k), k))
+    fields = {"names": "path", "keys": "vk"} | ({"times": "at"} if "at" in units.columns else {})
+    rows = blocks.select("blk", F.posexplode(F.arrays_zip(*fields)).alias("place", "row"))
+    rows = rows.select("blk", "place", *[F.col(f"row.{field}").alias(name) for field, name in fields.items()])
+    if "at" in fields.values():
+        order = F.when(F.col("at").isNotNull(), F.struct("at", "blk", "place"))
+        rows = rows.groupBy("path").agg(F.max_by(F.struct("blk", "place", "vk"), order).alias("row")).select("path", "row.*")
+    keyed = stable(rows.where(F.col("vk").isNotNull()))
+
+    def search(reps):
+        searched = keyed if reps is None else keyed.join(reps, "path", "left_semi")
+        return _top(_all_pairs(_only(blocks, searched), kind, k), k)
+
+    return _collapsed(keyed, k, search)
 
 
 def similar_pairs(units: DataFrame, threshold: float, block_rows: int = 2048) -> DataFrame:

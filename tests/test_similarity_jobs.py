@@ -173,3 +173,23 @@ def test_neighbours_among_copies_store_their_vectors_once(spark, monkeypatch):
     for i, path in enumerate(names):
         want = sorted((j for j in range(40) if j != i), key=lambda j: (-sims[i, j], names[j]))[:3]
         assert list(got[got["path"] == path].sort_values("rank")["neighbour"]) == [names[j] for j in want]
+
+
+def test_a_task_hands_over_each_row_once_for_all_its_blocks(spark, monkeypatch):
+    """Made-up vectors in 30 blocks: candidates grow with the tasks' parts, not with the blocks."""
+    rng = np.random.default_rng(3)
+    rows = [(f"p{i:03d}", [float(v) for v in rng.random(8)]) for i in range(150)]
+    units = nn.unit_vectors(spark.createDataFrame(rows, "path string, features array<double>").coalesce(1))
+    candidates, top = [], nn._top
+    monkeypatch.setattr(nn, "_dealt", lambda blocks: blocks.coalesce(1))
+    monkeypatch.setattr(nn, "_top", lambda pairs, k: candidates.append(pairs.count()) or top(pairs, k))
+    assert nn.nearest_neighbours(units, 3, block_rows=5).count() == 450 and candidates == [450]
+
+
+def test_latest_vector_of_a_path_counts(spark):
+    """Made-up vectors: older rows, rows without a time and paths whose latest row is all zero take no part."""
+    rows = [("a", [1.0, 0.0], 1), ("a", [0.0, 1.0], 2), ("b", [0.0, 2.0], 1), ("b", [0.0, 2.0], 1), ("c", [1.0, 0.1], 5)]
+    rows += [("d", [1.0, 0.0], 1), ("d", [0.0, 0.0], 2), ("e", [1.0, 0.0], None)]
+    units = spark.createDataFrame(rows, "path string, u array<double>, at long")
+    got = nn.nearest_neighbours(units, 5, block_rows=2).toPandas().sort_values(["path", "rank"])
+    assert list(zip(got["path"], got["neighbour"])) == [("a", "b"), ("a", "c"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "b")]
