@@ -11,6 +11,7 @@ import pytest
 from lensfold.functions import images
 from lensfold.functions.images import DecodeError, decode_image, decode_png, resize_rgb
 from lensfold.jobs import images as jobs
+from lensfold.operators.inference import PooledLinearNetwork, embed_images
 from tests.compare import duckdb_frame
 from lensfold.jobs.files import IMAGE_FILES_SQL
 
@@ -162,3 +163,14 @@ def test_few_images_are_in_memory_at_once():
     pixels = pd.Series([bytes(range(48))] * 100)
     sizes = [len(part) for part in images._normalize_udf.func(iter([(pixels, pd.Series([127.5] * 100), pd.Series([-1.0] * 100))]))]
     assert sum(sizes) == 100 and max(sizes) <= images.IMAGES_AT_ONCE
+
+
+def test_images_are_processed_once_when_bad_ones_are_left_out(spark):
+    """Made-up contents: a filter on the error must not repeat the decoding, resizing or inference."""
+    files = spark.createDataFrame([("a", b"not an image")], "path string, content binary")
+    net = PooledLinearNetwork("tiny", 4, 4, "NHWC", 1.0, 0.0, 1, [1.0, 1.0, 1.0], [0.0])
+    resized = files.select("path", images.decode_resized("content", 4, 4).alias("found")).where("found.error IS NULL").select("found.data")
+    embedded = embed_images(files, net, output="found").where("found.error IS NULL").select("found.features")
+    for df in (resized, embedded):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1 and df.count() == 0
